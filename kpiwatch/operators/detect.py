@@ -27,10 +27,15 @@ from kpiwatch.operators import features as feat
 # split by position
 
 
-def with_train_len(df: DataFrame, key: str = "kpi_id") -> DataFrame:
-    """``train_len`` = the number of ``is_test = 0`` rows of the series (counted, not selected)."""
+def with_train_len(df: DataFrame, key: str = "kpi_id", train_len=None) -> DataFrame:
+    """``train_len`` = the number of ``is_test = 0`` rows of the series (counted, not
+    selected); ``"half"`` for half the series' rows; or a fixed number."""
     w = Window.partitionBy(key)
-    return df.withColumn("train_len", F.count_if(F.col("is_test") == 0).over(w))
+    if train_len is None:
+        return df.withColumn("train_len", F.count_if(F.col("is_test") == 0).over(w))
+    if train_len == "half":
+        return df.withColumn("train_len", F.floor(F.count(F.lit(1)).over(w) / 2).cast("long"))
+    return df.withColumn("train_len", F.lit(int(train_len)).cast("long"))
 
 
 def split_by_position(kpi: DataFrame) -> DataFrame:
@@ -140,6 +145,9 @@ WALK_SCHEMA = T.StructType([
     T.StructField("kpi_id", T.StringType()),
     T.StructField("timestamp", T.LongType()),
     T.StructField("pos", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("label", T.IntegerType()),
+    T.StructField("missing", T.IntegerType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("alarm", T.IntegerType()),
     T.StructField("alarm_threshold", T.DoubleType()),
@@ -147,6 +155,7 @@ WALK_SCHEMA = T.StructType([
     T.StructField("peaks", T.LongType()),
     T.StructField("mean", T.DoubleType()),
     T.StructField("m2", T.DoubleType()),
+    T.StructField("t", T.DoubleType()),
     T.StructField("status", T.StringType()),
 ])
 
@@ -170,6 +179,8 @@ def _model_rows(model: DataFrame, key: str = "kpi_id") -> DataFrame:
     return model.select(
         F.col(key).alias("kpi_id"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("timestamp"),
         F.lit(None).cast("long").alias("pos"), F.lit(None).cast("double").alias("score"),
+        F.lit(None).cast("double").alias("value"), F.lit(None).cast("int").alias("label"),
+        F.lit(None).cast("int").alias("missing"),
         F.col("t").cast("double").alias("t"), F.col("n").cast("long").alias("n0"),
         F.col("peaks").cast("long").alias("nt0"), F.col("mean").cast("double").alias("mean0"),
         F.col("m2").cast("double").alias("m20"),
@@ -178,9 +189,10 @@ def _model_rows(model: DataFrame, key: str = "kpi_id") -> DataFrame:
 
 def _walk_input(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Model rows first, then the series' rows by position, in one hash partitioning."""
+    opt = lambda c, t: (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
     rows = rows.select(
         "kpi_id", F.lit(1).alias("kind"), F.col("timestamp").cast("long"), F.col("pos").cast("long"),
-        F.col("score").cast("double"), *[F.lit(None).cast(t).alias(c) for c, t in
+        F.col("score").cast("double"), opt("value", "double"), opt("label", "int"), opt("missing", "int"), *[F.lit(None).cast(t).alias(c) for c, t in
                                          zip(MODEL_COLS, ["double", "long", "long", "double", "double"])],
     )
     both = _model_rows(model).unionByName(rows)
@@ -194,7 +206,7 @@ def _score_walker(q: float, estimator: str):
             out = {k: [] for k in WALK_SCHEMA.fieldNames()}
             keys = pdf["kpi_id"].tolist()
             kinds = pdf["kind"].tolist()
-            cols = {c: pdf[c].tolist() for c in ["timestamp", "pos", "score", *MODEL_COLS]}
+            cols = {c: pdf[c].tolist() for c in ["timestamp", "pos", "score", "value", "label", "missing", *MODEL_COLS]}
             for i, key in enumerate(keys):
                 if key != current:
                     current, state = key, None
@@ -211,6 +223,12 @@ def _score_walker(q: float, estimator: str):
                 out["kpi_id"].append(key)
                 out["timestamp"].append(cols["timestamp"][i])
                 out["pos"].append(cols["pos"][i])
+                v = _none(cols["value"][i])
+                out["value"].append(None if v is None else float(v))
+                for c in ("label", "missing"):
+                    v = _none(cols[c][i])
+                    out[c].append(None if v is None else int(v))
+                out["t"].append(None if state is None else state.t)
                 out["score"].append(x)
                 out["alarm"].append(alarm)
                 out["alarm_threshold"].append(z)
@@ -252,14 +270,15 @@ def detect_one_step(kpi: DataFrame, s: int = feat.S_WINDOW, level: float = LEVEL
                     key: str = "kpi_id") -> DataFrame:
     """Fluctuation scores; calibrate on positions 2s .. train_len-1, walk the rest."""
     df = feat.fluctuation_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, alpha=alpha)
-    df = with_train_len(df) if train_len is None else df.withColumn("train_len", F.lit(train_len))
+    df = with_train_len(df, train_len=train_len)
     df = df.withColumn("score", F.col("fluctuation"))
     cal = df.filter((F.col("pos") >= 2 * s) & (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull())
     model = tail_model(cal.select("kpi_id", "score"), level=level, q=q)
-    rows = df.filter(F.col("pos") >= F.col("train_len")).select("kpi_id", "timestamp", "pos", "score")
+    rows = df.filter(F.col("pos") >= F.col("train_len")).select(
+        "kpi_id", "timestamp", "pos", "score", F.col("x").alias("value"), "label", "missing")
     walked = adaptive_walk(model.select("kpi_id", "t", "n", "peaks", "mean", "m2"), rows, q)
-    return walked.select(F.col("kpi_id").alias(key), "timestamp", "pos", "score", "alarm",
-                         "alarm_threshold", "status")
+    return walked.select(F.col("kpi_id").alias(key), "timestamp", "pos", "value", "label", "missing", "score",
+                         "alarm", "alarm_threshold", "t", "status")
 
 
 # ---------------------------------------------------------------------------------------
@@ -269,11 +288,16 @@ TWO_STEP_SCHEMA = T.StructType([
     T.StructField("kpi_id", T.StringType()),
     T.StructField("timestamp", T.LongType()),
     T.StructField("pos", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("label", T.IntegerType()),
+    T.StructField("missing", T.IntegerType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("alarm", T.IntegerType()),
     T.StructField("alarm_threshold", T.DoubleType()),
+    T.StructField("t", T.DoubleType()),
     T.StructField("status", T.StringType()),
 ])
+PASS = ["value", "label", "missing"]
 
 
 def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
@@ -291,7 +315,7 @@ def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
             out = {k: [] for k in TWO_STEP_SCHEMA.fieldNames()}
             keys = pdf["kpi_id"].tolist()
             kinds = pdf["kind"].tolist()
-            cols = {c: pdf[c].tolist() for c in ["timestamp", "pos", "f", "train_len", "period", *MODEL_COLS]}
+            cols = {c: pdf[c].tolist() for c in ["timestamp", "pos", "f", "train_len", "period", *PASS, *MODEL_COLS]}
             for i, key in enumerate(keys):
                 if key != current:
                     current, state, bad = key, None, None
@@ -338,9 +362,15 @@ def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
                 out["kpi_id"].append(key)
                 out["timestamp"].append(cols["timestamp"][i])
                 out["pos"].append(pos)
+                v = _none(cols["value"][i])
+                out["value"].append(None if v is None else float(v))
+                for c in ("label", "missing"):
+                    v = _none(cols[c][i])
+                    out[c].append(None if v is None else int(v))
                 out["score"].append(score)
                 out["alarm"].append(alarm)
                 out["alarm_threshold"].append(z)
+                out["t"].append(None if state is None else state.t)
                 out["status"].append(status)
             yield pd.DataFrame(out, columns=TWO_STEP_SCHEMA.fieldNames())
     return walk
@@ -354,7 +384,7 @@ def detect_two_step(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIOD
     if p < 2:
         raise ValueError("p must be at least 2")
     df = feat.periodic_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, h=h, p=p, period=period)
-    df = with_train_len(df) if train_len is None else df.withColumn("train_len", F.lit(train_len))
+    df = with_train_len(df, train_len=train_len)
     cal = df.filter(
         (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull() & (F.col("period") > h)
     )
@@ -362,11 +392,14 @@ def detect_two_step(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIOD
     rows = df.filter(F.col("pos") >= 2 * s).select(
         "kpi_id", F.lit(1).alias("kind"), F.col("timestamp").cast("long"), F.col("pos").cast("long"),
         F.col("fluctuation").alias("f"), F.col("train_len").cast("long"), F.col("period").cast("long"),
+        F.col("x").alias("value"), F.col("label").cast("int"), F.col("missing").cast("int"),
         *[F.lit(None).cast(t).alias(c) for c, t in zip(MODEL_COLS, ["double", "long", "long", "double", "double"])],
     )
     mrows = _model_rows(model.select("kpi_id", "t", "n", "peaks", "mean", "m2")).drop("score").select(
         "kpi_id", "kind", "timestamp", "pos", F.lit(None).cast("double").alias("f"),
-        F.lit(None).cast("long").alias("train_len"), F.lit(None).cast("long").alias("period"), *MODEL_COLS,
+        F.lit(None).cast("long").alias("train_len"), F.lit(None).cast("long").alias("period"),
+        F.lit(None).cast("double").alias("value"), F.lit(None).cast("int").alias("label"),
+        F.lit(None).cast("int").alias("missing"), *MODEL_COLS,
     )
     both = mrows.unionByName(rows).repartition("kpi_id").sortWithinPartitions("kpi_id", "kind", "pos")
     walked = both.mapInPandas(_two_step_walker(s, h, p, q, estimator), TWO_STEP_SCHEMA)
