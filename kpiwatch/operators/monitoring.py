@@ -307,43 +307,47 @@ def _source_value(rule: dict, labels: str) -> Column:
     return F.concat_ws(sep, *[F.coalesce(F.col(labels)[s], F.lit("")) for s in srcs])
 
 
-def _set_entries(entries: Column) -> Column:
-    """Map from entries, later entries winning on a repeated key, empty values dropped."""
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1),
-                                                   lambda p: p["key"] == e["key"]))
-    return F.map_from_entries(F.filter(last, lambda e: e["value"] != ""))
+def _put(m: Column, key: Column, value: Column) -> Column:
+    """``m`` with ``key`` set to ``value``; an empty value removes the label."""
+    rest = F.map_filter(m, lambda k, v: k != key)
+    return F.when(value == "", rest).otherwise(F.map_concat(rest, F.create_map(key, value)))
 
 
 def relabel(samples: DataFrame, rules: list[dict] | None = None, labels: str = "labels") -> DataFrame:
     """Apply keep, drop, replace, labelmap, labeldrop and labelkeep rules in order, with
-    whole-string regexes, '$1' style replacements and ';' as the default separator."""
-    df = samples
+    whole-string regexes, '$1' style replacements and ';' as the default separator.
+
+    Each rule reads its input map once, so the expression grows linearly with the rule
+    list. Keep and drop rules only mark rows; the marked rows are removed at the end,
+    which keeps the filter from copying every earlier rewrite into the scan.
+    """
+    df = samples.withColumn("_kept", F.lit(True))
     for rule in (rules if rules is not None else DEFAULT_RELABEL_RULES):
         act = rule.get("action", "replace")
         regex = rule.get("regex", "(.*)")
         pat = f"^(?:{regex})$"
         if act in ("keep", "drop"):
             hit = _source_value(rule, labels).rlike(pat)
-            df = df.filter(hit if act == "keep" else ~hit)
+            df = df.withColumn("_kept", F.col("_kept") & (hit if act == "keep" else ~hit))
         elif act == "replace":
             src = _source_value(rule, labels)
             new = F.regexp_replace(src, pat, rule.get("replacement", "$1"))
-            entry = F.array(F.struct(F.lit(rule["target_label"]).alias("key"), new.alias("value")))
-            merged = _set_entries(F.concat(F.map_entries(F.col(labels)), entry))
-            df = df.withColumn(labels, F.when(src.rlike(pat), merged).otherwise(F.col(labels)))
+            target = F.lit(rule["target_label"])
+            df = df.withColumn(labels, F.when(src.rlike(pat), _put(F.col(labels), target, new))
+                               .otherwise(F.col(labels)))
         elif act == "labelmap":
             rep = rule.get("replacement", "$1")
-            ents = F.map_entries(F.col(labels))
-            mapped = F.transform(F.filter(ents, lambda e: e["key"].rlike(pat)), lambda e: F.struct(
-                F.regexp_replace(e["key"], pat, rep).alias("key"), e["value"].alias("value")))
-            df = df.withColumn(labels, _set_entries(F.concat(ents, mapped)))
+            hits = F.filter(F.map_entries(F.col(labels)), lambda e: e["key"].rlike(pat))
+            df = df.withColumn(labels, F.aggregate(
+                hits, F.col(labels),
+                lambda acc, e: _put(acc, F.regexp_replace(e["key"], pat, rep), e["value"])))
         elif act in ("labeldrop", "labelkeep"):
             keep = act == "labelkeep"
             df = df.withColumn(labels, F.map_filter(
                 F.col(labels), lambda k, v: k.rlike(pat) if keep else ~k.rlike(pat)))
         else:
             raise ValueError(f"unknown relabel action {act!r}")
-    return df
+    return df.filter("_kept").drop("_kept")
 
 
 # ---- other metric views ---------------------------------------------------------------------
