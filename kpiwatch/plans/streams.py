@@ -46,3 +46,103 @@ def stream_counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream, 5-minute watermark."""
     run = runner.new_stream_run(spark, "stream_counter_rate")
     return counter_rate_stream(spark, _path(tables_dir, "metric_samples"), run)
+
+
+def split_writer(run: runner.StreamRun, result_kinds: tuple[str, ...]):
+    """A sink that writes result rows and the late-row counts of each micro-batch to
+    separate folders. The batch is persisted so the stateful step runs once."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            df.filter(F.col("kind").isin(*result_kinds)).write.mode("overwrite").parquet(
+                f"{run.output}/batch={batch_id}")
+            df.filter(F.col("kind") == "late").select(*[c for c in df.columns if c not in ("kind",)]).write.mode(
+                "overwrite").parquet(f"{run.counts}/batch={batch_id}")
+        finally:
+            df.unpersist()
+    return write
+
+
+def late_rows(spark: SparkSession, run: runner.StreamRun) -> int:
+    """Rows dropped as late or out of order over the whole run."""
+    try:
+        got = spark.read.parquet(run.counts).agg(F.sum("late")).first()[0]
+    except Exception:
+        return 0
+    return int(got or 0)
+
+
+# ---- carts ---------------------------------------------------------------------------------
+
+def cart_state_stream(spark: SparkSession, events_path: str, run: runner.StreamRun,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    from kpiwatch.streaming import stateful
+
+    src = runner.table_stream(spark, events_path, run, None, max_files_per_trigger)
+    out = stateful.cart_updates(src)
+    runner.drain(spark, out, run, split_writer(run, ("item", "empty")), delay_s=0)
+    snaps = runner.read_batches(spark, run.output, out.schema)
+    # the latest snapshot of each user is the cart; an empty snapshot leaves no rows
+    last = snaps.groupBy("user_id").agg(F.max("batch").alias("batch"))
+    cur = snaps.join(last, ["user_id", "batch"])
+    return cur.filter(F.col("kind") == "item").select("user_id", "product_id", "quantity", "items")
+
+
+def stream_cart_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current carts kept per user from the shop event log read as a stream; events
+    below a user's largest applied seq are dropped and counted."""
+    run = runner.new_stream_run(spark, "stream_cart_state")
+    return cart_state_stream(spark, _path(tables_dir, "shop_events"), run)
+
+
+# ---- adaptive threshold --------------------------------------------------------------------
+
+def threshold_stream(spark: SparkSession, kpi_path: str, run: runner.StreamRun, q: float | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    from kpiwatch.functions.columns import is_usable
+    from kpiwatch.functions.spot import RISK
+    from kpiwatch.operators import detect
+    from kpiwatch.sources import files
+    from kpiwatch.streaming import stateful
+
+    q = RISK if q is None else q
+    model = detect.tail_model(detect.training_scores(files.read_kpi(spark, kpi_path)), q=q)
+    src = runner.table_stream(spark, kpi_path, run, lambda d: F.timestamp_seconds(d["timestamp"]),
+                              max_files_per_trigger)
+    rows = runner.without_marker(
+        src.withWatermark("_event_time", "1 day"),
+        (F.col("is_test").cast("double") == 1) & is_usable("value"),
+    ).select("kpi_id", F.col("timestamp").cast("long"), F.col("value").cast("double").alias("score"))
+    out = stateful.threshold_updates(rows, model, q)
+    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400)
+    res = runner.read_batches(spark, run.output, out.schema)
+    return res.select("kpi_id", "timestamp", "score", "alarm", "alarm_threshold", "n", "peaks", "status")
+
+
+def stream_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adaptive threshold over the KPI table read as a stream: the model is fitted on
+    the training rows, test rows are walked per series as they arrive."""
+    run = runner.new_stream_run(spark, "stream_threshold")
+    return threshold_stream(spark, _path(tables_dir, "kpi_points"), run)
+
+
+# ---- sustained alerts ----------------------------------------------------------------------
+
+def sustained_alerts_stream(spark: SparkSession, samples_path: str, run: runner.StreamRun,
+                            max_files_per_trigger: int | None = None, **params) -> DataFrame:
+    """``params`` go to ``stateful.alert_updates`` (limit, hold_s, code, ...)."""
+    from kpiwatch.streaming import stateful
+
+    src = runner.table_stream(spark, samples_path, run, lambda d: d["timestamp"], max_files_per_trigger)
+    out = stateful.alert_updates(src, **params)
+    runner.drain(spark, out, run, runner.batch_writer(run.output), delay_s=300)
+    res = runner.read_batches(spark, run.output, out.schema)
+    return runner.latest_per_key(res, ["service", "started_at"], ["batch", "version"]).select(
+        "service", "started_at", "fired_at", "resolved_at", "peak_rate")
+
+
+def stream_sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Server-error alerts from samples read as a stream with a 5-minute watermark: each
+    fires once a breach has lasted five minutes and is updated when it resolves."""
+    run = runner.new_stream_run(spark, "stream_sustained_alerts")
+    return sustained_alerts_stream(spark, _path(tables_dir, "metric_samples"), run)

@@ -25,7 +25,7 @@ def _read_any(spark: SparkSession, path: str) -> DataFrame:
     ext = os.path.splitext(path.rstrip("/"))[1].lower()
     if ext == ".csv":
         return spark.read.option("header", "true").csv(path)
-    if ext == ".parquet":
+    if ext in (".parquet", ""):  # a folder of Parquet files has no extension
         return spark.read.parquet(path)
     raise ValueError(f"unsupported file type '{ext}' for {path}: use .csv or .parquet")
 
