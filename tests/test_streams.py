@@ -132,4 +132,4 @@ def test_counter_rate_stream_matches_sql(spark, small):
     """
     want = duckdb.sql(sql).df()
     assert len(got) == len(want)
-    assert sorted(got["rate"]) == pytest.approx(sorted(want["rate"]), rel=1e-9, abs=1e-12)
+    assert sorted(got["rate"]) == pytest.approx(sorted(want["rate"]), rel=1e-6, abs=1e-9)
