@@ -192,14 +192,19 @@ def instance_of(labels: str = "labels") -> Column:
     return F.coalesce(F.col(labels)["instance"], labels_digest(labels))
 
 
-def assign_series_keys(df: DataFrame) -> DataFrame:
-    """series_id = instance_metric; kpi_id = UUIDv5(DNS, series_id_metric_instance);
-    collisions = rows sharing the row's kpi_id and timestamp."""
-    inst = instance_of()
-    df = df.withColumn("_inst", inst).withColumn("series_id", F.concat_ws("_", F.col("_inst"), F.col("metric")))
+def series_keys(df: DataFrame) -> DataFrame:
+    """series_id = instance_metric; kpi_id = UUIDv5(DNS, series_id_metric_instance).
+    Row-wise only, so it serves streams as well."""
+    df = df.withColumn("_inst", instance_of()).withColumn("series_id", F.concat_ws("_", F.col("_inst"), F.col("metric")))
     df = df.withColumn("kpi_id", uuid5_dns(F.concat_ws("_", F.col("series_id"), F.col("metric"), F.col("_inst"))))
+    return df.drop("_inst")
+
+
+def assign_series_keys(df: DataFrame) -> DataFrame:
+    """Series keys as in ``series_keys``, plus collisions = rows sharing the row's kpi_id
+    and timestamp."""
     w = Window.partitionBy("kpi_id", "timestamp")
-    return df.withColumn("collisions", F.count(F.lit(1)).over(w)).drop("_inst")
+    return series_keys(df).withColumn("collisions", F.count(F.lit(1)).over(w))
 
 
 # ---- C8, C9 -------------------------------------------------------------------------------

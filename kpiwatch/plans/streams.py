@@ -146,3 +146,69 @@ def stream_sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fires once a breach has lasted five minutes and is updated when it resolves."""
     run = runner.new_stream_run(spark, "stream_sustained_alerts")
     return sustained_alerts_stream(spark, _path(tables_dir, "metric_samples"), run)
+
+
+# ---- detection -----------------------------------------------------------------------------
+
+def detect_stream(spark: SparkSession, kpi_path: str, run: runner.StreamRun,
+                  max_files_per_trigger: int | None = None, **params) -> DataFrame:
+    """``params`` go to ``kpiwatch.streaming.detect.detect_updates`` (s, h, p, q, ...)."""
+    from kpiwatch.streaming import detect
+
+    src = runner.table_stream(spark, kpi_path, run, lambda d: F.timestamp_seconds(d["timestamp"]),
+                              max_files_per_trigger)
+    rows = runner.without_marker(src.withWatermark("_event_time", "1 day"))
+    out = detect.detect_updates(rows.withColumn("value", F.col("value").cast("double")), **params)
+    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400)
+    res = runner.read_batches(spark, run.output, out.schema)
+    return res.select("kpi_id", "detector", "timestamp", "value", "label", "score", "alarm", "alarm_threshold",
+                      "status")
+
+
+def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One- and two-step detection over the raw KPI table read as a stream: each series
+    warms up, calibrates on its training rows and alarms on test rows as they arrive."""
+    run = runner.new_stream_run(spark, "stream_detect")
+    return detect_stream(spark, _path(tables_dir, "kpi_points"), run)
+
+
+# ---- collection ----------------------------------------------------------------------------
+
+SAMPLE_COLUMNS = ["timestamp", "value", "metric", "alias", "unit", "labels", "series_id", "kpi_id", "is_fault"]
+
+
+def collect_stream(spark: SparkSession, responses_path: str, catalog: DataFrame, faults: DataFrame,
+                   run: runner.StreamRun, delay: str = "6 hours", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored range-query responses read as a stream (watermark on fetched_at) into keyed,
+    converted, fault-labelled samples, appended per micro-batch under
+    ``output/batch=<id>/metric=<name>``. A point repeated by responses fetched within the
+    watermark delay of each other is kept once. Returns the written samples."""
+    from kpiwatch.functions.columns import labels_key
+    from kpiwatch.operators import clean
+    from kpiwatch.sources import responses
+
+    src = runner.table_stream(spark, responses_path, run, lambda d: d["fetched_at"], max_files_per_trigger)
+    src = src.filter(~F.col(runner.MARKER)).drop("_event_time", runner.MARKER)
+    flat = responses.flatten_samples(src.withWatermark("fetched_at", delay))
+    pts = clean.normalize_labels(flat).withColumn("_lk", labels_key("labels"))
+    pts = pts.dropDuplicatesWithinWatermark(["metric", "_lk", "timestamp"]).drop("_lk")
+    pts = clean.apply_catalog(pts, catalog)
+    pts = clean.series_keys(pts)
+    pts = clean.label_faults(pts, faults).select(*SAMPLE_COLUMNS)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").partitionBy("metric").parquet(f"{run.output}/batch={batch_id}")
+
+    progress = runner.drain(spark, pts, run, write, delay_s=0, flush=False)
+    spark.createDataFrame([(runner.dropped_by_watermark(progress),)], "late long").coalesce(1).write.mode(
+        "overwrite").parquet(f"{run.counts}/batch=0")
+    return runner.read_batches(spark, run.output, pts.schema).select(*SAMPLE_COLUMNS)
+
+
+def stream_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous collection over the stored responses read as a stream."""
+    from kpiwatch.session import read_table
+
+    run = runner.new_stream_run(spark, "stream_samples")
+    return collect_stream(spark, _path(tables_dir, "range_responses"), read_table(spark, tables_dir, "metric_catalog"),
+                          read_table(spark, tables_dir, "fault_windows"), run)

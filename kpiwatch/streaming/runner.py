@@ -105,12 +105,15 @@ def write_marker(spark: SparkSession, run: StreamRun, schema: T.StructType, at:
 
 
 def drain(spark: SparkSession, source: DataFrame, run: StreamRun, sink: Callable[[DataFrame, int], None],
-          delay_s: int, margin_s: int = 0, output_mode: str = "append", query_name: str | None = None) -> None:
+          delay_s: int, margin_s: int = 0, output_mode: str = "append", query_name: str | None = None,
+          flush: bool = True) -> list[dict]:
     """Run ``source`` (already transformed) into ``sink`` until the table is consumed,
     then flush it with the end-of-input marker as described above.
 
     A micro-batch uses the watermark left by the batch before it, so the marker is
     written twice: the first moves the watermark, the second runs a batch under it.
+    Streams that write every row at once need no flush (``flush=False``). Returns the
+    progress reports of all runs.
     """
     progress: list[dict] = []
     end = None
@@ -126,11 +129,18 @@ def drain(spark: SparkSession, source: DataFrame, run: StreamRun, sink: Callable
         progress.extend(json.loads(p.json) for p in q.recentProgress)
         if attempt == 0:
             end = _max_event_time(progress)
-            if end is None:
-                return
+            if end is None or not flush:
+                return progress
         if attempt < 2:
             schema = spark.read.parquet(run.control).schema
             write_marker(spark, run, schema, end + dt.timedelta(seconds=delay_s + margin_s))
+    return progress
+
+
+def dropped_by_watermark(progress: list[dict]) -> int:
+    """Rows that stateful operators dropped as late, over all micro-batches."""
+    return sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
+               for p in progress for op in (p.get("stateOperators") or []))
 
 
 def batch_writer(path: str, extra: Callable[[DataFrame], DataFrame] | None = None,

@@ -133,3 +133,34 @@ def test_counter_rate_stream_matches_sql(spark, small):
     want = duckdb.sql(sql).df()
     assert len(got) == len(want)
     assert sorted(got["rate"]) == pytest.approx(sorted(want["rate"]), rel=1e-6, abs=1e-9)
+
+
+def test_detect_stream_matches_batch_detectors(spark, small):
+    path = os.path.join(small, "kpi_points.parquet")
+    run = runner.new_stream_run(spark, "t_detect")
+    got = streams.detect_stream(spark, path, run).cache()
+    kpi = files.read_kpi(spark, path)
+    cols = ["kpi_id", "timestamp", "score", "alarm", "status"]
+    for name, batch in (("one_step", detect.detect_one_step(kpi)), ("two_step", detect.detect_two_step(kpi))):
+        mine = got.filter(F.col("detector") == name)
+        assert mine.count() == batch.count()
+        j = mine.select(*cols).alias("a").join(batch.select(*cols).alias("b"), ["kpi_id", "timestamp"])
+        assert j.count() == batch.count()
+        # scores agree up to summation order; a strict comparison may flip on that noise
+        bad = j.filter(~((F.col("a.score").isNull() & F.col("b.score").isNull())
+                         | (F.abs(F.col("a.score") - F.col("b.score")) <= 1e-9 * (F.abs(F.col("b.score")) + 1))))
+        assert bad.count() == 0
+        assert j.filter(F.col("a.alarm") != F.col("b.alarm")).count() <= max(2, batch.count() // 1000)
+
+
+def test_samples_stream_equals_collection_job(spark, small):
+    from kpiwatch.plans import samples as sample_jobs
+    from kpiwatch.session import read_table
+
+    run = runner.new_stream_run(spark, "t_samples")
+    got = streams.collect_stream(spark, os.path.join(small, "range_responses.parquet"),
+                                 read_table(spark, small, "metric_catalog"), read_table(spark, small, "fault_windows"),
+                                 run)
+    want = sample_jobs.collect_samples_table(spark, small).drop("is_train")
+    fix = lambda df: df.select(*want.columns).withColumn("labels", F.array_sort(F.map_entries("labels")))
+    _same(fix(got), fix(want))
