@@ -257,3 +257,100 @@ def counter_kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fault_window_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.fault_window_impact(_samples(spark, tables_dir), _faults(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB over the tables as views named after them) ------------------------
+
+REPAIR_SAMPLES_SQL = """
+select timestamp,
+       case when value is null or isnan(value) or isinf(value) then null else value end as value,
+       replace(metric, '_%!', '%') as metric, labels, series_id
+from metric_samples
+"""
+
+TAG_SERVICE_SQL = """
+select timestamp, metric, labels,
+       case when coalesce(contains(lower(case when map_contains(labels, 'pod') then labels['pod']
+                                              else labels['app'] end), 'payment'), false)
+            then 1 else 0 end as is_tagged
+from metric_samples
+"""
+
+FORWARD_FILL_SQL = """
+select timestamp, metric, series_id,
+       last_value(case when isnan(value) then null else value end ignore nulls) over (
+           partition by series_id order by timestamp, value nulls last
+           rows between unbounded preceding and current row) as value
+from metric_samples
+"""
+
+SPLIT_BY_FRACTION_SQL = """
+with span as (select epoch_us(min(timestamp)) as lo, epoch_us(max(timestamp)) as hi from metric_samples)
+select timestamp, metric, series_id,
+       case when epoch_us(timestamp) <= lo + 0.75 * (hi - lo) then 1 else 0 end as is_train
+from metric_samples, span
+"""
+
+SPLIT_AT_FAULT_SQL = """
+select timestamp, metric, series_id,
+       case when timestamp < (select fault_start from fault_windows where experiment_id = 'exp-01')
+            then 'train' else 'test' end as dataset
+from metric_samples
+"""
+
+CALENDAR_FEATURES_SQL = """
+select timestamp, series_id,
+       hour(timestamp at time zone 'UTC') as hour,
+       minute(timestamp at time zone 'UTC') as minute,
+       isodow(timestamp at time zone 'UTC') - 1 as day_of_week
+from metric_samples
+"""
+
+VALUE_DIFF_SQL = """
+with s as (select timestamp, series_id, case when isnan(value) then null else value end as v, value
+           from metric_samples)
+select timestamp, series_id, v as value,
+       v - lag(v) over (partition by series_id order by timestamp, value nulls last) as value_diff
+from s
+"""
+
+DROP_CONSTANT_METRICS_SQL = """
+with varying as (select metric from metric_samples
+                 where value is not null and not isnan(value)
+                 group by metric having max(value) > min(value))
+select timestamp, value, metric, labels, series_id
+from metric_samples where metric in (select metric from varying)
+"""
+
+AVAILABLE_METRICS_SQL = """
+select metric,
+       case when metric in (select name from metric_catalog) then 1 else 0 end as in_catalog,
+       count(*) as samples
+from metric_samples group by metric
+"""
+
+NORMALIZE_LABELS_SQL = """
+with e as (
+    select *, list_transform(map_entries(labels), lambda x: {
+        'k': lower(case when regexp_matches(regexp_replace(x.key, '[^a-zA-Z0-9_]', '_', 'g'), '^[0-9]')
+                        then 'label_' || regexp_replace(x.key, '[^a-zA-Z0-9_]', '_', 'g')
+                        else regexp_replace(x.key, '[^a-zA-Z0-9_]', '_', 'g') end),
+        'v': x.value, 'o': x.key}) as ents
+    from metric_samples)
+select timestamp, value, metric,
+       map_from_entries(list_transform(
+           list_filter(ents, lambda x: len(list_filter(ents, lambda y: y.k = x.k and y.o < x.o)) = 0),
+           lambda x: {'key': x.k, 'value': x.v})) as labels,
+       series_id
+from e
+"""
+
+LABEL_FAULTS_SQL = """
+with s as (select *, row_number() over () as rid from metric_samples),
+hits as (select s.rid, min(struct_pack(fs := f.fault_start, id := f.experiment_id)) as m
+         from s join fault_windows f on s.timestamp between f.fault_start and f.fault_end
+         group by s.rid)
+select s.timestamp, s.value, s.metric, s.labels, s.series_id,
+       case when hits.m is null then 0 else 1 end as is_fault, hits.m.id as experiment_id
+from s left join hits using (rid)
+"""
