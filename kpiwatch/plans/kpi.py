@@ -175,3 +175,138 @@ def run_benchmark_dirs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_benchmark_dirs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.benchmark_points(read_table(spark, tables_dir, "bench_points"))
+
+
+# ---- reference SQL (DuckDB over the tables as views named after them) ------------------------
+# NaN is tested through its text form: DuckDB may fold isnan() on a Parquet column to false
+# when the file's statistics leave NaN out.
+
+READ_KPI_SQL = """
+select cast(timestamp as bigint) as timestamp, case when cast(value as varchar) in ('nan', '-nan') then null else value end as value,
+       cast(label as int) as label, kpi_id, cast(missing as int) as missing, cast(is_test as int) as is_test
+from kpi_points
+"""
+
+INFER_CADENCE_SQL = """
+with t as (select kpi_id, is_test, timestamp, count(*) as c from kpi_points group by all),
+g as (select *, timestamp - lag(timestamp) over (partition by kpi_id, is_test order by timestamp) as gap from t),
+m as (select *, min(gap) over (partition by kpi_id, is_test) as mn from g)
+select kpi_id, is_test,
+       case when count(*) > 1 then min(mn) end as interval_s,
+       case when count(*) > 1 then max(gap) // min(mn) end as max_gap_steps,
+       case when count(*) > 1 then 86400 // min(mn) end as period,
+       case when max(c) > 1 then 'duplicate'
+            when bool_or(gap % mn <> 0) then 'not_multiple'
+            when count(*) = 1 then 'single_point' else 'ok' end as status
+from m group by kpi_id, is_test
+"""
+
+COMPLETE_GRID_SQL = """
+with cad as (""" + INFER_CADENCE_SQL + """),
+t as (select distinct kpi_id, is_test, timestamp from kpi_points),
+n as (select t.*, cad.interval_s,
+             lead(t.timestamp) over (partition by t.kpi_id, t.is_test order by t.timestamp) as nx
+      from t join cad on t.kpi_id = cad.kpi_id and t.is_test = cad.is_test and cad.status = 'ok'),
+added as (select unnest(range(timestamp + interval_s, nx, interval_s)) as timestamp, kpi_id, is_test
+          from n where nx - timestamp > interval_s)
+select timestamp, value, label, kpi_id, missing, is_test from kpi_points
+union all
+select timestamp, null, 0, kpi_id, 1, is_test from added
+"""
+
+STANDARDIZE_SQL = """
+with f as (select kpi_id, avg(value) as mu, stddev_pop(value) as sd from kpi_points
+           where is_test = 0 and label = 0 and missing = 0 and value is not null and not cast(value as varchar) in ('nan', '-nan')
+           group by kpi_id)
+select timestamp,
+       case when value is null or cast(value as varchar) in ('nan', '-nan') or f.sd is null or f.sd = 0 then null
+            else (value - f.mu) / f.sd end as value,
+       label, k.kpi_id, missing, is_test,
+       case when f.mu is null then 'no_train' when f.sd = 0 then 'flat' else 'ok' end as status
+from kpi_points k left join f on k.kpi_id = f.kpi_id
+"""
+
+FILL_LINEAR_SQL = """
+with s as (select *, case when cast(value as varchar) in ('nan', '-nan') then null else value end as x from kpi_points),
+p as (select *, row_number() over (partition by kpi_id, is_test order by timestamp, x nulls last) as pos from s),
+q as (select *,
+        last_value(case when x is not null then {'p': pos, 'v': x} end ignore nulls) over (
+            partition by kpi_id, is_test order by pos rows between unbounded preceding and current row) as prv,
+        first_value(case when x is not null then {'p': pos, 'v': x} end ignore nulls) over (
+            partition by kpi_id, is_test order by pos rows between current row and unbounded following) as nxt
+      from p)
+select timestamp,
+       case when x is not null then x
+            when prv is not null and nxt is not null then prv.v + (nxt.v - prv.v) * (pos - prv.p) / (nxt.p - prv.p)
+            when prv is not null then prv.v end as value,
+       label, kpi_id, missing, is_test
+from q
+"""
+
+FLAG_SEGMENTS_SQL = """
+with p as (select kpi_id, timestamp, label,
+                  row_number() over (partition by kpi_id
+                                     order by timestamp, case when cast(value as varchar) in ('nan', '-nan') then null else value end nulls last) as rn
+           from kpi_points),
+l as (select *, rn - row_number() over (partition by kpi_id order by rn) as g from p where label = 1)
+select kpi_id, min(timestamp) as start_ts, max(timestamp) as end_ts, count(*) as length
+from l group by kpi_id, g
+"""
+
+# The KPI feature queries share one ordering: per series by time, ties by value with NULL
+# (and NaN) last; i is the 0-based position. Weights follow the EWMA definitions with
+# s = 10 and alpha = 0.2.
+_KPI_ORDERED = """
+with s as (select kpi_id, timestamp, case when cast(value as varchar) in ('nan', '-nan') then null else value end as x from kpi_points),
+o as (select *, row_number() over (partition by kpi_id order by timestamp, x nulls last) - 1 as i from s)
+"""
+_RECURSIVE_PREDICTION = " + ".join(
+    [f"0.2 * power(0.8, {k - 1}) * lag(x, {k}) over w" for k in range(1, 10)] + ["power(0.8, 9) * lag(x, 10) over w"])
+_ADJUSTED_PREDICTION = "(" + " + ".join(f"power(0.8, {k - 1}) * lag(x, {k}) over w" for k in range(1, 11)) + \
+    ") / (" + " + ".join(f"power(0.8, {k - 1})" for k in range(1, 11)) + ")"
+
+EWMA_RESIDUAL_SQL = _KPI_ORDERED + """
+, e as (select *, case when i >= 10 then """ + _RECURSIVE_PREDICTION + """ end as prediction
+        from o window w as (partition by kpi_id order by i))
+select kpi_id, timestamp, x as value, prediction, x - prediction as residual from e
+"""
+
+EWMA_ADJUSTED_SQL = _KPI_ORDERED + """
+, e as (select *, case when i >= 10 then """ + _ADJUSTED_PREDICTION + """ end as prediction
+        from o window w as (partition by kpi_id order by i))
+select kpi_id, timestamp, x as value, prediction, x - prediction as residual from e
+"""
+
+_FLUCTUATION = _KPI_ORDERED + """
+, e as (select *, x - (case when i >= 10 then """ + _RECURSIVE_PREDICTION + """ end) as r
+        from o window w as (partition by kpi_id order by i)),
+f as (select *, case when i >= 20 and count(r) over now_w > 0 and count(r) over before_w > 0
+                     then greatest(stddev_pop(r) over now_w - stddev_pop(r) over before_w, 0) end as fl
+      from e
+      window now_w as (partition by kpi_id order by i rows between 10 preceding and current row),
+             before_w as (partition by kpi_id order by i rows between 10 preceding and 1 preceding))
+"""
+
+FLUCTUATION_SQL = _FLUCTUATION + "select kpi_id, timestamp, fl as fluctuation from f"
+
+_DRIFT = _FLUCTUATION + """
+, m as (select *, case when i >= 22 and i <= count(*) over (partition by kpi_id) - 3
+                            and lag(fl, 2) over (partition by kpi_id order by i) is not null
+                       then max(fl) over (partition by kpi_id order by i rows between 2 preceding and 2 following)
+                  end as dm
+        from f)
+"""
+
+DRIFT_MAX_SQL = _DRIFT + "select kpi_id, timestamp, dm as drift_max from m"
+
+PERIODIC_SCORE_SQL = _DRIFT + """
+, per as (select kpi_id, 86400 // nullif(max(case when i = 1 then timestamp end)
+                                          - max(case when i = 0 then timestamp end), 0) as L
+          from m group by kpi_id),
+ph as (select m.*, per.L,
+              max(dm) over (partition by m.kpi_id, i % per.L order by i rows between 4 preceding and 1 preceding) as lagmax
+       from m join per on m.kpi_id = per.kpi_id)
+select kpi_id, timestamp,
+       case when i >= 22 + L * 4 and fl is not null and lagmax is not null then greatest(fl - lagmax, 0) end as score
+from ph
+"""

@@ -260,10 +260,12 @@ def fault_window_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB over the tables as views named after them) ------------------------
+# NaN is tested through its text form: DuckDB may fold isnan() on a Parquet column to false
+# when the file's statistics leave NaN out.
 
 REPAIR_SAMPLES_SQL = """
 select timestamp,
-       case when value is null or isnan(value) or isinf(value) then null else value end as value,
+       case when value is null or cast(value as varchar) in ('nan', '-nan') or isinf(value) then null else value end as value,
        replace(metric, '_%!', '%') as metric, labels, series_id
 from metric_samples
 """
@@ -278,7 +280,7 @@ from metric_samples
 
 FORWARD_FILL_SQL = """
 select timestamp, metric, series_id,
-       last_value(case when isnan(value) then null else value end ignore nulls) over (
+       last_value(case when cast(value as varchar) in ('nan', '-nan') then null else value end ignore nulls) over (
            partition by series_id order by timestamp, value nulls last
            rows between unbounded preceding and current row) as value
 from metric_samples
@@ -307,7 +309,7 @@ from metric_samples
 """
 
 VALUE_DIFF_SQL = """
-with s as (select timestamp, series_id, case when isnan(value) then null else value end as v, value
+with s as (select timestamp, series_id, case when cast(value as varchar) in ('nan', '-nan') then null else value end as v, value
            from metric_samples)
 select timestamp, series_id, v as value,
        v - lag(v) over (partition by series_id order by timestamp, value nulls last) as value_diff
@@ -316,7 +318,7 @@ from s
 
 DROP_CONSTANT_METRICS_SQL = """
 with varying as (select metric from metric_samples
-                 where value is not null and not isnan(value)
+                 where value is not null and not cast(value as varchar) in ('nan', '-nan')
                  group by metric having max(value) > min(value))
 select timestamp, value, metric, labels, series_id
 from metric_samples where metric in (select metric from varying)

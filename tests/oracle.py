@@ -58,9 +58,27 @@ def duck_rows(con, sql: str, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in con.sql(sql).fetchall())
 
 
-def assert_same(df, con, sql: str, digits: int = 9) -> None:
-    got, want = spark_rows(df, digits), duck_rows(con, sql, digits)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}")
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= rel * max(abs(a), abs(b), 1e-300)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql: str, digits: int = 9, rel: float = 1e-9) -> None:
+    """Same rows as multisets. Floats are first compared at ``digits`` significant
+    digits; if that fails, rows are sorted and compared pairwise within ``rel``, which
+    absorbs differences in summation order."""
+    got, want = spark_rows(df, 15), duck_rows(con, sql, 15)
+    if got == want:
+        return
+    g = sorted(got.elements(), key=_sort_key)
+    w = sorted(want.elements(), key=_sort_key)
+    bad = [(a, b) for a, b in zip(g, w) if not _close(a, b, rel)]
+    assert len(g) == len(w) and not bad, (
+        f"{len(g)} rows against {len(w)}; {len(bad)} differ, e.g. {bad[:2]}")
