@@ -310,3 +310,58 @@ select kpi_id, timestamp,
        case when i >= 22 + L * 4 and fl is not null and lagmax is not null then greatest(fl - lagmax, 0) end as score
 from ph
 """
+
+
+# calibration of the adaptive threshold: scores are training values, t the exact order
+# statistic at level 0.98, peaks the excesses over t, and a moment fit of the peaks
+_CALIBRATION = """
+with sc as (select kpi_id, value as score from kpi_points
+            where is_test = 0 and value is not null and cast(value as varchar) not in ('nan', '-nan')),
+r as (select *, row_number() over (partition by kpi_id order by score) - 1 as rn,
+             count(*) over (partition by kpi_id) as n from sc),
+t as (select kpi_id, max(n) as n, max(case when rn = cast(floor(n * 0.98) as bigint) then score end) as t
+      from r group by kpi_id),
+pk as (select sc.kpi_id, t.t, t.n, sc.score - t.t as peak from sc join t on sc.kpi_id = t.kpi_id where sc.score > t.t),
+fit as (select t.kpi_id, t.t, t.n, count(pk.peak) as peaks, avg(pk.peak) as m, var_samp(pk.peak) as v
+        from t left join pk on t.kpi_id = pk.kpi_id group by t.kpi_id, t.t, t.n),
+mom as (select *, case when peaks >= 2 and v > 0 then (1 - m * m / v) / 2 end as gamma,
+               case when peaks >= 2 and v > 0 then m * (1 + m * m / v) / 2 end as sigma
+        from fit)
+"""
+
+SPLIT_BY_POSITION_SQL = """
+with o as (select kpi_id, is_test,
+                  row_number() over (partition by kpi_id order by timestamp,
+                      case when cast(value as varchar) in ('nan', '-nan') then null else value end nulls last) - 1 as pos,
+                  count(*) filter (where is_test = 0) over (partition by kpi_id) as train_len,
+                  count(*) over (partition by kpi_id) as rows
+           from kpi_points)
+select kpi_id, max(rows) as rows, max(train_len) as train_len,
+       max(case when is_test = 0 and pos >= train_len then 1 else 0 end) as mismatch
+from o group by kpi_id
+"""
+
+EXTRACT_PEAKS_SQL = _CALIBRATION + "select kpi_id, t, n, peak from pk"
+
+FIT_TAIL_MOM_SQL = _CALIBRATION + """
+select kpi_id, t, n, peaks, gamma, sigma, case when gamma is null then 'too_few_peaks' else 'ok' end as status
+from mom
+"""
+
+TAIL_THRESHOLD_SQL = _CALIBRATION + """
+select kpi_id, t, n, peaks, gamma, sigma,
+       case when gamma is null then null
+            when gamma = 0 then t - sigma * ln(0.003 * n / peaks)
+            else t + (sigma / gamma) * (power(0.003 * n / peaks, -gamma) - 1) end as z,
+       case when gamma is null then 'too_few_peaks' else 'ok' end as status
+from mom
+"""
+
+DATASET_OVERVIEW_SQL = """
+select count(*) as rows, count(distinct kpi_id) as series, min(timestamp) as first_ts, max(timestamp) as last_ts,
+       avg(case when is_test = 0 then 1.0 else 0.0 end) as train_share,
+       avg(case when label = 1 then 1.0 else 0.0 end) as anomaly_share,
+       count(*) filter (where missing = 1) as missing_rows, count(*) filter (where is_test = 1) as test_rows,
+       count(*) filter (where is_test = 1 and label = 1) as test_anomalies
+from kpi_points
+"""
