@@ -188,23 +188,25 @@ def service_traffic(samples: DataFrame, metric: str = "http_requests_total", spa
 
 def histogram_quantile(samples: DataFrame, quantiles=(0.5, 0.99), metric: str = "request_duration_seconds_bucket",
                        span: DataFrame | None = None) -> DataFrame:
-    """Quantiles per step and service from cumulative bucket rates, linear inside a
-    bucket; the +Inf bucket gives the largest finite bound; NULL without +Inf or rate."""
+    """Quantiles per step and service from cumulative bucket rates (a bucket ``le``
+    counts every request up to its bound), linear inside a bucket; the +Inf bucket gives
+    the largest finite bound; NULL without +Inf or rate."""
     r = aligned_rates(samples, metric, span)
     b = r.groupBy("step_time", F.col("labels")["name"].alias("service"), F.col("labels")["le"].alias("le")).agg(
-        F.sum("rate").alias("rate"))
+        F.sum("rate").alias("_cum"))
     b = b.withColumn("_le", F.col("le").try_cast("double")).filter(F.col("_le").isNotNull())
     w = Window.partitionBy("step_time", "service").orderBy("_le")
     whole = Window.partitionBy("step_time", "service")
-    b = b.withColumn("_cum", F.sum("rate").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    b = b.withColumn("_prev", F.coalesce(F.lag("_cum").over(w), F.lit(0.0)))
     b = b.withColumn("_lower", F.coalesce(F.lag("_le").over(w), F.lit(0.0)))
     b = b.withColumn("_total", F.max(F.when(F.col("_le") == float("inf"), F.col("_cum"))).over(whole))
     b = b.withColumn("_maxfin", F.max(F.when(F.col("_le") != float("inf"), F.col("_le"))).over(whole))
     aggs = []
     for q in quantiles:
         rank = F.lit(q) * F.col("_total")
+        inside = F.try_divide(rank - F.col("_prev"), F.col("_cum") - F.col("_prev"))
         val = F.when(F.col("_le") == float("inf"), F.col("_maxfin")).otherwise(
-            F.col("_lower") + (F.col("_le") - F.col("_lower")) * (rank - (F.col("_cum") - F.col("rate"))) / F.col("rate"))
+            F.col("_lower") + (F.col("_le") - F.col("_lower")) * inside)
         pick = F.when(F.col("_cum") >= rank, F.col("_le"))
         name = f"p{int(round(q * 100))}" if q * 100 == int(round(q * 100)) else f"p{str(q).replace('.', '_')}"
         aggs.append(F.min_by(val, pick).alias(name))

@@ -356,3 +356,247 @@ select s.timestamp, s.value, s.metric, s.labels, s.series_id,
        case when hits.m is null then 0 else 1 end as is_fault, hits.m.id as experiment_id
 from s left join hits using (rid)
 """
+
+
+# ---- reference SQL for the monitoring queries ------------------------------------------------
+# Series are (metric, label set); a label set is grouped through its sorted entries. Steps
+# are 15 s from the whole second at or below the table's first sample to the one at or below
+# its last; an aligned value is the latest sample within 300 s at or before the step; a
+# counter rate uses the samples of the trailing minute, a drop counting as a reset.
+
+_USABLE = "value is not null and cast(value as varchar) not in ('nan', '-nan')"
+_FINITE = "value is not null and cast(value as varchar) not in ('nan', '-nan', 'inf', '-inf')"
+
+_SPAN = """span as (select cast(floor(epoch_us(min(timestamp)) / 1000000) as bigint) * 1000000 as st,
+                       cast(floor(epoch_us(max(timestamp)) / 1000000) as bigint) * 1000000 as en
+                from metric_samples)"""
+
+
+def _rate_sql(name: str, where: str) -> str:
+    return f"""{name}_pts as (select metric, list_sort(map_entries(labels)) as lk, epoch_us(timestamp) as us,
+                               max(value) as v
+                        from metric_samples where {where} and {_FINITE} group by all),
+{name}_win as (select *, list(v order by us) over w as l, min(us) over w as u0 from {name}_pts
+               window w as (partition by metric, lk order by us range between 59999999 preceding and current row)),
+{name} as (select metric, lk, us,
+                  list_sum(list_transform(range(2, len(l) + 1),
+                           lambda i: case when l[i] >= l[i - 1] then l[i] - l[i - 1] else l[i] end))
+                  / ((us - u0) / 1000000.0) as value
+           from {name}_win where len(l) >= 2)"""
+
+
+def _align_sql(name: str, src: str) -> str:
+    return f"""{name}_n as (select *, lead(us) over (partition by metric, lk order by us) as nx from {src}),
+{name}_k as (select n.*, span.st,
+                    cast(ceil((us - st) / 15000000.0) as bigint) as k_lo,
+                    least(cast(floor((least(us + 300000000, coalesce(nx, 9000000000000000000)) - st - 1) / 15000000.0)
+                               as bigint),
+                          cast(floor((en - st) / 15000000.0) as bigint)) as k_hi
+             from {name}_n n, span),
+{name} as (select metric, lk, unnest(range(st + k_lo * 15000000, st + k_hi * 15000000 + 1, 15000000)) as step_us,
+                  value
+           from {name}_k where k_lo <= k_hi)"""
+
+
+def _label(lk: str, key: str) -> str:
+    return f"map_from_entries({lk})['{key}']"
+
+
+SELECT_SERIES_SQL = """
+select timestamp, value, metric, labels from metric_samples
+where metric = 'http_requests_total'
+  and regexp_full_match(coalesce(labels['status_code'], ''), '2..')
+  and coalesce(labels['route'], '') <> '/metrics'
+"""
+
+ALIGN_TO_STEP_SQL = f"""
+with {_SPAN},
+raw as (select metric, list_sort(map_entries(labels)) as lk, epoch_us(timestamp) as us, max(value) as value
+        from metric_samples where {_USABLE} group by all),
+{_align_sql("al", "raw")}
+select metric, map_from_entries(lk) as labels, make_timestamp(step_us) as step_time, value from al
+"""
+
+COUNTER_RATE_SQL = f"""
+with {_rate_sql("r", "true")}
+select metric, map_from_entries(lk) as labels, make_timestamp(us) as timestamp, value as rate from r
+"""
+
+AGGREGATE_BY_LABELS_SQL = f"""
+with {_SPAN},
+raw as (select metric, list_sort(map_entries(labels)) as lk, epoch_us(timestamp) as us, max(value) as value
+        from metric_samples where metric = 'container_memory_usage_bytes' and {_USABLE} group by all),
+{_align_sql("al", "raw")}
+select make_timestamp(step_us) as step_time, {_label("lk", "pod")} as pod, sum(value) as total, avg(value) as mean,
+       count(*) as series
+from al group by step_us, pod
+"""
+
+COMBINE_SERIES_SQL = f"""
+with {_SPAN},
+{_rate_sql("rs", "metric = 'request_duration_seconds_sum'")},
+{_rate_sql("rc", "metric = 'request_duration_seconds_count'")},
+{_align_sql("a", "rs")},
+{_align_sql("b", "rc")},
+ak as (select step_us, list_filter(lk, lambda e: e.key <> '__name__') as k, value from a),
+bk as (select step_us, list_filter(lk, lambda e: e.key <> '__name__') as k, value from b)
+select make_timestamp(ak.step_us) as step_time, map_from_entries(ak.k) as labels,
+       case when bk.value <> 0 then ak.value / bk.value end as ratio
+from ak join bk on ak.step_us = bk.step_us and ak.k = bk.k
+"""
+
+_TRAFFIC = f"""{_SPAN},
+{_rate_sql("rt", "metric = 'http_requests_total'")},
+{_align_sql("atr", "rt")},
+traffic as (select step_us, {_label("lk", "name")} as service,
+                   coalesce(sum(value) filter (where regexp_full_match(coalesce({_label("lk", "status_code")}, ''), '2..')
+                                               and coalesce({_label("lk", "route")}, '') <> '/metrics'), 0) as ok_rate,
+                   coalesce(sum(value) filter (where regexp_full_match(coalesce({_label("lk", "status_code")}, ''), '[45]..')),
+                            0) as error_rate
+            from atr group by step_us, service)"""
+
+SERVICE_TRAFFIC_SQL = f"""
+with {_TRAFFIC}
+select make_timestamp(step_us) as step_time, service, ok_rate, error_rate from traffic
+"""
+
+_QUANTILES = f"""{_rate_sql("rb", "metric = 'request_duration_seconds_bucket'")},
+{_align_sql("ab", "rb")},
+b as (select step_us, {_label("lk", "name")} as service, try_cast({_label("lk", "le")} as double) as le,
+             sum(value) as cum
+      from ab where try_cast({_label("lk", "le")} as double) is not null group by all),
+b3 as (select *, coalesce(lag(cum) over w, 0) as prev, coalesce(lag(le) over w, 0) as lower,
+              max(case when le = 'inf'::double then cum end) over (partition by step_us, service) as total,
+              max(case when le <> 'inf'::double then le end) over (partition by step_us, service) as maxfin
+       from b window w as (partition by step_us, service order by le)),
+quant as (select step_us, service, max(total) as total,
+                 arg_min(case when le = 'inf'::double then maxfin
+                              else lower + (le - lower) * (0.5 * total - prev) / nullif(cum - prev, 0) end, le)
+                     filter (where cum >= 0.5 * total) as p50,
+                 arg_min(case when le = 'inf'::double then maxfin
+                              else lower + (le - lower) * (0.99 * total - prev) / nullif(cum - prev, 0) end, le)
+                     filter (where cum >= 0.99 * total) as p99
+          from b3 group by step_us, service)"""
+
+HISTOGRAM_QUANTILE_SQL = f"""
+with {_SPAN},
+{_QUANTILES}
+select make_timestamp(step_us) as step_time, service, case when total > 0 then p50 end as p50,
+       case when total > 0 then p99 end as p99
+from quant
+"""
+
+SERVICE_HEALTH_SQL = f"""
+with {_TRAFFIC},
+{_QUANTILES}
+select make_timestamp(coalesce(t.step_us, q.step_us)) as step_time, coalesce(t.service, q.service) as service,
+       t.ok_rate + t.error_rate as request_rate,
+       case when t.ok_rate + t.error_rate > 0 then 100 * t.error_rate / (t.ok_rate + t.error_rate) end as error_pct,
+       case when q.total > 0 then q.p99 end as p99
+from traffic t full outer join quant q on t.step_us = q.step_us and t.service is not distinct from q.service
+"""
+
+RESOURCE_UTILIZATION_SQL = f"""
+with {_SPAN},
+raw as (select metric, list_sort(map_entries(labels)) as lk, epoch_us(timestamp) as us, max(value) as value
+        from metric_samples where metric = 'node_memory_MemAvailable_bytes' and {_USABLE} group by all),
+{_align_sql("al", "raw")},
+per as (select step_us, {_label("lk", "instance")} as instance, sum(value) as avail from al
+        where {_label("lk", "instance")} is not null group by all),
+cap as (select *, max(avail) over (partition by instance) as cap from per),
+u as (select *, case when cap <> 0 then 100 * (1 - avail / cap) end as used_pct from cap)
+select make_timestamp(step_us) as step_time, instance, used_pct,
+       case when used_pct < 65 then 'ok' when used_pct < 90 then 'warn' when used_pct is not null then 'critical' end
+           as band,
+       last_value(used_pct) over (partition by instance order by step_us
+                                  rows between unbounded preceding and unbounded following) as current_pct
+from u
+"""
+
+SUSTAINED_ALERTS_SQL = f"""
+with {_SPAN},
+{_rate_sql("re", "metric = 'http_requests_total' and coalesce(labels['status_code'], '') = '500'")},
+{_align_sql("ae", "re")},
+steps as (select step_us, {_label("lk", "name")} as service, sum(value) as rate from ae group by all),
+br as (select steps.*, (step_us - span.st) // 15000000 as k, span.st, span.en from steps, span where rate > 1),
+g as (select *, k - row_number() over (partition by service order by k) as grp from br),
+ep as (select service, min(step_us) as s0, max(step_us) as s1, max(rate) as peak_rate, max(st) as st, max(en) as en
+       from g group by service, grp)
+select service, make_timestamp(s0) as started_at, make_timestamp(s0 + 300000000) as fired_at,
+       case when s1 + 15000000 <= st + ((en - st) // 15000000) * 15000000 then make_timestamp(s1 + 15000000) end
+           as resolved_at,
+       peak_rate
+from ep where s1 - s0 >= 300000000
+"""
+
+LABEL_VALUES_SQL = """
+select labels['pod'] as value, count(*) as rows from metric_samples where labels['pod'] is not null group by 1
+"""
+
+READ_METRIC_SNAPSHOT_SQL = f"""
+select metric, map_from_entries(lk) as labels, make_timestamp(arg_max(us, (us, value))) as timestamp,
+       arg_max(value, (us, value)) as value
+from (select metric, list_sort(map_entries(labels)) as lk, epoch_us(timestamp) as us, value
+      from metric_samples where {_USABLE})
+group by metric, lk
+"""
+
+FAULT_WINDOW_IMPACT_SQL = f"""
+with s as (select metric, timestamp, value from metric_samples where {_FINITE}),
+j as (select s.metric, f.experiment_id, s.value, s.timestamp < f.fault_start as before
+      from s join fault_windows f
+        on s.timestamp >= f.fault_start - interval 3600 second and s.timestamp <= f.fault_end),
+m as (select metric, experiment_id, avg(value) filter (where before) as before_mean,
+             avg(value) filter (where not before) as during_mean
+      from j group by all)
+select metric, experiment_id, before_mean, during_mean,
+       case when before_mean <> 0 then during_mean / before_mean end as ratio
+from m
+"""
+
+PROFILE_VALUES_SQL = f"""
+select metric, count(*) as points,
+       count(distinct case when {_USABLE} then value + 0.0 end) as distinct_values,
+       max(value) filter (where {_USABLE}) - min(value) filter (where {_USABLE}) as value_range
+from metric_samples group by rollup (metric)
+"""
+
+TIME_COVERAGE_SQL = """
+with span as (select epoch_us(min(timestamp)) as lo, epoch_us(max(timestamp)) as hi from metric_samples)
+select series_id, (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 as observed_s,
+       case when max(hi) = max(lo) then 100.0
+            else 100 * (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / (max(hi) - max(lo)) end as coverage_pct
+from metric_samples, span where series_id is not null group by series_id
+"""
+
+PROFILE_SERIES_SQL = f"""
+select series_id, count(*) as points, min(value) as min_value, max(value) as max_value,
+       min(timestamp) as start_time, max(timestamp) as end_time,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 as duration_s,
+       case when count(*) > 1 then (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 / (count(*) - 1) end
+           as mean_interval_s
+from metric_samples where series_id is not null and {_USABLE} group by series_id
+"""
+
+PROFILE_METRICS_SQL = f"""
+with ps as (select metric, series_id, count(*) as points, min(value) as mn, max(value) as mx,
+                   (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 as d,
+                   case when count(*) > 1 then (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 / (count(*) - 1)
+                   end as mi
+            from metric_samples where series_id is not null and {_USABLE} group by metric, series_id)
+select metric, sum(points) as samples, count(*) as series, min(mn) as min_value, max(mx) as max_value,
+       min(d) as shortest_s, max(d) as longest_s, avg(mi) as mean_interval_s
+from ps group by rollup (metric)
+"""
+
+COUNTER_KPI_TABLE_SQL = f"""
+with {_TRAFFIC},
+t as (select *, min(step_us) over () as a, max(step_us) over () as b,
+             sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode('requests_' || service)) as h from traffic)
+select step_us // 1000000 as timestamp, ok_rate + error_rate as value, 0 as label,
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) || '-'
+       || lower(printf('%02x', (('0x' || substr(h, 17, 2))::int & 63) | 128)) || substr(h, 19, 2) || '-'
+       || substr(h, 21, 12) as kpi_id,
+       0 as missing, case when step_us > a + 0.75 * (b - a) then 1 else 0 end as is_test
+from t
+"""
