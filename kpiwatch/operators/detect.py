@@ -237,7 +237,8 @@ def _score_walker(q: float, estimator: str):
                 out["mean"].append(mean)
                 out["m2"].append(m2)
                 out["status"].append(status)
-            yield pd.DataFrame(out, columns=WALK_SCHEMA.fieldNames())
+            if out["kpi_id"]:  # an empty frame would not convert to the string columns
+                yield pd.DataFrame(out, columns=WALK_SCHEMA.fieldNames())
     return walk
 
 
@@ -372,7 +373,8 @@ def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
                 out["alarm_threshold"].append(z)
                 out["t"].append(None if state is None else state.t)
                 out["status"].append(status)
-            yield pd.DataFrame(out, columns=TWO_STEP_SCHEMA.fieldNames())
+            if out["kpi_id"]:  # batches of calibration rows alone give no output
+                yield pd.DataFrame(out, columns=TWO_STEP_SCHEMA.fieldNames())
     return walk
 
 

@@ -189,7 +189,8 @@ def _detector(s: int, h: int, p: int, alpha: float, level: float, q: float):
                       cal_one, cal_two, _pack(one), _pack(two)))
         if late:
             out.append((kpi_id, None, None, None, None, None, None, None, None, "late", late))
-        yield pd.DataFrame(out, columns=OUT.fieldNames())
+        if out:  # training rows alone give no output
+            yield pd.DataFrame(out, columns=OUT.fieldNames())
 
     return step
 

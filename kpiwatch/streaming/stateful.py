@@ -141,7 +141,8 @@ def _threshold_step(q: float):
         state.update((spot.t, spot.n, spot.nt, spot.mean, spot.m2, spot.z, last_ts))
         if late:
             rows.append((kpi_id, None, None, None, None, None, None, None, "late", late))
-        yield pd.DataFrame(rows, columns=THRESHOLD_OUT.fieldNames())
+        if rows:
+            yield pd.DataFrame(rows, columns=THRESHOLD_OUT.fieldNames())
     return step
 
 

@@ -114,3 +114,19 @@ def test_published_counts_give_published_scores(spark):
     assert s.precision == pytest.approx(0.8748795022346858, abs=1e-12)
     assert s.recall == pytest.approx(0.7319098240469208, abs=1e-12)
     assert s.f1 == pytest.approx(0.7970340505369047, abs=1e-12)
+
+
+def test_detectors_survive_partitions_of_calibration_rows_only(spark, small):
+    """With many partitions some walk batches hold calibration rows only and yield
+    nothing; the job must still run and give one row per test position."""
+    from kpiwatch.sources import files
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        kpi_rows = files.read_kpi(spark, f"{small}/kpi_points.parquet")
+        two = detect.detect_two_step(grid.prepare_kpi(kpi_rows))
+        one = detect.detect_one_step(kpi_rows)
+        assert two.count() > 0 and one.count() > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
