@@ -380,13 +380,21 @@ def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
 
 def detect_two_step(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIODS, h: int = feat.HALF_DRIFT,
                     level: float = LEVEL, q: float = RISK, period: int | None = None,
-                    train_len: int | None = None, estimator: str = "mom", key: str = "kpi_id") -> DataFrame:
+                    train_len: int | None = None, estimator: str = "mom", key: str = "kpi_id",
+                    materialize_features: bool = False) -> DataFrame:
     """F natively; calibration S natively (no alarm precedes calibration, so feedback
-    cannot change it); M, S and the threshold with feedback in one sorted walk."""
+    cannot change it); M, S and the threshold with feedback in one sorted walk.
+
+    The feature table feeds both the calibration and the walk; ``materialize_features``
+    computes it once into the shared checkpoint folder instead of twice."""
     if p < 2:
         raise ValueError("p must be at least 2")
     df = feat.periodic_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, h=h, p=p, period=period)
     df = with_train_len(df, train_len=train_len)
+    if materialize_features:
+        from kpiwatch.session import materialize
+
+        df = materialize(df)
     cal = df.filter(
         (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull() & (F.col("period") > h)
     )

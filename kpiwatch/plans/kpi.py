@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.functions.spot import LEVEL
 from kpiwatch.operators import detect, evaluate, features, grid, profile
-from kpiwatch.session import read_table
+from kpiwatch.session import materialize, read_table
 from kpiwatch.sources import files
 
 KPI_RISK = 0.003
@@ -136,8 +136,10 @@ def detections_from_walk(walked: DataFrame, delay: int, key: str = "kpi_id") ->
 
 
 def kpi_detections(kpi: DataFrame, q: float = KPI_RISK, delay: int = KPI_DELAY, estimator: str = "mom") -> DataFrame:
-    prepared = grid.prepare_kpi(kpi)
-    walked = detect.detect_two_step(prepared, q=q, estimator=estimator)
+    """Prepared table and feature table are each computed once (checkpointed), since
+    both are read by more than one branch of the detector."""
+    prepared = materialize(grid.prepare_kpi(kpi))
+    walked = detect.detect_two_step(prepared, q=q, estimator=estimator, materialize_features=True)
     return detections_from_walk(walked, delay)
 
 
@@ -146,9 +148,18 @@ def detection_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pooled_scores(det: DataFrame) -> DataFrame:
-    o = evaluate.overall_metrics(det)
-    extra = det.agg(F.count(F.lit(1)).alias("test_points"), F.count_distinct("uuid").alias("series"))
-    return o.crossJoin(extra)
+    """Pooled precision, recall and F1 with the counts behind them, in one aggregation
+    over the detections, so the detection plan runs once."""
+    c = det.agg(*evaluate.confusion_counts(det), F.count(F.lit(1)).alias("test_points"),
+                F.count_distinct("uuid").alias("series"))
+    o = evaluate.scores_from_counts(c)
+    return o.select(
+        "precision", "recall", "f1",
+        (F.col("tp") + F.col("fn")).alias("true_anomalies"),
+        (F.col("tp") + F.col("fp")).alias("detected"),
+        F.col("fp").alias("false_alarms"),
+        "test_points", "series",
+    )
 
 
 def run_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,3 +64,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads one intermediate table in several branches (a model and the
+    rows it scores, for example): without it each branch would recompute the table from
+    the source, scans, shuffles and Python stages included. The checkpoint is reliable,
+    so a lost executor does not lose it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
