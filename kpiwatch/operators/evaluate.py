@@ -115,10 +115,10 @@ def leaderboard(per_series: DataFrame, k: int = 20, min_points: int = 10) -> Dat
 
 def representative_series(per_series: DataFrame) -> DataFrame:
     """Best (rank 0), middle (rank n div 2) and worst (rank n-1) by F1, ties by uuid."""
-    ranked = per_series.select(
-        "uuid", "f1_score",
-        (F.row_number().over(Window.orderBy(F.col("f1_score").desc(), "uuid")) - 1).alias("r"),
-    )
+    from kpiwatch.operators.scan import dense_index
+
+    # a distributed rank: the series table grows with the data, so no single-task window
+    ranked = dense_index(per_series.select("uuid", "f1_score"), [F.col("f1_score").desc(), F.col("uuid").asc()], "r")
     n = per_series.agg(F.count(F.lit(1)).alias("n"))
     roles = n.select(F.explode(F.array(
         F.struct(F.lit("best").alias("role"), F.lit(0).cast("long").alias("r")),

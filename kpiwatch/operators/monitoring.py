@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.columns import is_finite, is_usable, labels_key, seconds_between
+from kpiwatch.session import broadcast_if_small
 
 STEP_S = 15
 LOOKBACK_S = 300
@@ -364,7 +365,7 @@ def read_metric_snapshot(samples: DataFrame) -> DataFrame:
 
 def fault_window_impact(samples: DataFrame, faults: DataFrame, before_s: int = 3600) -> DataFrame:
     """Mean value per metric during each fault window against the hour before it."""
-    f = F.broadcast(faults.select("experiment_id", "fault_start", "fault_end"))
+    f = broadcast_if_small(faults.select("experiment_id", "fault_start", "fault_end"))
     ok = samples.filter(is_finite("value")).select("metric", "timestamp", "value")
     before = F.col("fault_start") - F.make_dt_interval(secs=F.lit(before_s))
     cond = (ok["timestamp"] >= before) & (ok["timestamp"] <= f["fault_end"])
