@@ -376,3 +376,14 @@ select count(*) as rows, count(distinct kpi_id) as series, min(timestamp) as fir
        count(*) filter (where is_test = 1 and label = 1) as test_anomalies
 from kpi_points
 """
+
+
+READ_BENCHMARK_DIRS_SQL = """
+select cast(regexp_extract(folder, '([0-9])', 1) as int) as dir_id, folder || '/' || file_name as series,
+       case when cast(regexp_extract(folder, '([0-9])', 1) as int) in (1, 2) then timestamp else timestamps end
+           as timestamp,
+       case when cast(value as varchar) in ('nan', '-nan') then null else value end as value,
+       cast(case when cast(regexp_extract(folder, '([0-9])', 1) as int) in (1, 2) then is_anomaly else anomaly end
+            as int) as label
+from bench_points
+"""

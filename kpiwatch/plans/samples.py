@@ -600,3 +600,144 @@ select step_us // 1000000 as timestamp, ok_rate + error_rate as value, 0 as labe
        0 as missing, case when step_us > a + 0.75 * (b - a) then 1 else 0 end as is_test
 from t
 """
+
+
+# ---- reference SQL for the collection and cleaning jobs ---------------------------------------
+
+def _uuid5_dns_sql(name: str) -> str:
+    """A name-based UUID (version 5, DNS namespace) of the text ``name`` in SQL."""
+    h = f"sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode({name}))"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+            f"lower(printf('%02x', (('0x' || substr({h}, 17, 2))::int & 63) | 128)) || substr({h}, 19, 2) || '-' || "
+            f"substr({h}, 21, 12))")
+
+
+_INSTANCE = ("coalesce(labels['instance'], md5(array_to_string(list_transform(list_sort(map_entries(labels)), "
+             "lambda e: e.key || '=' || coalesce(e.value, '')), ',')))")
+
+ASSIGN_SERIES_KEYS_SQL = f"""
+with k as (select timestamp, value, metric, labels, {_INSTANCE} as inst from metric_samples),
+s as (select *, inst || '_' || metric as series_id from k),
+u as (select timestamp, value, metric, labels, series_id,
+             {_uuid5_dns_sql("series_id || '_' || metric || '_' || inst")} as kpi_id from s)
+select *, count(*) over (partition by kpi_id, timestamp) as collisions from u
+"""
+
+_CLEANED = f"""
+exp as (select * from fault_windows where experiment_id = 'exp-01'),
+kept as (select s.*, exp.fault_start, exp.fault_end from metric_samples s, exp
+         where s.timestamp >= exp.experiment_start
+           and s.timestamp <= exp.fault_end + exp.recovery_minutes * interval 1 minute),
+c as (select timestamp, replace(metric, '_%!', '%') as metric, unit, labels, series_id, value as raw,
+             case when value is null or cast(value as varchar) in ('nan', '-nan', 'inf', '-inf') then null
+                  else value end as v,
+             case when timestamp between fault_start and fault_end then 1 else 0 end as is_fault,
+             case when coalesce(contains(lower(case when map_contains(labels, 'pod') then labels['pod']
+                                                   else labels['app'] end), 'payment'), false)
+                  then 1 else 0 end as is_payment,
+             case when timestamp < fault_start then 'train' else 'test' end as dataset
+      from kept),
+f as (select *, last_value(v ignore nulls) over (partition by series_id order by timestamp, raw nulls last
+                                                 rows between unbounded preceding and current row) as value,
+             row_number() over (partition by series_id order by timestamp, raw nulls last) as rn
+      from c),
+cleaned as (select timestamp, value, metric, unit, labels, series_id, is_fault, is_payment, dataset,
+                   hour(timestamp at time zone 'UTC') as hour, minute(timestamp at time zone 'UTC') as minute,
+                   isodow(timestamp at time zone 'UTC') - 1 as day_of_week,
+                   value - lag(value) over (partition by series_id order by rn) as value_diff
+            from f)"""
+
+CLEAN_SAMPLES_SQL = "with " + _CLEANED + """
+select * from cleaned
+"""
+
+BUILD_KPI_TABLE_SQL = "with " + _CLEANED + f"""
+select cast(floor(epoch_us(timestamp) / 1000000) as bigint) as timestamp, value, is_fault as label,
+       {_uuid5_dns_sql("coalesce(series_id, 'unknown') || '_' || metric || '_' || coalesce(labels['instance'], '')")}
+           as kpi_id,
+       0 as missing, case when dataset = 'test' then 1 else 0 end as is_test
+from cleaned
+"""
+
+SELECT_METRICS_SQL = """
+with latest as (select metric, list_sort(map_entries(labels)) as lk, arg_max(value, (timestamp, value)) as v
+                from metric_samples
+                where value is not null and cast(value as varchar) not in ('nan', '-nan')
+                group by metric, lk),
+stats as (select metric, min(v) as mn, max(v) as mx, count(distinct v) as nd from latest group by metric),
+present as (select distinct metric from metric_samples)
+select c.name, case when p.metric is null then 0 else 1 end as present,
+       case when p.metric is null then null when s.mx > s.mn then 1 else 0 end as varies,
+       case when p.metric is null then null else
+           (case when s.mx > s.mn then 3 else 0 end)
+         + (case when s.mn is not null and (c.expected_min is null or s.mn >= c.expected_min)
+                      and (c.expected_max is null or s.mx <= c.expected_max) then 2 else 0 end)
+         + (case when contains(c.name, 'total') or contains(c.name, 'count') or contains(c.name, 'seconds')
+                 then 1 else 0 end)
+         + (case when s.nd > 2 then 1 else 0 end) end as score,
+       case when p.metric is not null and
+            (case when s.mx > s.mn then 3 else 0 end)
+          + (case when s.mn is not null and (c.expected_min is null or s.mn >= c.expected_min)
+                       and (c.expected_max is null or s.mx <= c.expected_max) then 2 else 0 end)
+          + (case when contains(c.name, 'total') or contains(c.name, 'count') or contains(c.name, 'seconds')
+                  then 1 else 0 end)
+          + (case when s.nd > 2 then 1 else 0 end) >= 3 then 1 else 0 end as keep
+from metric_catalog c left join present p on p.metric = c.name left join stats s on s.metric = c.name
+"""
+
+FLATTEN_SAMPLES_SQL = """
+with ok as (select response_id, metric, body from range_responses
+            where http_status = 200 and json_valid(body) and json_extract_string(body, '$.status') = 'success'),
+entries as (select response_id, metric, unnest(from_json(json_extract(body, '$.data.result'),
+                   '[{"metric": "MAP(VARCHAR, VARCHAR)", "values": "JSON[]"}]')) as e from ok),
+pairs as (select response_id, metric, e.metric as labels, unnest(e.values) as p from entries),
+parsed as (select response_id, metric, labels,
+                  try_cast(json_extract_string(p, '$[0]') as double) as epoch,
+                  try_cast(json_extract_string(p, '$[1]') as double) as v from pairs)
+select response_id, metric, labels, make_timestamp(cast(round(epoch * 1000000) as bigint)) as timestamp,
+       case when cast(v as varchar) in ('nan', '-nan') then null else v end as value
+from parsed where v is not null and epoch is not null
+"""
+
+_COLLECTED = f"""
+ok as (select response_id, metric, fetched_at, body from range_responses
+       where http_status = 200 and json_valid(body) and json_extract_string(body, '$.status') = 'success'),
+entries as (select response_id, metric, fetched_at, unnest(from_json(json_extract(body, '$.data.result'),
+                   '[{{"metric": "MAP(VARCHAR, VARCHAR)", "values": "JSON[]"}}]')) as e from ok),
+pairs as (select response_id, metric, fetched_at, e.metric as labels, unnest(e.values) as p from entries),
+parsed as (select response_id, metric, fetched_at, labels,
+                  try_cast(json_extract_string(p, '$[0]') as double) as epoch,
+                  try_cast(json_extract_string(p, '$[1]') as double) as v from pairs),
+flat as (select response_id, metric, fetched_at, labels,
+                make_timestamp(cast(round(epoch * 1000000) as bigint)) as timestamp,
+                case when cast(v as varchar) in ('nan', '-nan') then null else v end as value
+         from parsed where v is not null and epoch is not null),
+named as (select *, list_transform(map_entries(labels), lambda x: {{
+              'k': lower(case when regexp_matches(regexp_replace(x.key, '[^a-zA-Z0-9_]', '_', 'g'), '^[0-9]')
+                              then 'label_' || regexp_replace(x.key, '[^a-zA-Z0-9_]', '_', 'g')
+                              else regexp_replace(x.key, '[^a-zA-Z0-9_]', '_', 'g') end),
+              'v': x.value, 'o': x.key}}) as ents from flat),
+norm as (select response_id, metric, fetched_at, timestamp, value,
+                map_from_entries(list_transform(
+                    list_filter(ents, lambda x: len(list_filter(ents, lambda y: y.k = x.k and y.o < x.o)) = 0),
+                    lambda x: {{'key': x.k, 'value': x.v}})) as labels
+         from named),
+latest as (select metric, list_sort(map_entries(labels)) as lk, timestamp,
+                  arg_max(value, (fetched_at, response_id)) as value,
+                  arg_max(labels, (fetched_at, response_id)) as labels
+           from norm group by metric, lk, timestamp),
+conv as (select l.timestamp, case when c.scale is not null then l.value * c.scale else l.value end as value,
+                l.metric, c.alias, c.unit, l.labels, {_INSTANCE} as inst
+         from latest l left join metric_catalog c on c.name = l.metric),
+keyed as (select timestamp, value, metric, alias, unit, labels, inst || '_' || metric as series_id,
+                 {_uuid5_dns_sql("inst || '_' || metric || '_' || metric || '_' || inst")} as kpi_id,
+                 case when exists (select 1 from fault_windows f where conv.timestamp between f.fault_start and f.fault_end)
+                      then 1 else 0 end as is_fault
+          from conv)"""
+
+COLLECT_SAMPLES_SQL = "with " + _COLLECTED + """,
+span as (select epoch_us(min(timestamp)) as lo, epoch_us(max(timestamp)) as hi from keyed)
+select timestamp, value, metric, alias, unit, labels, series_id, kpi_id, is_fault,
+       case when epoch_us(timestamp) <= lo + 0.75 * (hi - lo) then 1 else 0 end as is_train
+from keyed, span
+"""

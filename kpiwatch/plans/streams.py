@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.plans import loadtest as loadtest_jobs
+from kpiwatch.plans import samples as sample_jobs
+from kpiwatch.plans import shop as shop_jobs
 from kpiwatch.streaming import runner, windows
 
 
@@ -212,3 +215,31 @@ def stream_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = runner.new_stream_run(spark, "stream_samples")
     return collect_stream(spark, _path(tables_dir, "range_responses"), read_table(spark, tables_dir, "metric_catalog"),
                           read_table(spark, tables_dir, "fault_windows"), run)
+
+
+# ---- reference SQL ------------------------------------------------------------------------------
+# With every row on time, a stream's final result is its batch query's result.
+
+STREAM_REQUEST_TIMELINE_SQL = loadtest_jobs.RESPONSE_TIMELINE_SQL
+STREAM_CART_STATE_SQL = shop_jobs.CART_STATE_SQL
+STREAM_SAMPLES_SQL = "with " + sample_jobs._COLLECTED + """
+select timestamp, value, metric, alias, unit, labels, series_id, kpi_id, is_fault from keyed
+"""
+
+# sliding one-minute windows every 15 s; a sample lies in the four windows starting at its
+# 15 s bucket and the three before it
+STREAM_COUNTER_RATE_SQL = """
+with s as (select metric, list_sort(map_entries(labels)) as lk, timestamp, max(value) as v from metric_samples
+           where value is not null and cast(value as varchar) not in ('nan', '-nan', 'inf', '-inf') group by all),
+w as (select s.*, unnest(generate_series(0, 3)) as k from s),
+x as (select metric, lk, time_bucket(interval 15 second, timestamp) - k * interval 15 second as ws, timestamp, v
+      from w),
+y as (select *, lag(v) over (partition by metric, lk, ws order by timestamp) as pv from x),
+z as (select metric, lk, ws, count(*) as n,
+             sum(case when pv is null then 0 when v >= pv then v - pv else v end) as inc,
+             epoch_us(max(timestamp)) - epoch_us(min(timestamp)) as span
+      from y group by all)
+select metric, map_from_entries(lk) as labels, ws as window_start, ws + interval 60 second as window_end,
+       inc / (span / 1000000.0) as rate
+from z where n >= 2
+"""
