@@ -52,7 +52,7 @@ def _contains_any(c: Column, words: list[str]) -> Column:
     return cond
 
 
-# ---- C11, C12, C13, C17, C18 -------------------------------------------------------------
+# ---- repairs, service tags, forward fill, calendar and differences --------------------------
 
 def repair_samples(df: DataFrame) -> DataFrame:
     """Literal '_%!' in metric names becomes '%'; NaN and infinite values become NULL."""
@@ -96,7 +96,7 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
         "day_of_week", utc_weekday(ts))
 
 
-# ---- C15, C16 -----------------------------------------------------------------------------
+# ---- train and test splits ------------------------------------------------------------------
 
 def split_by_fraction(df: DataFrame, fraction: float = 0.75, ts: str = "timestamp", out: str = "is_train") -> DataFrame:
     """is_train = 1 for ts <= lo + f (hi - lo), lo and hi over the whole table."""
@@ -113,7 +113,7 @@ def split_at_fault(df: DataFrame, faults: DataFrame, experiment: str = "exp-01",
     return out.withColumn("dataset", F.when(F.col(ts) < F.col("_fs"), "train").otherwise("test")).drop("_fs")
 
 
-# ---- C4, C1, C3 ---------------------------------------------------------------------------
+# ---- metric selection -----------------------------------------------------------------------
 
 def drop_constant_metrics(df: DataFrame) -> DataFrame:
     """Rows of metrics whose usable values are not all equal (a metric with none is constant)."""
@@ -181,7 +181,7 @@ def apply_catalog(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     return df.drop("_alias", "_unit", "_scale")
 
 
-# ---- C5, C7 -------------------------------------------------------------------------------
+# ---- label names and series keys ------------------------------------------------------------
 
 def normalize_labels(df: DataFrame, labels: str = "labels") -> DataFrame:
     return df.withColumn(labels, normalize_label_map(labels))
@@ -207,7 +207,18 @@ def assign_series_keys(df: DataFrame) -> DataFrame:
     return series_keys(df).withColumn("collisions", F.count(F.lit(1)).over(w))
 
 
-# ---- C8, C9 -------------------------------------------------------------------------------
+def union_metrics(tables: list[DataFrame]) -> DataFrame:
+    """Stack per-metric sample tables whose label columns differ; a column absent from a
+    table is NULL in its rows."""
+    if not tables:
+        raise ValueError("no tables to stack")
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
+# ---- fault windows --------------------------------------------------------------------------
 
 FAULT_ARRAY_LIMIT = 10_000
 
@@ -277,7 +288,7 @@ def inject_anomalies(df: DataFrame, faults: DataFrame, seed: int = 42, ts: str =
     return flagged.withColumn("value", new)
 
 
-# ---- C14 ----------------------------------------------------------------------------------
+# ---- column pruning -------------------------------------------------------------------------
 
 def tidy_column_name(name: str) -> str:
     name = name.lower().replace(":", "_").replace(".", "_")
@@ -306,7 +317,7 @@ def prune_columns(df: DataFrame, labels: str = "labels") -> DataFrame:
     return df.toDF(*[tidy_column_name(c) for c in df.columns])
 
 
-# ---- C10 and the cleaning job -------------------------------------------------------------
+# ---- clipping to the experiment and the cleaning job ----------------------------------------
 
 def clip_experiment(df: DataFrame, faults: DataFrame, experiment: str = "exp-01", ts: str = "timestamp") -> DataFrame:
     """Keep rows with a time between the experiment start and fault end + recovery."""

@@ -136,3 +136,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.option("header", "true").csv(path)
     else:
         writer.parquet(path)
+
+
+def run_partition_columns(params: dict) -> list:
+    """Run parameters as literal columns, in the order given, e.g. estimator, s, p, h, q."""
+    return [F.lit(str(v)).alias(k) for k, v in params.items()]
+
+
+def write_run_results(detections: DataFrame, scores: DataFrame, root: str, params: dict,
+                      mode: str = "overwrite") -> None:
+    """Detections and pooled scores of one detection run under folders named by its
+    parameters (``estimator=mom/s=10/...``), so runs with other parameters sit beside it
+    and one read compares them. ``overwrite`` replaces only this run's folders;
+    ``append`` adds to them."""
+    keys = list(params)
+    for name, df in (("detections", detections), ("scores", scores)):
+        (df.select("*", *run_partition_columns(params)).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{root.rstrip('/')}/{name}"))
