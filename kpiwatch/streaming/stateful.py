@@ -177,6 +177,7 @@ ALERT_STATE = T.StructType([
     T.StructField("ep_last", T.LongType()),
     T.StructField("ep_peak", T.DoubleType()),
     T.StructField("ep_emitted", T.DoubleType()),
+    T.StructField("key_max", T.LongType()),
 ])
 
 
@@ -196,28 +197,33 @@ def _rates(times: np.ndarray, values: np.ndarray, window_us: int) -> np.ndarray:
     return out
 
 
-def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_s: int, keep_s: int):
-    step_us, hold_us, look_us, win_us = step_s * US, hold_s * US, lookback_s * US, window_s * US
+def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_s: int, keep_s: int, delay_s: int):
+    step_us, hold_us, look_us, win_us, delay_us = step_s * US, hold_s * US, lookback_s * US, window_s * US, delay_s * US
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         service = key[0]
         if state.exists:
-            names, times, values, next_step, ep_start, ep_last, ep_peak, ep_emitted = state.get
+            names, times, values, next_step, ep_start, ep_last, ep_peak, ep_emitted, key_max = state.get
             buf = {k: dict(zip(ts, vs)) for k, ts, vs in zip(names, times, values)}
         else:
-            buf, next_step, ep_start, ep_last, ep_peak, ep_emitted = {}, None, None, None, None, None
+            buf, next_step, ep_start, ep_last, ep_peak, ep_emitted, key_max = {}, None, None, None, None, None, None
         if not state.hasTimedOut:
             for pdf in pdfs:
                 for k, u, v in zip(pdf["_series"].tolist(), pdf["_us"].tolist(), pdf["value"].tolist()):
                     d = buf.setdefault(k, {})
                     d[u] = max(v, d.get(u, v))
+                    key_max = u if key_max is None or u > key_max else key_max
         if next_step is None:
             first = min((min(d) for d in buf.values() if d), default=None)
             if first is None:
                 return
             next_step = -(-first // step_us) * step_us
         wm = state.getCurrentWatermarkMs() * 1000
-        last_step = (wm // step_us) * step_us
+        # Steps more than one watermark delay before this key's latest sample are final:
+        # the global watermark will pass them, so no row for them can still arrive. This
+        # keeps the buffer to a few minutes even when a whole table arrives at once.
+        safe = max(wm, (key_max - delay_us - 1) if key_max is not None else wm)
+        last_step = (safe // step_us) * step_us
         out = []
         if last_step >= next_step:
             steps = np.arange(next_step, last_step + 1, step_us, dtype=np.int64)
@@ -255,7 +261,7 @@ def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_
             buf = {k: d for k, d in buf.items() if d}
         names = list(buf)
         state.update((names, [sorted(buf[k]) for k in names], [[buf[k][u] for u in sorted(buf[k])] for k in names],
-                      next_step, ep_start, ep_last, ep_peak, ep_emitted))
+                      next_step, ep_start, ep_last, ep_peak, ep_emitted, key_max))
         state.setTimeoutTimestamp(max(next_step // 1000, wm // 1000 + 1))
         if out:
             pdf = pd.DataFrame(out, columns=["service", "s", "f", "r", "peak_rate", "version"])
@@ -266,7 +272,7 @@ def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_
     return step
 
 
-def alert_updates(samples: DataFrame, delay: str = "5 minutes", metric: str = "http_requests_total",
+def alert_updates(samples: DataFrame, delay_s: int = 300, metric: str = "http_requests_total",
                   code: str = "500", limit: float = 1.0, hold_s: int = 300, step_s: int = monitoring.STEP_S,
                   lookback_s: int = monitoring.LOOKBACK_S, window_s: int = monitoring.RATE_WINDOW_S) -> DataFrame:
     """Server-error alerts per service from streamed counter samples.
@@ -278,11 +284,11 @@ def alert_updates(samples: DataFrame, delay: str = "5 minutes", metric: str = "h
     lie on the epoch-aligned grid. Rows are versioned; the last version of each
     (service, started_at) is the alert.
     """
-    s = without_marker(samples.withWatermark("_event_time", delay),
+    s = without_marker(samples.withWatermark("_event_time", f"{delay_s} seconds"),
                        (F.col("metric") == metric) & (monitoring.label("status_code") == code)
                        & is_finite("value"))
     s = s.select(F.col("labels")["name"].alias("service"), F.to_json(labels_key("labels")).alias("_series"),
                  F.unix_micros("_event_time").alias("_us"), "value", "_event_time")
     return s.groupBy("service").applyInPandasWithState(
-        _alert_step(limit, hold_s, step_s, lookback_s, window_s, lookback_s + window_s + step_s),
+        _alert_step(limit, hold_s, step_s, lookback_s, window_s, lookback_s + window_s + step_s, delay_s),
         ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
