@@ -387,3 +387,50 @@ select cast(regexp_extract(folder, '([0-9])', 1) as int) as dir_id, folder || '/
             as int) as label
 from bench_points
 """
+
+
+def _moment_threshold(t: str, n: str, nt: str, mean: str, m2: str) -> str:
+    """z from the moment fit of the peaks (count nt, mean, squared deviations m2), risk q."""
+    var = f"({m2} / ({nt} - 1))"
+    ratio = f"({mean} * {mean} / {var})"
+    gamma = f"((1 - {ratio}) / 2)"
+    sigma = f"({mean} * (1 + {ratio}) / 2)"
+    r = f"(0.003 * {n} / {nt})"
+    return (f"(case when {nt} >= 2 and {var} > 0 then "
+            f"case when {gamma} = 0 then {t} - {sigma} * ln({r}) "
+            f"else {t} + ({sigma} / {gamma}) * (power({r}, -{gamma}) - 1) end end)")
+
+
+_PEAK = "(w.z is null or x.score <= w.z) and x.score > w.t"
+_NT1 = f"(w.nt + case when {_PEAK} then 1 else 0 end)"
+_N1 = "(w.n + case when w.z is not null and x.score > w.z then 0 else 1 end)"
+_MEAN1 = f"(case when {_PEAK} then coalesce(w.mean, 0) + ((x.score - w.t) - coalesce(w.mean, 0)) / {_NT1} else w.mean end)"
+_M2_1 = (f"(case when {_PEAK} then coalesce(w.m2, 0) + ((x.score - w.t) - coalesce(w.mean, 0)) * "
+         f"((x.score - w.t) - {_MEAN1}) else w.m2 end)")
+
+# The threshold walk as a recursive query: one step per test row of a series, in time order
+# (ties by score), starting from the calibration model of its training values.
+ADAPTIVE_THRESHOLD_SQL = "with recursive " + _CALIBRATION.strip()[len("with "):] + f""",
+model as (select kpi_id, t, n, peaks as nt, m as mean,
+                 case when peaks >= 1 then v * (peaks - 1) end as m2,
+                 {_moment_threshold("t", "n", "peaks", "m", "v * (peaks - 1)")} as z
+          from mom),
+test as (select kpi_id, timestamp, value as score,
+                row_number() over (partition by kpi_id order by timestamp, value) as rn
+         from kpi_points
+         where is_test = 1 and value is not null and cast(value as varchar) not in ('nan', '-nan')
+           and kpi_id in (select kpi_id from model)),
+walk as (
+    select kpi_id, cast(0 as bigint) as rn, cast(null as bigint) as timestamp, cast(null as double) as score,
+           0 as alarm, t, n, nt, mean, m2, z
+    from model
+    union all
+    select w.kpi_id, x.rn, x.timestamp, x.score,
+           case when w.z is not null and x.score > w.z then 1 else 0 end,
+           w.t, {_N1}, {_NT1}, {_MEAN1}, {_M2_1},
+           case when {_PEAK} then {_moment_threshold("w.t", _N1, _NT1, _MEAN1, _M2_1)} else w.z end
+    from walk w join test x on x.kpi_id = w.kpi_id and x.rn = w.rn + 1)
+select kpi_id, timestamp, score, alarm, z as alarm_threshold, n, nt as peaks,
+       case when z is null then 'too_few_peaks' else 'ok' end as status
+from walk where rn > 0
+"""

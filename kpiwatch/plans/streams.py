@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.plans import kpi as kpi_jobs
 from kpiwatch.plans import loadtest as loadtest_jobs
 from kpiwatch.plans import samples as sample_jobs
 from kpiwatch.plans import shop as shop_jobs
@@ -222,6 +223,7 @@ def stream_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STREAM_REQUEST_TIMELINE_SQL = loadtest_jobs.RESPONSE_TIMELINE_SQL
 STREAM_CART_STATE_SQL = shop_jobs.CART_STATE_SQL
+STREAM_THRESHOLD_SQL = kpi_jobs.ADAPTIVE_THRESHOLD_SQL
 STREAM_SAMPLES_SQL = "with " + sample_jobs._COLLECTED + """
 select timestamp, value, metric, alias, unit, labels, series_id, kpi_id, is_fault from keyed
 """
