@@ -434,3 +434,39 @@ select kpi_id, timestamp, score, alarm, z as alarm_threshold, n, nt as peaks,
        case when z is null then 'too_few_peaks' else 'ok' end as status
 from walk where rn > 0
 """
+
+
+def _calibration_from(scores: str) -> str:
+    """Calibration CTEs over a CTE ``sc(kpi_id, score)`` defined by ``scores``."""
+    body = _CALIBRATION.strip()[len("with "):]
+    first_end = body.index("),\nr as")
+    return scores + body[first_end + 2:]
+
+
+_ONE_STEP_SCORES = _FLUCTUATION.strip()[len("with "):] + """,
+tl as (select kpi_id, count(*) filter (where is_test = 0) as train_len from kpi_points group by kpi_id),
+fs as (select f.kpi_id, f.timestamp, f.i, f.fl as score, tl.train_len from f join tl on f.kpi_id = tl.kpi_id),
+sc as (select kpi_id, score from fs where i >= 20 and i < train_len and score is not null),"""
+
+DETECT_ONE_STEP_SQL = "with recursive " + _calibration_from(_ONE_STEP_SCORES) + f""",
+model as (select kpi_id, t, n, peaks as nt, m as mean,
+                 case when peaks >= 1 then v * (peaks - 1) end as m2,
+                 {_moment_threshold("t", "n", "peaks", "m", "v * (peaks - 1)")} as z
+          from mom),
+test as (select kpi_id, timestamp, score, i - train_len + 1 as rn from fs where i >= train_len),
+walk as (
+    select kpi_id, cast(0 as bigint) as rn, cast(null as bigint) as timestamp, cast(null as double) as score,
+           0 as alarm, t, n, nt, mean, m2, z
+    from model
+    union all
+    select w.kpi_id, x.rn, x.timestamp, x.score,
+           case when w.z is not null and x.score > w.z then 1 else 0 end,
+           w.t, {_N1}, {_NT1}, {_MEAN1}, {_M2_1},
+           case when {_PEAK} then {_moment_threshold("w.t", _N1, _NT1, _MEAN1, _M2_1)} else w.z end
+    from walk w join test x on x.kpi_id = w.kpi_id and x.rn = w.rn + 1)
+select kpi_id, timestamp, score, alarm, z as alarm_threshold,
+       case when z is null then 'too_few_peaks' else 'ok' end as status
+from walk where rn > 0
+union all
+select kpi_id, timestamp, score, 0, null, 'too_short' from test where kpi_id not in (select kpi_id from model)
+"""
