@@ -86,48 +86,49 @@ def _golden_max(f, a: float, b: float, iters: int = 200) -> float:
     return (a + b) / 2.0
 
 
-def mle_fit(peaks, epsilon: float = 1e-8, n_grid: int = 400) -> tuple[float | None, float | None, float | None]:
+def _theta_grid(y: np.ndarray, n_grid: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-spaced trial values of theta = gamma / sigma over the whole feasible range:
+    (-1/Ymax, 0) approached from both ends, and (0, inf) from 1e-12/mean to 1e12/Ymin."""
+    ymax, ymin, mean = float(y.max()), float(y[y > 0].min()) if np.any(y > 0) else float(y.max()), float(y.mean())
+    e = np.logspace(-12, -1e-9, n_grid)
+    neg = -np.concatenate([(1.0 - e) / ymax, e / ymax])
+    pos = np.logspace(np.log10(1e-12 / mean), np.log10(1e12 / ymin), 2 * n_grid)
+    return np.sort(neg), pos
+
+
+def mle_fit(peaks, n_grid: int = 400) -> tuple[float | None, float | None, float | None]:
     """Maximum-likelihood GPD fit (gamma, sigma, loglik), compared with the exponential case.
 
-    Uses the one-dimensional profile likelihood in theta = gamma / sigma on Grimshaw's
-    brackets for the roots of the likelihood equation, ``(-1/Ymax + 2 eps, -eps)`` and
-    ``(2 (m - Ymin) / (m Ymin), 2 (m - Ymin) / Ymin^2)``: a dense grid locates the best
-    region and a golden-section search refines it. None when fewer than two peaks or all
-    peaks are equal.
+    The likelihood is profiled in theta = gamma / sigma (gamma(theta) = mean ln(1 + theta
+    y), sigma = gamma / theta), so the fit is a one-dimensional search: log-spaced grids
+    cover every feasible theta on both sides of 0, and a golden-section search refines
+    the best cell on each side. The exponential case (gamma = 0, sigma = mean) wins when
+    no theta beats it. None when fewer than two peaks or all peaks are equal.
     """
     y = np.asarray(peaks, dtype=float)
     y = y[np.isfinite(y)]
     if y.size < 2 or np.all(y == y[0]):
         return None, None, None
-    ymax, ymin, mean = float(y.max()), float(y.min()), float(y.mean())
+    mean = float(y.mean())
     best_g, best_s = 0.0, mean
     best_ll = gpd_loglik(y, 0.0, mean)
-
-    brackets = []
-    a = -1.0 / ymax
-    eps = epsilon if abs(a) >= 2 * epsilon else abs(a) / n_grid
-    brackets.append((a + 2 * eps, -eps))
-    if ymin > 0:
-        lo, hi = 2 * (mean - ymin) / (mean * ymin), 2 * (mean - ymin) / (ymin * ymin)
-        if hi > lo > 0:
-            brackets.append((lo, hi))
     prof = lambda th: float(_profile(y, np.array([th]))[0])
-    for lo, hi in brackets:
-        if not hi > lo:
-            continue
-        grid = np.linspace(lo, hi, n_grid)
+    for grid in _theta_grid(y, n_grid):
         vals = _profile(y, grid)
         k = int(np.argmax(vals))
         if not np.isfinite(vals[k]):
             continue
-        th = _golden_max(prof, grid[max(k - 1, 0)], grid[min(k + 1, n_grid - 1)])
-        cand = [(prof(th), th), (float(vals[k]), float(grid[k]))]
-        ll, th = max(cand)
+        lo, hi = grid[max(k - 1, 0)], grid[min(k + 1, grid.size - 1)]
+        th = _golden_max(prof, lo, hi)
+        ll, th = max([(prof(th), th), (float(vals[k]), float(grid[k]))])
         g = float(np.log1p(th * y).mean())
-        s = g / th
-        ll = gpd_loglik(y, g, s)
+        if g == 0 or not np.isfinite(g) or not np.isfinite(ll):
+            continue
+        s_ = g / th
+        # the profile value is the log-likelihood at (g, s_); it stays accurate next to
+        # theta = -1/Ymax, where 1 + theta y is tiny for the largest peak
         if ll > best_ll:
-            best_g, best_s, best_ll = g, s, ll
+            best_g, best_s, best_ll = g, s_, ll
     return best_g, best_s, best_ll
 
 
