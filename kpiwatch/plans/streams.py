@@ -147,9 +147,13 @@ def sustained_alerts_stream(spark: SparkSession, samples_path: str, run: runner.
 
 def stream_sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Server-error alerts from samples read as a stream with a 5-minute watermark: each
-    fires once a breach has lasted five minutes and is updated when it resolves."""
+    fires once a breach has lasted five minutes and is updated when it resolves. Steps lie
+    on the grid through the table's first whole second, as in the batch query."""
+    path = _path(tables_dir, "metric_samples")
+    first = spark.read.parquet(path).agg(F.min(F.unix_micros("timestamp")).alias("t0")).first()["t0"]
+    origin = (first // 1_000_000) * 1_000_000 if first is not None else 0
     run = runner.new_stream_run(spark, "stream_sustained_alerts")
-    return sustained_alerts_stream(spark, _path(tables_dir, "metric_samples"), run)
+    return sustained_alerts_stream(spark, path, run, origin_us=origin)
 
 
 # ---- detection -----------------------------------------------------------------------------
@@ -224,6 +228,7 @@ def stream_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAM_REQUEST_TIMELINE_SQL = loadtest_jobs.RESPONSE_TIMELINE_SQL
 STREAM_CART_STATE_SQL = shop_jobs.CART_STATE_SQL
 STREAM_THRESHOLD_SQL = kpi_jobs.ADAPTIVE_THRESHOLD_SQL
+STREAM_SUSTAINED_ALERTS_SQL = sample_jobs.SUSTAINED_ALERTS_SQL
 STREAM_SAMPLES_SQL = "with " + sample_jobs._COLLECTED + """
 select timestamp, value, metric, alias, unit, labels, series_id, kpi_id, is_fault from keyed
 """

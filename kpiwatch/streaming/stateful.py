@@ -197,8 +197,11 @@ def _rates(times: np.ndarray, values: np.ndarray, window_us: int) -> np.ndarray:
     return out
 
 
-def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_s: int, keep_s: int, delay_s: int):
+def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_s: int, keep_s: int, delay_s: int,
+                origin_us: int):
     step_us, hold_us, look_us, win_us, delay_us = step_s * US, hold_s * US, lookback_s * US, window_s * US, delay_s * US
+    on_or_after = lambda u: origin_us + -(-(u - origin_us) // step_us) * step_us
+    on_or_before = lambda u: origin_us + ((u - origin_us) // step_us) * step_us
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         service = key[0]
@@ -217,13 +220,13 @@ def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_
             first = min((min(d) for d in buf.values() if d), default=None)
             if first is None:
                 return
-            next_step = -(-first // step_us) * step_us
+            next_step = on_or_after(first)
         wm = state.getCurrentWatermarkMs() * 1000
         # Steps more than one watermark delay before this key's latest sample are final:
         # the global watermark will pass them, so no row for them can still arrive. This
         # keeps the buffer to a few minutes even when a whole table arrives at once.
         safe = max(wm, (key_max - delay_us - 1) if key_max is not None else wm)
-        last_step = (safe // step_us) * step_us
+        last_step = on_or_before(safe)
         out = []
         if last_step >= next_step:
             steps = np.arange(next_step, last_step + 1, step_us, dtype=np.int64)
@@ -274,15 +277,16 @@ def _alert_step(limit: float, hold_s: int, step_s: int, lookback_s: int, window_
 
 def alert_updates(samples: DataFrame, delay_s: int = 300, metric: str = "http_requests_total",
                   code: str = "500", limit: float = 1.0, hold_s: int = 300, step_s: int = monitoring.STEP_S,
-                  lookback_s: int = monitoring.LOOKBACK_S, window_s: int = monitoring.RATE_WINDOW_S) -> DataFrame:
+                  lookback_s: int = monitoring.LOOKBACK_S, window_s: int = monitoring.RATE_WINDOW_S,
+                  origin_us: int = 0) -> DataFrame:
     """Server-error alerts per service from streamed counter samples.
 
     Per service, the state holds the recent samples of each of its error-counter series
     and the open episode. When the watermark passes a 15 s step, the step's error rate
     (sum over series of the counter rate aligned to the step) is compared with the limit;
     an episode fires once it has lasted ``hold_s`` and is updated when it resolves. Steps
-    lie on the epoch-aligned grid. Rows are versioned; the last version of each
-    (service, started_at) is the alert.
+    lie on the grid through ``origin_us`` (epoch microseconds; the epoch by default).
+    Rows are versioned; the last version of each (service, started_at) is the alert.
     """
     s = without_marker(samples.withWatermark("_event_time", f"{delay_s} seconds"),
                        (F.col("metric") == metric) & (monitoring.label("status_code") == code)
@@ -290,5 +294,5 @@ def alert_updates(samples: DataFrame, delay_s: int = 300, metric: str = "http_re
     s = s.select(F.col("labels")["name"].alias("service"), F.to_json(labels_key("labels")).alias("_series"),
                  F.unix_micros("_event_time").alias("_us"), "value", "_event_time")
     return s.groupBy("service").applyInPandasWithState(
-        _alert_step(limit, hold_s, step_s, lookback_s, window_s, lookback_s + window_s + step_s, delay_s),
+        _alert_step(limit, hold_s, step_s, lookback_s, window_s, lookback_s + window_s + step_s, delay_s, origin_us),
         ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)

@@ -84,9 +84,9 @@ def test_threshold_stream_equals_batch_in_time_ordered_batches(spark, small, scr
         _same(got, expected)
 
 
-def _counter_samples(spark):
+def _counter_samples(spark, start_s: int = 0):
     """A made-up error counter for two services: 'cart' fails fast for eight minutes."""
-    base = dt.datetime(2024, 5, 6, 8, 0, 0)
+    base = dt.datetime(2024, 5, 6, 8, 0, start_s)
     rows, v1, v2 = [], 0.0, 0.0
     for k in range(80):
         ts = base + dt.timedelta(seconds=15 * k, milliseconds=7 * (k % 3))
@@ -164,3 +164,14 @@ def test_samples_stream_equals_collection_job(spark, small):
     want = sample_jobs.collect_samples_table(spark, small).drop("is_train")
     fix = lambda df: df.select(*want.columns).withColumn("labels", F.array_sort(F.map_entries("labels")))
     _same(fix(got), fix(want))
+
+
+def test_alert_stream_on_a_grid_not_aligned_to_the_epoch(spark, scratch_dir):
+    samples = _counter_samples(spark, start_s=7)
+    expected = monitoring.sustained_alerts(samples)
+    assert expected.count() == 1
+    folder = f"{scratch_dir}/samples7"
+    samples.coalesce(1).write.parquet(folder)
+    run = runner.new_stream_run(spark, "t_alert7")
+    origin = int(dt.datetime(2024, 5, 6, 8, 0, 7, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    _same(streams.sustained_alerts_stream(spark, folder, run, origin_us=origin), expected)
