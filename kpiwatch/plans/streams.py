@@ -118,7 +118,8 @@ def threshold_stream(spark: SparkSession, kpi_path: str, run: runner.StreamRun,
         (F.col("is_test").cast("double") == 1) & is_usable("value"),
     ).select("kpi_id", F.col("timestamp").cast("long"), F.col("value").cast("double").alias("score"))
     out = stateful.threshold_updates(rows, model, q)
-    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400)
+    # rows are released as they arrive, so nothing waits for the watermark: no flush
+    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400, flush=False)
     res = runner.read_batches(spark, run.output, out.schema)
     return res.select("kpi_id", "timestamp", "score", "alarm", "alarm_threshold", "n", "peaks", "status")
 
@@ -167,7 +168,7 @@ def detect_stream(spark: SparkSession, kpi_path: str, run: runner.StreamRun,
                               max_files_per_trigger)
     rows = runner.without_marker(src.withWatermark("_event_time", "1 day"))
     out = detect.detect_updates(rows.withColumn("value", F.col("value").cast("double")), **params)
-    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400)
+    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400, flush=False)
     res = runner.read_batches(spark, run.output, out.schema)
     return res.select("kpi_id", "detector", "timestamp", "value", "label", "score", "alarm", "alarm_threshold",
                       "status")
