@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.functions.spot import LEVEL
 from kpiwatch.operators import detect, evaluate, features, grid, profile
-from kpiwatch.session import materialize, read_table
+from kpiwatch.session import read_table
 from kpiwatch.sources import files
 
 KPI_RISK = 0.003
@@ -136,9 +136,9 @@ def detections_from_walk(walked: DataFrame, delay: int, key: str = "kpi_id") ->
 
 
 def kpi_detections(kpi: DataFrame, q: float = KPI_RISK, delay: int = KPI_DELAY, estimator: str = "mom") -> DataFrame:
-    """Prepared table and feature table are each computed once (checkpointed), since
-    both are read by more than one branch of the detector."""
-    prepared = materialize(grid.prepare_kpi(kpi))
+    """The feature table is computed once (checkpointed), since the calibration and the
+    walk both read it; the prepared table under it is read only by the features."""
+    prepared = grid.prepare_kpi(kpi)
     walked = detect.detect_two_step(prepared, q=q, estimator=estimator, materialize_features=True)
     return detections_from_walk(walked, delay)
 

@@ -1,0 +1,50 @@
+"""The streamed periodic fill against the in-memory definition on made-up gridded
+series with gaps of every kind."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from kpiwatch.operators import grid
+
+
+def _series(rng, period: int, length: int):
+    x = 50 + 10 * np.sin(2 * np.pi * np.arange(length) / period) + rng.normal(0, 1, length)
+    for _ in range(rng.integers(2, 7)):
+        start = int(rng.integers(0, length))
+        n = int(rng.choice([1, 3, 6, 8, int(0.6 * period), int(0.6 * period) + 1, period, 2 * period + 3]))
+        x[start:start + n] = np.nan
+    if rng.random() < 0.5:
+        x[: int(rng.integers(1, 4))] = np.nan  # leading gap
+    if rng.random() < 0.5:
+        x[-int(rng.integers(1, 4)):] = np.nan  # trailing gap
+    return x
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_streamed_fill_equals_in_memory_fill(spark, seed):
+    rng = np.random.default_rng(seed)
+    period = 24
+    step = 86400 // period
+    rows, want = [], {}
+    lengths = [period * 5, period * 5 + 7, period * 3 - 1, 11]
+    for s, length in enumerate(lengths):
+        for part in (0, 1):
+            x = _series(rng, period, length)
+            key = f"k{s}"
+            base = part * 10_000_000
+            rows += [(base + i * step, None if np.isnan(v) else float(v), 0, key, int(np.isnan(v)), part)
+                     for i, v in enumerate(x)]
+            want[(key, part)] = grid.periodic_fill_values(x, period)
+    # a part whose cadence cannot be inferred (one row) passes through
+    rows.append((0, 1.0, 0, "single", 0, 0))
+    want[("single", 0)] = np.array([1.0])
+    df = spark.createDataFrame(rows, "timestamp long, value double, label int, kpi_id string, missing int, is_test int")
+    got = grid.fill_periodic(df).orderBy("kpi_id", "is_test", "timestamp").collect()
+    by_part: dict = {}
+    for r in got:
+        by_part.setdefault((r.kpi_id, r.is_test), []).append(np.nan if r.value is None else r.value)
+    assert set(by_part) == set(want)
+    for part, expected in want.items():
+        np.testing.assert_allclose(np.array(by_part[part]), expected, rtol=1e-12, atol=1e-9, equal_nan=True)
