@@ -268,10 +268,15 @@ def adaptive_threshold(kpi: DataFrame, level: float = LEVEL, q: float = RISK) ->
 
 def detect_one_step(kpi: DataFrame, s: int = feat.S_WINDOW, level: float = LEVEL, q: float = RISK,
                     alpha: float = feat.ALPHA, train_len: int | None = None,
-                    key: str = "kpi_id") -> DataFrame:
-    """Fluctuation scores; calibrate on positions 2s .. train_len-1, walk the rest."""
+                    key: str = "kpi_id", materialize_features: bool = False) -> DataFrame:
+    """Fluctuation scores; calibrate on positions 2s .. train_len-1, walk the rest. The
+    feature table feeds both; ``materialize_features`` computes it once."""
     df = feat.fluctuation_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, alpha=alpha)
     df = with_train_len(df, train_len=train_len)
+    if materialize_features:
+        from kpiwatch.session import materialize
+
+        df = materialize(df)
     df = df.withColumn("score", F.col("fluctuation"))
     cal = df.filter((F.col("pos") >= 2 * s) & (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull())
     model = tail_model(cal.select("kpi_id", "score"), level=level, q=q)
