@@ -92,7 +92,7 @@ def _max_event_time(progress: list[dict]) -> dt.datetime | None:
     for p in progress:
         mx = (p.get("eventTime") or {}).get("max")
         if mx:
-            t = dt.datetime.strptime(mx, "%Y-%m-%dT%H:%M:%S.%fZ")
+            t = dt.datetime.strptime(mx, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
             best = t if best is None or t > best else best
     return best
 
