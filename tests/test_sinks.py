@@ -22,7 +22,7 @@ def test_kpi_table_round_trip_in_order(spark, small, scratch_dir):
 
 def test_csv_kpi_table_with_text_header(spark, scratch_dir):
     path = f"{scratch_dir}/kpi.csv"
-    with open(path, "w") as fh:
+    with open(path, "w") as fh:  # a made-up table in the text layout, flags written as floats
         fh.write("timestamp,value,label,KPI ID,missing,is_test\n0,1.5,0,a,0,0\n60,NaN,1.0,a,1.0,1\n")
     got = files.read_kpi(spark, path).orderBy("timestamp").collect()
     assert [(r.timestamp, r.value, r.label, r.kpi_id, r.missing, r.is_test) for r in got] == [
@@ -40,6 +40,7 @@ def test_samples_by_metric_rewrite_replaces_only_their_metrics(spark, small, scr
 
 
 def test_run_results_side_by_side(spark, scratch_dir):
+    # made-up results of two runs with different parameters
     det = spark.createDataFrame([("s", 1, 1)], "uuid string, timestamp long, predicted_anomaly int")
     scores = spark.createDataFrame([(0.5,)], "f1 double")
     root = f"{scratch_dir}/runs"

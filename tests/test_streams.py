@@ -56,6 +56,7 @@ def test_cart_stream_equals_batch_across_cuts_and_restart(spark, small, scratch_
 
 
 def test_cart_stream_counts_out_of_order_events(spark, scratch_dir):
+    # made-up events for the test; the empty_cart arrives after a later add
     rows = [(1, "u", "add_item", "p1", 2), (3, "u", "add_item", "p2", 1), (2, "u", "empty_cart", None, None)]
     ddl = "seq long, user_id string, action string, product_id string, quantity int"
     folder = f"{scratch_dir}/ev"
