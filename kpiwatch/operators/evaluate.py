@@ -105,12 +105,14 @@ def macro_metrics(per_series: DataFrame) -> DataFrame:
 
 
 def leaderboard(per_series: DataFrame, k: int = 20, min_points: int = 10) -> DataFrame:
-    """Top k by F1 among series with more than ``min_points`` rows; a top-k report."""
-    w = Window.orderBy(F.col("f1_score").desc(), F.col("uuid").asc())
+    """Top k by F1 among series with more than ``min_points`` rows; a top-k report. The
+    k rows are ranked as one sorted array (k is the report's size), not a global window."""
     top = per_series.filter(F.col("num_points") > min_points).orderBy(F.col("f1_score").desc(), "uuid").limit(k)
-    return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "rank", "uuid", "num_points", "f1_score", "precision", "recall"
-    )
+    entry = F.struct((-F.col("f1_score")).alias("_neg"), "uuid", "num_points", "f1_score", "precision", "recall")
+    ranked = top.agg(F.array_sort(F.collect_list(entry)).alias("_rows")).select(
+        F.posexplode("_rows").alias("_i", "r"))
+    return ranked.select((F.col("_i") + 1).cast("int").alias("rank"), "r.uuid", "r.num_points", "r.f1_score",
+                         "r.precision", "r.recall")
 
 
 def representative_series(per_series: DataFrame) -> DataFrame:
