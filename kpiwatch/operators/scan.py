@@ -73,18 +73,3 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "_idx") -> DataF
     s = s.join(F.broadcast(offs), "_part")
     return s.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop(
         "_part", "_local", "_off")
-
-
-def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
-    """``name`` = the sum of ``value`` over all rows up to and including this one in
-    ``order`` (a total order), without a single-partition window: a range-partitioned
-    sort, per-partition sums (one small row each) turned into offsets, and a local
-    running sum."""
-    s = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("_local", F.sum(value).over(local))
-    sums = s.groupBy("_part").agg(F.sum(value).alias("_n"))
-    offs = sums.select("_part", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-                       .alias("_off"))
-    s = s.join(F.broadcast(offs), "_part")
-    return s.withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).drop("_part", "_local", "_off")
