@@ -25,10 +25,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-# The vocabulary's split pattern,
-#   's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
-# in the classes of Python's re, which run twice as fast. In Latin-1 texts they differ
-# from it only on DIFFERENT: control characters that Python takes for white space, and
+# The vocabulary's split pattern.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The same in the classes of Python's re, which run twice as fast. In Latin-1 texts they
+# differ from it only on DIFFERENT: control characters that Python takes for white space, and
 # numbers that are no decimal digits.
 DIFFERENT = "\x1c\x1d\x1e\x1f²³¹¼½¾"
 FAST_PATTERN = re.compile(

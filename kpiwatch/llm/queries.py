@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm import exact_dedup, near_dedup, packing, pii, quality, token_files, toxicity
+from kpiwatch.llm import byte_pairs, exact_dedup, near_dedup, packing, pii, quality, token_files, toxicity, vector_search
 from kpiwatch.llm.encoder import tokenizer_file
 from kpiwatch.llm.labelled import labelled_sample
 from kpiwatch.session import new_run_dir, read_table
@@ -88,3 +88,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every text, encoded and decoded again."""
+    ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    coded = byte_pairs.encode_and_decode(read_table(spark, tables_dir, "documents"), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
