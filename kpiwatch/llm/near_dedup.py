@@ -25,6 +25,7 @@ from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ ESTIMATE_MARGIN = 0.16
 REMEMBERED_WORDS = 600_000
 # Turns in which one member stands for its band group.
 STAR_TURNS = 3
+# Members of a band group that a task compares with as many others.
+BLOCK_ROWS = 1500
 
 
 class WordHashes(dict):
@@ -187,6 +190,48 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
 
+def _links_across(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between members of a band group in different components.
+
+    A group is cut into blocks, and each two blocks meet in one task, which compares them
+    without listing the pairs. ``rows`` has band, id, component and the group's size."""
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_ROWS)).cast("int")
+    others = F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK_ROWS).cast("int") - 1)
+    dealt = rows.withColumn("block", block).withColumn("other", F.explode(others)).select(
+        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component"
+    )
+    full = dealt.join(sets.withColumnRenamed("doc_id", "id"), "id")
+    least = percent / 100 - ESTIMATE_MARGIN
+
+    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        band, i, j = key
+        ids, component, own = (block[c].to_numpy() for c in ("id", "component", "block"))
+        found = np.frombuffer(b"".join(block["registers"]), np.uint16).reshape(len(block), BUCKETS)
+        bands = np.stack([band_keys(row) for row in found])
+        shingles = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
+        names, counts = np.unique(component, return_counts=True)
+        # Members of the largest component need no turn of their own.
+        loose = np.flatnonzero(component != names[counts.argmax()])
+        links = []
+        for x in loose:
+            near = np.flatnonzero((component != component[x]) & ((i == j) | (own != own[x])))
+            near = near[((found[near] == found[x]).mean(axis=1) - CHANCE_MATCH) / (1 - CHANCE_MATCH) >= least]
+            # Pairs in several bands are compared in the first one only.
+            same = bands[near] == bands[x]
+            near = near[bands[x][same.argmax(axis=1)] == band] if len(near) else near
+            if not len(near):
+                continue
+            sizes = np.array([len(shingles[k]) for k in near])
+            joined = np.concatenate([shingles[k] for k in near])
+            place = np.minimum(np.searchsorted(shingles[x], joined), len(shingles[x]) - 1)
+            both = np.add.reduceat(shingles[x][place] == joined, np.cumsum(sizes) - sizes, dtype=np.int64)
+            close = near[100 * both >= percent * (len(shingles[x]) + sizes - both)]
+            links += [(min(ids[x], ids[k]), max(ids[x], ids[k])) for k in close]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return full.groupBy("band", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+
+
 def _linked_components(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and component over all confirmed links between members of a band group.
 
@@ -203,18 +248,17 @@ def _linked_components(grouped: DataFrame, sets: DataFrame, percent: int) -> Dat
             )
         # The same order in every band makes bands agree on the pairs.
         middle = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("component"))).alias("middle")
-        spread = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), middle)
-        apart = spread.where("x < y").select("band", F.col("middle.id").alias("other"), F.col("middle.component").alias("its"))
-        if turn < STAR_TURNS:
-            across = rows.join(apart, "band").where("component <> its")
+        sizes = [F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size")]
+        apart = rows.groupBy("band").agg(middle, *sizes).where("x < y")
+        if turn == STAR_TURNS:
+            found = save(_links_across(rows.join(apart.select("band", "size"), "band"), sets, percent), "links")
         else:
-            left = save(rows.join(apart.select("band"), "band"), "open-rows")
-            two = left.select("band", F.col("id").alias("other"), F.col("component").alias("its"))
-            across = left.join(two, "band").where("component <> its and id < other")
-        pairs = across.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        pairs = save(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = save(_links(pairs, sets, percent), "links")
-        tried = pairs if tried is None else tried.unionByName(pairs)
+            stars = apart.select("band", F.col("middle.id").alias("other"), F.col("middle.component").alias("its"))
+            across = rows.join(stars, "band").where("component <> its")
+            pairs = across.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+            pairs = save(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+            tried = pairs if tried is None else tried.unionByName(pairs)
+            found = save(_links(pairs, sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         if components is None or not found.isEmpty():
             components = connected_components(links)
