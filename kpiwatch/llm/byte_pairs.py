@@ -32,7 +32,7 @@ FOLD_BYTES = 48
 SLOTS = 1 << 18
 BLOCK_CHARS = 8_000_000
 BLOCK = "doc_ids array<long>, texts array<binary>, pieces array<array<int>>, long_pieces array<binary>"
-NO_PAIR = 1 << 62
+NO_PAIR = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -74,14 +74,14 @@ def _fold(piece: Column, slots: Column, byte_ranks: Column) -> Column:
         # The lowest rank first, then the leftmost place.
         best = F.aggregate(
             F.sequence(F.lit(0), F.size(tokens) - 2),
-            F.lit(NO_PAIR),
-            lambda least, i: F.least(least, F.when(pair_rank(tokens, i) < NO_PAIR, pair_rank(tokens, i) * 1024 + i)),
+            F.lit(NO_PAIR * 1024),
+            lambda least, i: F.least(least, pair_rank(tokens, i) * 1024 + i),
         )
 
         def apply(best: Column) -> Column:
             place, rank = (best % 1024).cast("int"), F.shiftright(best, 10).cast("int")
             merged = F.concat(F.slice(tokens, 1, place), F.array(rank), F.slice(tokens, place + 3, F.size(tokens)))
-            found = best < NO_PAIR
+            found = best < NO_PAIR * 1024
             return F.struct(F.when(found, merged).otherwise(tokens).alias("tokens"), found.alias("open"))
 
         # A transform of one element names the value, so that it is computed once.
@@ -126,7 +126,8 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _gather(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The joined slices of ``values`` at ``places``."""
+    """The joined slices of ``values`` at ``places``; negative ones count from the end."""
+    places = places % max(1, len(offsets) - 1)
     lengths = np.diff(offsets)[places]
     ends = np.cumsum(lengths)
     if not len(ends):
