@@ -31,6 +31,8 @@ from kpiwatch.llm.tables import save
 LISTS = 64
 SAMPLE = 16_384
 PART_ROWS = 20_000
+# Sampled vectors for each list; a small table has fewer lists.
+LEAST_LIST_ROWS = 100
 # A vector also enters lists whose centroid is at most this much farther than its nearest.
 REPLICA_RATIO = 0.02
 REPLICAS = 4
@@ -160,7 +162,7 @@ def nearest_neighbours(
     if not sample.num_rows:
         return stored.selectExpr("vec_id query_id", "0 rank", "vec_id", "0D score").where("false")
     fitted = _with_length(np.array(sample["embedding"].to_pylist(), np.float64), longest)
-    graph = CentroidGraph(fit_centroids(fitted, lists))
+    graph = CentroidGraph(fit_centroids(fitted, min(lists, -(-len(fitted) // LEAST_LIST_ROWS))))
 
     def own_lists(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gaps = _distances(_with_length(rows, longest), graph.centers)
@@ -173,12 +175,21 @@ def nearest_neighbours(
         # A query only has a direction; at the stored length it is compared best.
         scaled = np.hstack([rows / np.linalg.norm(rows, axis=1, keepdims=True) * longest, np.zeros((len(rows), 1))])
         found = [graph.near(row, search_ratio) for row in scaled]
+        for row, near in zip(scaled, found, strict=True):
+            if sizes[near].sum() < enough:  # then the next lists too
+                order = np.linalg.norm(graph.centers - row, axis=1).argsort()
+                near[:] = order[: np.searchsorted(sizes[order].cumsum(), enough) + 1].tolist()
         return [i for i, near in enumerate(found) for _ in near], [node for near in found for node in near]
 
     placed = "list int, vec_id long, vector binary"
     postings = save(stored.mapInArrow(_assign(own_lists), placed), "postings")
     # One row for each list tells into how many parts it is split.
-    parts = postings.groupBy("list").count().select("list", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
+    counts = save(postings.groupBy("list").count(), "list-sizes")
+    parts = counts.select("list", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
+    sizes = np.zeros(len(graph.centers), np.int64)
+    for row in counts.collect():
+        sizes[row["list"]] = row["count"]
+    enough = REPLICAS * (k + 1)  # rows that hold k others, however often each is stored
     ticket = F.xxhash64(F.monotonically_increasing_id())
     kept = postings.withColumn("ticket", ticket).join(F.broadcast(parts), "list")
     kept = kept.select("list", F.pmod("ticket", F.col("parts")).cast("int").alias("part"), "vec_id", "vector")
