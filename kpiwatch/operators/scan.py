@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.session import materialize
+
 from kpiwatch.functions.columns import epoch_seconds_floor
 
 CHUNK_SECONDS = 3600
@@ -64,8 +66,11 @@ def previous_value(df: DataFrame, key: str, ts: str, x: str, out: str,
 def dense_index(df: DataFrame, order: list[Column], name: str = "_idx") -> DataFrame:
     """0-based rank by ``order`` without a single-partition window: a range-partitioned
     sort, row counts per partition (one small row each) turned into offsets, and a
-    local row number."""
-    s = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local row number.
+
+    The sorted rows are materialised with the number of their partition. Computed twice,
+    a sort may cut its partitions elsewhere, and offsets would then not fit the rows."""
+    s = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
     s = s.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
     counts = s.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offs = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

@@ -42,7 +42,7 @@ def work_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running kpiwatch jobs")
         root = tempfile.mkdtemp(prefix="kpiwatch-")
         sc.setCheckpointDir(root)

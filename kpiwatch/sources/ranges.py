@@ -3,14 +3,14 @@
 ``spark.read.format("metric_ranges")`` plans one input partition per metric and time
 slice, so executors fetch in parallel and no response passes through the driver. Each
 request is retried on transport errors and 5xx answers, with exponential back-off;
-after the last try the row is kept with its status (or 0 when no answer came), and
-``fail_on_error`` makes the read fail instead. The rows have the same shape as stored
+after the last try the read fails, unless ``fail_on_error`` is false: then the row is kept
+with its status (or 0 when no answer came). The rows have the same shape as stored
 responses, so ``kpiwatch.sources.responses.flatten_samples`` turns them into samples.
 
 Options: ``url`` (server root), ``metrics`` (comma-separated queries), ``start`` and
 ``end`` (epoch seconds), ``step_s`` (default 15), ``slice_s`` (default 3600),
 ``max_retries`` (default 5), ``backoff_s`` (default 1), ``fail_on_error`` (default
-false) and ``transport`` (``module:function`` taking (url, params, timeout) and returning
+true) and ``transport`` (``module:function`` taking (url, params, timeout) and returning
 (status, body); the default uses ``urllib``).
 """
 
@@ -81,7 +81,7 @@ class RangeQueryReader(DataSourceReader):
         self.max_retries = int(options.get("max_retries", 5))
         self.backoff_s = float(options.get("backoff_s", 1))
         self.timeout_s = float(options.get("timeout_s", 30))
-        self.fail_on_error = options.get("fail_on_error", "false").lower() == "true"
+        self.fail_on_error = options.get("fail_on_error", "true").lower() == "true"
         self.transport = options.get("transport")
 
     def partitions(self):

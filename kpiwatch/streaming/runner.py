@@ -117,6 +117,8 @@ def drain(spark: SparkSession, source: DataFrame, run: StreamRun, sink: Callable
     """
     progress: list[dict] = []
     end = None
+    # A query keeps the reports of its last 100 micro-batches unless told otherwise.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
     for attempt in range(3):
         writer = (source.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint)
                   .foreachBatch(sink).trigger(availableNow=True))

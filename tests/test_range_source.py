@@ -22,7 +22,7 @@ def test_one_partition_per_metric_and_slice():
 
 
 def test_retries_then_flattens(spark):
-    df = _read(spark, ["up", "flaky_total", "broken_total"], max_retries="3").cache()
+    df = _read(spark, ["up", "flaky_total", "broken_total"], max_retries="3", fail_on_error="false").cache()
     got = {(r.metric, r.http_status, r.attempt) for r in df.select("metric", "http_status", "attempt").collect()}
     assert ("up", 200, 1) in got
     assert ("flaky_total", 200, 3) in got
@@ -33,8 +33,8 @@ def test_retries_then_flattens(spark):
     assert flat.filter(F.col("metric") == "broken_total").count() == 0
 
 
-def test_fail_on_error(spark):
+def test_a_lost_range_fails_the_read(spark):
     import pytest
 
     with pytest.raises(Exception):
-        _read(spark, ["broken_total"], max_retries="1", fail_on_error="true").collect()
+        _read(spark, ["broken_total"], max_retries="1").collect()
