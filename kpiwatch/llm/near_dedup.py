@@ -42,11 +42,11 @@ MANTISSA_BITS = 10
 CHANCE_MATCH = 1 / 3 / 2**MANTISSA_BITS
 # An estimate from 256 registers is within this of the true similarity but once in a billion.
 ESTIMATE_MARGIN = 0.16
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 # Turns in which one member stands for its band group.
 STAR_TURNS = 3
 # Members of a band group that a task compares with as many others.
-BLOCK_ROWS = 1500
+BLOCK_ROWS = 1000
 
 
 class WordHashes(dict):
