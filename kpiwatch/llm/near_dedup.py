@@ -8,8 +8,8 @@ registers, less the share of registers that agree by chance, and those that may
 threshold are confirmed on their sets.
 
 Bands are not expanded into all pairs. Texts with equal sets count once. In each band
-group every text is first compared with one member, and again with another while the group
-spans several components; only what is still apart then is compared across components.
+group every text is first compared with one member; only what is still in different
+components then is compared across them.
 
 Defined cases: null texts, empty texts and texts without words have no shingles and no
 links. Shorter texts than a shingle are one shingle. Letters A to Z are lower-cased, and
@@ -43,8 +43,6 @@ CHANCE_MATCH = 1 / 3 / 2**MANTISSA_BITS
 # An estimate from 256 registers is within this of the true similarity but once in a billion.
 ESTIMATE_MARGIN = 0.16
 REMEMBERED_WORDS = 150_000
-# Turns in which one member stands for its band group.
-STAR_TURNS = 3
 # Members of a band group that a task compares with as many others.
 BLOCK_ROWS = 1000
 
@@ -114,10 +112,11 @@ def registers(values: np.ndarray) -> np.ndarray:
 
 
 def band_keys(found: np.ndarray) -> np.ndarray:
-    rows = found[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+    """The bands of one or many rows of registers."""
+    rows = found[..., : BANDS * BAND_ROWS].reshape(*found.shape[:-1], BANDS, BAND_ROWS).astype(np.uint64)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_ROWS):
-        keys = _mix(keys + rows[:, k] + np.uint64(k << 20))
+        keys = _mix(keys + rows[..., k] + np.uint64(k << 20))
     return keys.view(np.int64)
 
 
@@ -190,32 +189,46 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _links_across(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) between members of a band group in different components.
 
-    A group is cut into blocks, and each two blocks meet in one task, which compares them
-    without listing the pairs. ``rows`` has band, id, component and the group's size."""
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_ROWS)).cast("int")
-    others = F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK_ROWS).cast("int") - 1)
-    dealt = rows.withColumn("block", block).withColumn("other", F.explode(others)).select(
-        "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component"
+    ``placed`` has band, id and component. Members of a group's largest component need no
+    comparison with each other, so only the others, the loose ones, ask. Block i of the loose
+    ones meets block j of all members in a task of its own, which lists no pairs."""
+    counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    groups = counts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.ceil(F.sum("n") / BLOCK_ROWS).cast("int").alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK_ROWS).cast("int").alias("loose_blocks"),
     )
+    spread = F.xxhash64("id")
+    rows = placed.join(groups.where("loose_blocks > 0"), "band").select(
+        "band", "id", "component", "blocks", "loose_blocks",
+        (F.col("component") != F.col("main")).alias("loose"),
+        F.pmod(spread, "loose_blocks").cast("int").alias("own_i"),
+        F.pmod(spread, "blocks").cast("int").alias("own_j"),
+    )
+    first = F.lit(0)
+    answers = F.transform(F.sequence(first, F.col("loose_blocks") - 1), lambda i: F.struct(i.alias("i"), F.col("own_j").alias("j")))
+    asks = F.transform(F.sequence(first, F.col("blocks") - 1), lambda j: F.struct(F.col("own_i").alias("i"), j.alias("j")))
+    places = F.when(F.col("loose"), F.array_union(answers, asks)).otherwise(answers)
+    dealt = rows.select("band", F.inline(places), "id", "component", "loose", "own_i", "own_j")
     full = dealt.join(sets.withColumnRenamed("doc_id", "id"), "id")
     least = percent / 100 - ESTIMATE_MARGIN
 
     def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         band, i, j = key
-        ids, component, own = (block[c].to_numpy() for c in ("id", "component", "block"))
+        ids, component, loose = (block[c].to_numpy() for c in ("id", "component", "loose"))
+        asking, answering = loose & (block["own_i"] == i).to_numpy(), (block["own_j"] == j).to_numpy()
         found = np.frombuffer(b"".join(block["registers"]), np.uint16).reshape(len(block), BUCKETS)
-        bands = np.stack([band_keys(row) for row in found])
+        bands = band_keys(found)
         shingles = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
-        names, counts = np.unique(component, return_counts=True)
-        # Members of the largest component need no turn of their own.
-        loose = np.flatnonzero(component != names[counts.argmax()])
         links = []
-        for x in loose:
-            near = np.flatnonzero((component != component[x]) & ((i == j) | (own != own[x])))
-            near = near[((found[near] == found[x]).mean(axis=1) - CHANCE_MATCH) / (1 - CHANCE_MATCH) >= least]
+        for x in np.flatnonzero(asking):
+            agreeing = np.count_nonzero(found == found[x], axis=1) / BUCKETS
+            close = (agreeing - CHANCE_MATCH) / (1 - CHANCE_MATCH) >= least
+            # Of two loose members the smaller id asks.
+            near = np.flatnonzero(close & answering & (component != component[x]) & (~loose | (ids > ids[x])))
             # Pairs in several bands are compared in the first one only.
             same = bands[near] == bands[x]
             near = near[bands[x][same.argmax(axis=1)] == band] if len(near) else near
@@ -235,34 +248,20 @@ def _links_across(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _linked_components(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and component over all confirmed links between members of a band group.
 
-    ``grouped`` has band and id. In each of the first turns one member of every group that
-    spans several components is compared with those of other components, so the pairs grow
-    with the rows. The last turn compares all that are then still apart."""
-    tried = links = components = None
-    for turn in range(STAR_TURNS + 1):
-        if components is None:
-            rows = grouped.withColumn("component", F.col("id"))
-        else:
-            rows = grouped.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-                "band", "id", F.coalesce("component", "id").alias("component")
-            )
-        # The same order in every band makes bands agree on the pairs.
-        middle = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("component"))).alias("middle")
-        sizes = [F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size")]
-        apart = rows.groupBy("band").agg(middle, *sizes).where("x < y")
-        if turn == STAR_TURNS:
-            found = save(_links_across(rows.join(apart.select("band", "size"), "band"), sets, percent), "links")
-        else:
-            stars = apart.select("band", F.col("middle.id").alias("other"), F.col("middle.component").alias("its"))
-            across = rows.join(stars, "band").where("component <> its")
-            pairs = across.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-            pairs = save(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-            tried = pairs if tried is None else tried.unionByName(pairs)
-            found = save(_links(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        if components is None or not found.isEmpty():
-            components = connected_components(links)
-    return components
+    ``grouped`` has band and id. First each text meets one member of each of its groups, so
+    the pairs grow with the rows. That links most of what belongs together. Groups that then
+    still span several components are compared across these."""
+    # The same order in every band makes bands agree on the pairs.
+    middle = F.min(F.struct(F.xxhash64("id"), F.col("id"))).alias("middle")
+    stars = grouped.groupBy("band").agg(middle).select("band", F.col("middle.id").alias("other"))
+    pairs = grouped.join(stars, "band").where("id <> other")
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    links = save(_links(pairs, sets, percent), "links")
+    components = connected_components(links)
+
+    placed = grouped.join(components.withColumnRenamed("node", "id"), "id", "left")
+    placed = save(placed.select("band", "id", F.coalesce("component", "id").alias("component")), "band-groups")
+    return connected_components(links.unionByName(_links_across(placed, sets, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
