@@ -1,15 +1,17 @@
-"""Linking tool calls with their results and writing both as canonical JSON.
+"""Linking tool calls with their results and writing whole chats as canonical JSON.
 
 Calls and results meet in a hash join on conversation and call id. A call may use an earlier
 result by putting {"$result": "<call id>"} into its arguments; calls are ordered so that
 each comes after those it uses. Arguments are checked against the tool's schema.
 
-One row comes out for each call or unmatched result, so a conversation of any length stays
-spread over tasks. Sorted by conv_id, level, turn and call_id, rows are in a valid order.
+One row comes out for each plain message, call or unmatched result, so a conversation of any
+length stays spread over tasks. Sorted by conv_id, level, turn and call_id, rows are in a
+valid order, and messages in the order of their turns.
 
 Defined cases: of calls that repeat an id in a conversation the earliest counts, and of
 results likewise. Rows without conv_id or call_id keep a row of their own and match
 nothing. Null or broken arguments are invalid. Calls in a circle of uses get a null level.
+Every message is passed on, whatever its role, also if it repeats another or holds nulls.
 Empty tables are allowed. Other columns are not read.
 """
 
@@ -22,6 +24,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kpiwatch.llm.tables import save
 
@@ -85,11 +88,29 @@ def _levels(calls: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """conv_id, level, turn, call_id, name, status, errors and json of each call or result.
+def _message_rows(messages: DataFrame) -> DataFrame:
+    """Messages as rows of the result; they use nothing, so their level is 0."""
+
+    def write(role: pd.Series, content: pd.Series) -> pd.Series:
+        pairs = zip(role.astype(object).where(role.notna(), None), content.astype(object).where(content.notna(), None), strict=True)
+        return pd.Series([canonical_json({"message": {"content": text, "role": who}}) for who, text in pairs], dtype=object)
+
+    text = F.pandas_udf(write, StringType())("role", "content")
+    return messages.select(
+        F.col("conv_id").cast("long"), F.lit(0).cast("long").alias("level"), F.col("turn").cast("long"),
+        F.lit(None).cast("string").alias("call_id"), F.lit(None).cast("string").alias("name"),
+        F.lit("message").alias("status"), F.array().cast("array<string>").alias("errors"), text.alias("json"),
+    )
+
+
+def link_tool_calls(
+    calls: DataFrame, results: DataFrame, schemas: dict[str, dict], messages: DataFrame | None = None
+) -> DataFrame:
+    """conv_id, level, turn, call_id, name, status, errors and json of each message, call or result.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON); ``results`` has conv_id,
-    turn, call_id and content. status is ok, invalid, unknown tool, no result or no call."""
+    turn, call_id and content; ``messages`` has conv_id, turn, role and content. status is ok,
+    invalid, unknown tool, no result, no call or message."""
     asked = save(_first_rows(calls, ["name", "arguments"]), "calls")
     answers = _first_rows(results, ["content"]).withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
     levels = _levels(asked.where("conv_id is not null and call_id is not null"))
@@ -122,7 +143,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             names = ["conv_id", "level", "turn", "call_id", "name", "status", "errors", "json"]
             yield pd.DataFrame(rows, columns=names).astype({n: "Int64" for n in ("conv_id", "level", "turn")})
 
-    return linked.mapInPandas(
+    rows = linked.mapInPandas(
         finish,
         "conv_id long, level long, turn long, call_id string, name string, status string, errors array<string>, json string",
     )
+    return rows if messages is None else rows.unionByName(_message_rows(messages))

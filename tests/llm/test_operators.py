@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 
@@ -215,3 +216,19 @@ def test_tool_calls_are_linked_and_ordered(spark):
         (2, "a"): (0, "unknown tool"), (2, "p"): (None, "no result"), (2, "q"): (None, "no result"),
         (None, "a"): (None, "invalid"), (3, "z"): (None, "no call"),
     }
+
+
+def test_plain_messages_are_passed_on_beside_tool_calls(spark):
+    """The chat is invented."""
+    chat = [
+        (1, 0, "system", "Be brief."), (1, 1, "user", 'say "é"\n'), (1, 2, "assistant", "é"), (1, 2, "assistant", "é"),
+        (2, 0, "user", None), (None, 0, None, "x"),
+    ]
+    messages = spark.createDataFrame(chat, "conv_id long, turn long, role string, content string")
+    calls = spark.createDataFrame([(1, 2, "a", "add", "{}")], "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    linked = link_tool_calls(calls, results, {"add": {}}, messages).orderBy("conv_id", "level", "turn", "call_id").collect()
+    assert [r.status for r in linked if r.call_id] == ["no result"]
+    found = [(r.conv_id, r.turn, *map(json.loads(r.json)["message"].get, ("role", "content"))) for r in linked if not r.call_id]
+    assert found == [chat[-1], *chat[:-1]]
+    assert linked[2].json == '{"message":{"content":"say \\"é\\"\\n","role":"user"}}'
