@@ -46,8 +46,9 @@ def fill_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_periodic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periodic fill of the gridded table (parts are regularised and gridded first)."""
-    return grid.fill_periodic(grid.complete_grid(grid.regularize(_kpi(spark, tables_dir))))
+    """Periodic fill of the gridded table (parts are regularised and gridded first; parts
+    that fit no grid are filled linearly)."""
+    return grid.prepare_kpi(_kpi(spark, tables_dir), filled_type="periodic")
 
 
 def flag_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.grid import regularize
+from kpiwatch.operators.grid import prepare_kpi, regularize
 from kpiwatch.operators.scan import dense_index
 from kpiwatch.operators.shop import convert_prices
+from kpiwatch.plans.kpi import kpi_detections
 
 
 def test_dense_index_keeps_every_row(spark):
@@ -37,4 +38,24 @@ def test_an_odd_first_point_does_not_cost_the_series(spark):
     kpi = spark.createDataFrame(points, "kpi_id string, is_test int, timestamp long").selectExpr(
         "timestamp", "1D value", "0 label", "kpi_id", "0 missing", "is_test"
     )
-    assert regularize(kpi).count() == 100
+    assert regularize(kpi).count() == 101
+
+
+def test_times_off_the_grid_stay_in_the_detections(spark):
+    """One series shifts its clock halfway, one has jittered times, one is regular with a gap."""
+    times = {
+        "shifted": [600 * i + (i >= 200) for i in range(400)],
+        "jittered": [600 * i + i * i % 7 for i in range(400)],
+        "regular": [600 * i for i in range(400) if i != 50],
+    }
+    points = [(name, int(i >= 300), t, float(i % 9)) for name, all_times in times.items() for i, t in enumerate(all_times)]
+    kpi = spark.createDataFrame(points, "kpi_id string, is_test int, timestamp long, value double").selectExpr(
+        "timestamp", "value", "0 label", "kpi_id", "0 missing", "is_test"
+    )
+    prepared = prepare_kpi(kpi).collect()
+    found = {(r.kpi_id, r.is_test, r.timestamp, r.value) for r in prepared}
+    assert found >= set(points) and len(prepared) == len(points) + 1
+    assert {(r.kpi_id, r.is_test) for r in prepared if r.status == "off_grid"} == {("shifted", 0), ("jittered", 0), ("jittered", 1)}
+    assert prepare_kpi(kpi, standard=True, filled_type="linear").count() == len(prepared)
+    tested = {(r.uuid, r.timestamp) for r in kpi_detections(kpi).collect()}
+    assert tested == {(name, t) for name, is_test, t, _ in points if is_test}
