@@ -131,19 +131,23 @@ def _top_in_part(k: int):
     def top(_key: tuple, queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(stored):
+            stored = stored.drop_duplicates(["vec_id", "vector"]).sort_values("vec_id")
             rows = np.frombuffer(b"".join(stored["vector"]), np.float64).reshape(len(stored), -1)
             ids = stored["vec_id"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
             for start in range(0, len(queries), 256):
                 some = queries.iloc[start : start + 256]
                 block = np.frombuffer(b"".join(some["vector"]), np.float64).reshape(len(some), -1)
                 for query_id, query, scores in zip(some["vec_id"], block, block @ rows.T, strict=True):
                     scores[ids == query_id] = -np.inf
-                    least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+                    tops = np.maximum.reduceat(scores, starts)  # the best row of each id
+                    least = np.partition(tops, -k)[-k] if len(tops) > k else -np.inf
                     # Block products differ in the last bits, so near ties are computed anew.
                     near = np.flatnonzero((scores >= least - 1e-9 * abs(least)) & (scores > -np.inf))
                     exact = (rows[near] * query).sum(axis=1)
-                    best = near[order := np.lexsort((ids[near], -exact))[:k]]
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": exact[order]}))
+                    order = np.lexsort((ids[near], -exact))
+                    order = order[np.sort(np.unique(ids[near[order]], return_index=True)[1])[:k]]
+                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[order]], "score": exact[order]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     return top
@@ -186,10 +190,11 @@ def nearest_neighbours(
     # One row for each list tells into how many parts it is split.
     counts = save(postings.groupBy("list").count(), "list-sizes")
     parts = counts.select("list", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
+    # Each id counts in one of its lists only, so some lists hold at least as many ids as they sum to.
     sizes = np.zeros(len(graph.centers), np.int64)
-    for row in counts.collect():
+    for row in postings.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
-    enough = REPLICAS * (k + 1)  # rows that hold k others, however often each is stored
+    enough = REPLICAS * (k + 1)
     ticket = F.xxhash64(F.monotonically_increasing_id())
     kept = postings.withColumn("ticket", ticket).join(F.broadcast(parts), "list")
     kept = kept.select("list", F.pmod("ticket", F.col("parts")).cast("int").alias("part"), "vec_id", "vector")

@@ -192,6 +192,19 @@ def test_vector_search_finds_the_nearest(spark):
     assert vector_search.nearest_neighbours(table.where("false"), table).count() == 0
 
 
+def test_repeated_vector_ids_leave_room_for_other_neighbours(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.standard_normal(8).tolist()) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    once = vector_search.nearest_neighbours(table, table).collect()
+    assert len(once) == 50 * 20
+    assert sorted(vector_search.nearest_neighbours(table.union(table), table).collect()) == sorted(once)
+    # One id holds a third of the rows, all longer than the others.
+    many = spark.createDataFrame([(99, (5 * rng.standard_normal(8)).tolist()) for _ in range(25)], table.schema)
+    found = vector_search.nearest_neighbours(table.union(many), table).collect()
+    assert len({(r.query_id, r.vec_id) for r in found}) == len(found) == 50 * 20
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     """The calls and results are invented."""
     calls = [
