@@ -2,10 +2,12 @@
 
 Rows are the leaves of one tree per group, in key order; three neighbours at a time become
 their parent. The groups' roots, in group order, are the leaves of the top tree. A node is
-labelled with the interval of leaf ranks that it covers, so ancestors are the nodes whose
-interval contains a leaf's. They are attached level by level: nodes of one level meet their
-parents in buckets of ranks, and the parent's interval less a node's own names its siblings.
-Every join and grouping brings at most three nodes together, however large a group is.
+labelled with the interval of leaf ranks that it covers, so its ancestors are the nodes whose
+interval contains its own, and a parent's interval less a node's own names its siblings.
+
+Four levels form a band: the nodes below one ancestor lie in one row, at most 81 of them in
+the lowest level, however large a group is. Bands are built upwards, one grouping each. On
+the way down, each row gets the proof of its topmost node by a join on the interval.
 
 Defined cases: null fields count as missing, unlike empty ones. A null group or key sorts
 first. Rows that repeat a key follow each other in the order of their digests. A lone leaf is
@@ -23,6 +25,7 @@ from kpiwatch.llm.tables import save
 from kpiwatch.operators.scan import dense_index
 
 CHILDREN = 3
+BAND = 4
 STEP = "array<struct<left:string,right:string>>"
 
 
@@ -37,68 +40,81 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda digest, step: F.sha2(F.concat(step["left"], digest, step["right"]), 256))
 
 
-def _levels(leaves: DataFrame) -> list[DataFrame]:
-    """The nodes above ``leaves`` (tree, size, lo, hi, digest), one table for each level."""
-    most = leaves.agg(F.max("size")).first()[0] or 0
-    levels, nodes, width = [], leaves, 1
-    while width < most:
-        width *= CHILDREN
-        children = F.sort_array(F.collect_list(F.struct("lo", "hi", "digest")))
-        nodes = save(
-            nodes.where(F.col("size") > width // CHILDREN)
-            .groupBy("tree", "size", (F.col("lo") - F.col("lo") % width).alias("first"))
-            .agg(children.alias("children"))
-            .select(
-                "tree", "size", F.col("first").alias("lo"), F.array_max("children.hi").alias("hi"),
-                F.sha2(F.array_join("children.digest", ""), 256).alias("digest"), "children",
-            ),
-            "manifest-level",
-        )
-        levels.append(nodes)
-    return levels
-
-
-def _attach(nodes: DataFrame, parents: DataFrame, width: int) -> DataFrame:
-    """``nodes`` with the root of their tree and their proof, by way of their parents."""
-    up = parents.select(
-        F.col("tree").alias("up_tree"), F.col("lo").alias("up_lo"), F.col("hi").alias("up_hi"),
-        "children", F.col("top").alias("up_top"), F.col("proof").alias("up_proof"),
-    )
-    bucket = (F.col("tree") == F.col("up_tree")) & (F.col("lo") - F.col("lo") % width == F.col("up_lo"))
+def _parents(nodes: Column, width: int) -> Column:
+    """The nodes above ``nodes``; each covers ``width`` leaves, the last one maybe fewer."""
 
-    def siblings(side) -> Column:
-        return F.array_join(F.transform(F.filter("children", side), lambda child: child["digest"]), "")
+    def parent(first: Column) -> Column:
+        own = F.filter(nodes, lambda node: (node["lo"] >= first["lo"]) & (node["lo"] < first["lo"] + width))
+        digest = F.sha2(F.array_join(F.transform(own, lambda node: node["digest"]), ""), 256)
+        return F.struct(first["lo"].alias("lo"), F.least(first["lo"] + width, "size").alias("hi"), digest.alias("digest"))
+
+    return F.transform(F.filter(nodes, lambda node: node["lo"] % width == 0), parent)
 
-    step = F.struct(
-        siblings(lambda child: child["hi"] <= F.col("lo")).alias("left"),
-        siblings(lambda child: child["lo"] >= F.col("hi")).alias("right"),
-    )
-    return nodes.join(up, bucket & (F.col("hi") <= F.col("up_hi")), "left").select(
-        *nodes.columns,
-        F.coalesce("up_top", "digest").alias("top"),
-        F.when(F.col("up_tree").isNull(), F.array().cast(STEP)).otherwise(F.concat(F.array(step), "up_proof")).alias("proof"),
-    )
 
+def _by_rank(one: Column, other: Column) -> Column:
+    return F.signum(one["lo"] - other["lo"]).cast("int")
 
-def _prove(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Leaves with ``top``, the root of their tree, and ``proof``, the way there."""
-    tops = {"top": F.col("digest"), "proof": F.array().cast(STEP)}
-    if not levels:
-        return leaves.withColumns(tops)
-    attached = levels[-1].withColumns(tops)
-    for level in reversed(range(1, len(levels))):
-        below = levels[level - 1].withColumnRenamed("children", "own")
-        attached = _attach(below, attached, CHILDREN ** (level + 1)).withColumnRenamed("own", "children")
-    return _attach(leaves, attached, CHILDREN)
+
+def _bands(leaves: DataFrame) -> list[DataFrame]:
+    """The trees over ``leaves`` (tree, size, lo, hi, digest, row), from the lowest band up.
+
+    A row holds the nodes below one ancestor: ``level0`` to ``level4``, and their top."""
+    most = leaves.agg(F.max("size")).first()[0] or 0
+    bands, nodes, width = [], leaves, 1
+    while not bands or width < most:
+        first = F.col("lo") - F.col("lo") % (width * CHILDREN**BAND)
+        member = F.struct("lo", "hi", "digest", *(["row"] if not bands else []))
+        band = nodes.groupBy("tree", "size", first.alias("first")).agg(F.array_sort(F.collect_list(member), _by_rank).alias("level0"))
+        for level in range(1, BAND + 1):
+            above = _parents(F.col(f"level{level - 1}"), width * CHILDREN)
+            # A tree ends where one node is left.
+            band = band.withColumn(f"level{level}", F.when(F.col("size") > width, above))
+            width *= CHILDREN
+        firsts = [F.get(F.col(f"level{level}"), F.lit(0)) for level in reversed(range(BAND + 1))]
+        top = F.struct(*[F.coalesce(*[x[part] for x in firsts]).alias(part) for part in ("lo", "hi", "digest")])
+        bands.append(save(band.withColumn("top", top), "manifest-band"))
+        nodes = bands[-1].where(F.col("size") > width).select("tree", "size", "top.*")
+    return bands
+
+
+def _roots(bands: list[DataFrame]) -> DataFrame:
+    """tree and digest of each tree's root."""
+    return reduce(DataFrame.union, [x.where("top.hi - top.lo = size").select("tree", "top.digest") for x in bands])
+
+
+def _proofs(bands: list[DataFrame]) -> DataFrame:
+    """The leaves with ``root``, the root of their tree, and ``proof``, the way there."""
+
+    def step(level: int, width: int) -> Column:
+        def side(beside) -> Column:
+            parent = F.col("node.lo") - F.col("node.lo") % (width * CHILDREN)
+            inside = F.filter(f"level{level}", lambda x: (x["lo"] >= parent) & (x["lo"] < parent + width * CHILDREN) & beside(x))
+            return F.array_join(F.transform(inside, lambda x: x["digest"]), "")
+
+        left, right = side(lambda x: x["hi"] <= F.col("node.lo")), side(lambda x: x["lo"] >= F.col("node.hi"))
+        return F.when(F.col("size") > width, F.struct(left.alias("left"), right.alias("right")))
+
+    above = None
+    for place, band in reversed(list(enumerate(bands))):
+        if above is None:
+            band = band.withColumns({"root": F.col("top.digest"), "rest": F.array().cast(STEP)})
+        else:
+            up = above.select(F.col("tree").alias("up_tree"), F.col("node.lo").alias("up_lo"), F.col("root"), F.col("proof").alias("rest"))
+            band = band.join(up, (F.col("tree") == F.col("up_tree")) & (F.col("first") == F.col("up_lo")), "left")
+            band = band.withColumn("root", F.coalesce("root", "top.digest"))
+        steps = F.array_compact(F.array(*[step(level, CHILDREN ** (place * BAND + level)) for level in range(BAND)]))
+        proof = F.concat(steps, F.coalesce("rest", F.array().cast(STEP)))
+        above = band.withColumn("node", F.explode("level0")).select("tree", "node", "root", proof.alias("proof"))
+    return above
 
 
 def _leaves(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """``rows`` (group, digest and others) with their place among the leaves of their tree."""
+    """``rows`` (group, digest, row) as leaves, each with its place in its group's tree."""
     ranked = dense_index(rows, order, "place")
     trees = ranked.groupBy(F.col("group").alias("of")).agg(F.min("place").alias("tree"), F.count(F.lit(1)).alias("size"))
     lo = F.col("place") - F.col("tree")
     return ranked.join(trees, F.col("group").eqNullSafe(F.col("of"))).select(
-        *rows.columns, "tree", "size", lo.alias("lo"), (lo + 1).alias("hi")
+        "tree", "size", lo.alias("lo"), (lo + 1).alias("hi"), "digest", "row"
     )
 
 
@@ -111,16 +127,15 @@ def merkle_manifest(rows: DataFrame, digest: Column, group_col: str = "source",
     leaves = rows.select(
         F.col(f"`{group_col}`").alias("group"), F.col(f"`{key_col}`").alias("key"), digest.alias("digest"), kept.alias("row")
     )
-    order = [F.col("group").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("digest")]
-    leaves = _leaves(leaves, order)
-    levels = _levels(leaves)
-    whole = [nodes.where("hi - lo = size").select("tree", "digest") for nodes in (leaves, *levels)]
-    tops = reduce(DataFrame.union, whole).select(F.lit(0).alias("group"), F.col("tree").alias("of_tree"), "digest")
-    roots = _leaves(tops, [F.col("of_tree")])
-    above = _prove(roots, _levels(roots)).select("of_tree", F.col("top").alias("root"), F.col("proof").alias("to_root"))
-    added = [
-        F.col("digest").alias("leaf"), F.col("proved.top").alias("subroot"), F.col("root"),
-        F.concat(F.col("proved.proof"), F.col("to_root")).alias("proof"),
-    ]
-    joined = _prove(leaves, levels).alias("proved").join(above, F.col("tree") == F.col("of_tree"))
-    return joined.select(*[F.col("row").getField(name).alias(name) for name in rows.columns], *added)
+    bands = _bands(_leaves(leaves, [F.col("group").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("digest")]))
+    tops = _roots(bands).select(F.lit(0).alias("group"), "digest", F.col("tree").alias("row"))
+    above = _proofs(_bands(_leaves(tops, [F.col("row")]))).select(
+        F.col("node.row").alias("of_tree"), F.col("root").alias("whole"), F.col("proof").alias("to_whole")
+    )
+    return _proofs(bands).join(above, F.col("tree") == F.col("of_tree")).select(
+        *[F.col("node.row").getField(name).alias(name) for name in rows.columns],
+        F.col("node.digest").alias("leaf"),
+        F.col("root").alias("subroot"),
+        F.col("whole").alias("root"),
+        F.concat("proof", "to_whole").alias("proof"),
+    )
