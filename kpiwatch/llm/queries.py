@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm import byte_pairs, exact_dedup, near_dedup, packing, pii, quality, token_files, toxicity, vector_search
+from kpiwatch.llm import byte_pairs, exact_dedup, near_dedup, packing, pii, quality, repeated_text, token_files, toxicity, vector_search
 from kpiwatch.llm.encoder import tokenizer_file
 from kpiwatch.llm.labelled import labelled_sample
 from kpiwatch.session import new_run_dir, read_table
@@ -106,3 +106,16 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses to earlier ones that hold the same 50 bytes."""
+    cut = repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda sum_, run: sum_ + run["end"] - run["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
