@@ -32,8 +32,10 @@ WINDOW = LENGTH - GRAM + 1
 # Two equal strings have so many equal bytes from the gram on, or up to it.
 FLANK = (LENGTH - GRAM + 1) // 2
 
+ROWS = 500  # documents taken from a batch at a time
+
 # Bytes of text for each bucket, for each search for pieces, and before pieces are sent.
-BUCKET_BYTES, BLOCK_BYTES, SENT_BYTES = 12 << 20, 1 << 20, 24 << 20
+BUCKET_BYTES, BLOCK_BYTES, SENT_BYTES = 4 << 20, 1 << 20, 12 << 20
 PLACE_BITS = 22
 NO_ID = (1 << 63) - 1
 
@@ -43,7 +45,7 @@ SPAN = pa.schema([("doc", pa.int64()), ("check", pa.int64()), ("start", pa.int32
 
 def _pack(table: pa.Table | pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
         stream.write(table)
     return sink.getvalue().to_pybytes()
 
@@ -52,6 +54,11 @@ def _unpack(blobs: list[bytes], schema: pa.Schema) -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(blob).read_all() for blob in blobs] or [schema.empty_table()])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges, one after the other."""
     ends = np.cumsum(lengths)
@@ -104,7 +111,7 @@ def _cut(buckets: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, blocks, held, sent = [], [], 0, 0
-        for batch in batches:
+        for batch in _slices(batches):
             for doc, check, text in zip(*(batch[name].to_pylist() for name in ("doc", "check", "text")), strict=True):
                 for at in range(0, max(1, len(text) - LENGTH + 1), BLOCK_BYTES):
                     part = text[at : at + BLOCK_BYTES + LENGTH - 1]
@@ -237,7 +244,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 merged.append((start, end))
         return merged
 
-    for batch in batches:
+    for batch in _slices(batches):
         ids, kept, cut = [], [], []
         for number, doc, check, doc_id, text, blob in zip(*(batch[name].to_pylist() for name in batch.schema.names), strict=True):
             if number != group:
@@ -265,9 +272,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     packed = texts.select("doc", "check", "text").mapInArrow(_cut(buckets), "bucket long, blob binary")
-    spans = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_search(buckets), "group long, blob binary")
+    spans = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search(buckets), "group long, blob binary")
     group = (F.pmod(F.col("doc"), F.lit(buckets)) + F.col("check")) % buckets
     rows = texts.select(group.alias("group"), "*", F.lit(None).cast("binary").alias("blob"))
     found = spans.select("group", *[F.lit(None).cast(kind).alias(name) for name, kind in texts.dtypes], "blob")
-    sorted_rows = rows.unionByName(found).repartition(buckets, "group").sortWithinPartitions("group", F.col("blob").isNull())
+    sorted_rows = rows.unionByName(found).repartition("group").sortWithinPartitions("group", F.col("blob").isNull())
     return sorted_rows.mapInArrow(_remove, "doc_id long, kept binary, removed array<struct<start:int,end:int>>")
