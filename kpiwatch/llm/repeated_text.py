@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +36,14 @@ FLANK = (LENGTH - GRAM + 1) // 2
 ROWS = 500  # documents taken from a batch at a time
 
 # Bytes of text for each bucket, for each search for pieces, and before pieces are sent.
-BUCKET_BYTES, BLOCK_BYTES, SENT_BYTES = 4 << 20, 1 << 20, 12 << 20
+BUCKET_BYTES, BLOCK_BYTES, SENT_BYTES = 16 << 20, 1 << 20, 24 << 20
+# Bytes of pieces in one suffix array.
+SORTED_BYTES = 6 << 20
 PLACE_BITS = 22
 NO_ID = (1 << 63) - 1
 
 PIECE = pa.schema([("hash", pa.uint64()), ("doc", pa.int64()), ("check", pa.int64()), ("start", pa.int32()), ("count", pa.uint8()), ("gram", pa.uint8()), ("bytes", pa.binary())])
+TEXT = pa.schema([("doc", pa.int64()), ("check", pa.int64()), ("doc_id", pa.int64()), ("text", pa.binary())])
 SPAN = pa.schema([("doc", pa.int64()), ("check", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -50,8 +54,17 @@ def _pack(table: pa.Table | pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(blobs: list[bytes], schema: pa.Schema) -> pa.Table:
-    return pa.concat_tables([pa.ipc.open_stream(blob).read_all() for blob in blobs] or [schema.empty_table()])
+def _unpack(blob: bytes, columns: list[int] | None = None) -> pa.Table:
+    return pa.ipc.open_stream(blob, options=pa.ipc.IpcReadOptions(included_fields=columns)).read_all()
+
+
+def _deal(table: pa.Table, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of ``table``, packed for each of the ``numbers``."""
+    order = np.argsort(numbers, kind="stable")
+    found, starts = np.unique(numbers[order], return_index=True)
+    dealt = table.combine_chunks().take(pa.array(order))
+    blobs = [_pack(dealt.slice(start, end - start)) for start, end in zip(starts, [*starts[1:], len(order)], strict=True)]
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(blobs, pa.binary())], ["number", "blob"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +115,7 @@ def _cut(buckets: int):
 
     def send(blocks: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(blocks)
-        bucket = table["hash"].to_numpy() % buckets
-        order = np.argsort(bucket, kind="stable")
-        found, starts = np.unique(bucket[order], return_index=True)
-        for number, some in zip(found, np.split(order, starts[1:]), strict=False):
-            blob = _pack(table.take(pa.array(some)).combine_chunks())
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([number], pa.int64()), "blob": pa.array([blob], pa.binary())})
+        yield from _deal(table, table["hash"].to_numpy() % buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, blocks, held, sent = [], [], 0, 0
@@ -131,6 +139,30 @@ def _cut(buckets: int):
     return cut
 
 
+def _group(table: pa.Table, groups: int) -> np.ndarray:
+    """The group that a document and its spans meet in."""
+    return (table["doc"].to_numpy() % groups + table["check"].to_numpy()) % groups
+
+
+def _pack_texts(groups: int):
+    """A task that packs its texts for each group of documents."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in _slices(batches):
+            held.append(pa.RecordBatch.from_arrays(batch.columns, schema=TEXT))
+            size += sum(pc.binary_length(batch["text"]).to_numpy())
+            if size >= SENT_BYTES:
+                table = pa.Table.from_batches(held)
+                yield from _deal(table, _group(table, groups))
+                held, size = [], 0
+        if held:
+            table = pa.Table.from_batches(held)
+            yield from _deal(table, _group(table, groups))
+
+    return pack
+
+
 def _shared(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether more than one document has a row's key."""
     order = np.argsort(keys, kind="stable")
@@ -150,23 +182,50 @@ def _flanks(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     return found
 
 
-def _repeats(pieces: pa.Table) -> pa.Table:
-    """The spans of a bucket's pieces that an earlier document also has."""
-    pieces = pieces.filter(pa.array(_shared(pieces["hash"].to_numpy(), pieces["doc"].to_numpy()))).combine_chunks()
-    if not len(pieces):
-        return SPAN.empty_table()
-    sizes = pieces["count"].to_numpy().astype(np.int64) + LENGTH - 1
-    gram = pieces["gram"].to_numpy().astype(np.int64)
-    text = np.frombuffer(b"".join(pieces["bytes"].to_pylist()), np.uint8)
-    at, docs, may = np.cumsum(sizes) - sizes + gram, pieces["doc"].to_numpy(), np.zeros(len(pieces), bool)
-    for has, start in ((gram + GRAM + FLANK <= sizes, at), (gram >= FLANK, at - FLANK)):
-        rows = np.flatnonzero(has)
+def _shared_pieces(blobs: list[bytes]) -> pa.Table:
+    """The pieces of a bucket whose gram and flank another document has too, by hash."""
+    heads = pa.concat_tables([_unpack(blob, [0, 1]) for blob in blobs])
+    may, at, kept, flanks = _shared(heads["hash"].to_numpy(), heads["doc"].to_numpy()), 0, [], []
+    for blob in blobs:
+        pieces = _unpack(blob)
+        here, at = may[at : at + len(pieces)], at + len(pieces)
+        pieces = pieces.filter(pa.array(here)).combine_chunks()
+        if not len(pieces):
+            continue
+        sizes = pieces["count"].to_numpy().astype(np.int64) + LENGTH - 1
+        gram = pieces["gram"].to_numpy().astype(np.int64)
+        text = np.frombuffer(b"".join(pieces["bytes"].to_pylist()), np.uint8)
+        places = np.cumsum(sizes) - sizes + gram
+        sides = np.zeros((2, len(pieces)), np.uint64)
+        for side, has, start in ((0, gram + GRAM + FLANK <= sizes, places), (1, gram >= FLANK, places - FLANK)):
+            sides[side, has] = _flanks(text, start[has])
+        kept.append(pieces)
+        flanks.append(sides)
+    if not kept:
+        return PIECE.empty_table()
+    pieces, sides = pa.concat_tables(kept), np.concatenate(flanks, axis=1)
+    docs, may = pieces["doc"].to_numpy(), np.zeros(len(pieces), bool)
+    for side in sides:
+        rows = np.flatnonzero(side)
         if len(rows):
-            may[rows] |= _shared(_flanks(text, start[rows]), docs[rows])
-    pieces = pieces.filter(pa.array(may)).combine_chunks()
-    if not len(pieces):
-        return SPAN.empty_table()
+            may[rows] |= _shared(side[rows], docs[rows])
+    return pieces.filter(pa.array(may)).combine_chunks().sort_by("hash")
 
+
+def _repeats(blobs: list[bytes]) -> Iterator[pa.Table]:
+    """The spans of a bucket's pieces that an earlier document also has."""
+    pieces = _shared_pieces(blobs)
+    hashes, start = pieces["hash"].to_numpy(), 0
+    sizes = np.cumsum(pieces["count"].to_numpy().astype(np.int64) + LENGTH - 1)
+    while start < len(pieces):
+        # A suffix array holds all pieces of a hash.
+        last = np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SORTED_BYTES)
+        end = np.searchsorted(hashes, hashes[min(last, len(hashes) - 1)], side="right")
+        yield _equal_strings(pieces.slice(start, end - start))
+        start = end
+
+
+def _equal_strings(pieces: pa.Table) -> pa.Table:
     # Equal pieces are stored once, with the first document that has them.
     coded = pieces["bytes"].combine_chunks().dictionary_encode()
     code, docs = coded.indices.to_numpy(), pieces["doc"].to_numpy()
@@ -208,16 +267,13 @@ def _search(groups: int):
     """A task that reads buckets one after the other and packs spans for each group of documents."""
 
     def spans(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
-        found = _repeats(_unpack(blobs, PIECE))
-        group = (found["doc"].to_numpy() % groups + found["check"].to_numpy()) % groups
-        for number in np.unique(group):
-            blob = _pack(found.filter(pa.array(group == number)).combine_chunks())
-            yield pa.RecordBatch.from_pydict({"group": pa.array([number], pa.int64()), "blob": pa.array([blob], pa.binary())})
+        found = pa.concat_tables([SPAN.empty_table(), *_repeats(blobs)])
+        yield from _deal(found, _group(found, groups))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, blobs = None, []
         for batch in batches:
-            for number, blob in zip(batch["bucket"].to_pylist(), batch["blob"].to_pylist(), strict=True):
+            for number, blob in zip(batch["number"].to_pylist(), batch["blob"].to_pylist(), strict=True):
                 if number != bucket and blobs:
                     yield from spans(blobs)
                     blobs = []
@@ -230,7 +286,7 @@ def _search(groups: int):
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts spans out of the documents of their group, which follow them."""
+    """Cuts the spans of a group, which come first, out of its documents."""
     group, blobs, spans = None, [], None
 
     def removed(doc: int, check: int) -> list[tuple[int, int]]:
@@ -244,24 +300,25 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 merged.append((start, end))
         return merged
 
-    for batch in _slices(batches):
-        ids, kept, cut = [], [], []
-        for number, doc, check, doc_id, text, blob in zip(*(batch[name].to_pylist() for name in batch.schema.names), strict=True):
+    for batch in batches:
+        for number, blob, is_text in zip(*(batch[name].to_pylist() for name in ("number", "blob", "is_text")), strict=True):
             if number != group:
                 group, blobs, spans = number, [], None
-            if blob is not None:
+            if not is_text:
                 blobs.append(blob)
                 continue
             if spans is None:
-                table = _unpack(blobs, SPAN).sort_by([(name, "ascending") for name in SPAN.names])
+                table = pa.concat_tables([SPAN.empty_table(), *map(_unpack, blobs)]).sort_by([(name, "ascending") for name in SPAN.names])
                 spans, blobs = {name: table[name].to_numpy() for name in SPAN.names}, []
-            runs = removed(doc, check)
-            edges = [0, *(x for run in runs for x in run), len(text)]
-            ids.append(doc_id)
-            cut.append([{"start": start, "end": end} for start, end in runs])
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kept, pa.binary()), pa.array(cut, span)], ["doc_id", "kept", "removed"])
+            for texts in _slices(_unpack(blob).to_batches()):
+                kept, cut = [], []
+                for doc, check, text in zip(*(texts[name].to_pylist() for name in ("doc", "check", "text")), strict=True):
+                    runs = removed(doc, check)
+                    edges = [0, *(x for run in runs for x in run), len(text)]
+                    cut.append([{"start": start, "end": end} for start, end in runs])
+                    kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+                yield pa.RecordBatch.from_arrays([texts["doc_id"], pa.array(kept, pa.binary()), pa.array(cut, span)], ["doc_id", "kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -271,10 +328,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.crc32(text).alias("check"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    packed = texts.select("doc", "check", "text").mapInArrow(_cut(buckets), "bucket long, blob binary")
-    spans = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search(buckets), "group long, blob binary")
-    group = (F.pmod(F.col("doc"), F.lit(buckets)) + F.col("check")) % buckets
-    rows = texts.select(group.alias("group"), "*", F.lit(None).cast("binary").alias("blob"))
-    found = spans.select("group", *[F.lit(None).cast(kind).alias(name) for name, kind in texts.dtypes], "blob")
-    sorted_rows = rows.unionByName(found).repartition("group").sortWithinPartitions("group", F.col("blob").isNull())
-    return sorted_rows.mapInArrow(_remove, "doc_id long, kept binary, removed array<struct<start:int,end:int>>")
+    packed = "number long, blob binary"
+    pieces = texts.select("doc", "check", "text").mapInArrow(_cut(buckets), packed)
+    spans = pieces.repartition("number").sortWithinPartitions("number").mapInArrow(_search(buckets), packed)
+    stored = texts.mapInArrow(_pack_texts(buckets), packed)
+    rows = spans.withColumn("is_text", F.lit(False)).unionByName(stored.withColumn("is_text", F.lit(True)))
+    groups = rows.repartition("number").sortWithinPartitions("number", "is_text")
+    return groups.mapInArrow(_remove, "doc_id long, kept binary, removed array<struct<start:int,end:int>>")
