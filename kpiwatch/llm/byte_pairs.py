@@ -1,38 +1,43 @@
 """Byte-level BPE written as Spark expressions.
 
-A task cuts a block of texts by the vocabulary's split pattern and lists the distinct
-pieces as byte arrays. Higher-order functions then fold each piece: in every step the
-adjacent pair whose union has the lowest rank becomes one token, the leftmost at a tie,
-until no pair is in the vocabulary. Decoding concatenates the tokens' bytes. Last, the
-block's texts are put together from their pieces. Blocks are rows, so nothing is shuffled.
+A task cuts texts by the vocabulary's split pattern. Higher-order functions then fold each
+distinct piece, a byte array: in every step the adjacent pair whose union has the lowest rank
+becomes one token, the leftmost at a tie, until no pair is in the vocabulary. The ranks of
+all pairs stay beside the tokens, so a merge looks up two new ones. Decoding concatenates the
+tokens' bytes. Last, texts are put together from their pieces, a block of texts at a time.
+
+Most pieces are common ones. The pieces of a sample of the documents are folded first and
+given to all tasks, at most KNOWN_PIECES of them; a block folds only the pieces that these
+lack. So the sample decides how often a piece is folded, never the result.
 
 The rank map is a literal. Spark searches a map from its start, so the map is dealt into
 an array of small slots by a hash of the pair.
 
 Defined cases: null and empty texts have no tokens. Folding takes time with the square of a
-piece's length, so pieces over FOLD_BYTES, such as a long unbroken string, are encoded by
-the tiktoken library instead, with the same result. Rows that repeat a doc_id, and rows
-without one, are encoded like all others. Other columns are not read.
+piece's length, which only shows in unbroken strings of many thousand letters. Rows that
+repeat a doc_id, and rows without one, are encoded like all others. Other columns are not read.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.encoder import SPLIT_PATTERN, split_pieces
+from kpiwatch.llm.encoder import split_pieces
 
-FOLD_BYTES = 48
-SLOTS = 1 << 18
-BLOCK_CHARS = 8_000_000
-BLOCK = "doc_ids array<long>, texts array<binary>, pieces array<array<int>>, long_pieces array<binary>"
-NO_PAIR = 1 << 40
+SLOTS = 1 << 16
+BLOCK_CHARS = 1_000_000
+KNOWN_PIECES = 250_000
+SAMPLED_DOCS = 20_000
+BLOCK = "doc_ids array<long>, texts array<binary>, pieces array<array<int>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,89 +50,130 @@ def _slot(left, right):
     return (left * 7919 + right * 31) % SLOTS
 
 
+def _once(value: Column, use) -> Column:
+    """Names a value for a lambda, so that it is computed once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _rank_slots(ranks: dict[bytes, int]) -> Column:
-    """Literal array of slots; an entry packs left rank, right rank and the rank of both."""
-    slots: list[list[int]] = [[] for _ in range(SLOTS)]
+    """Literal array of slots; each has packed pairs of ranks, and the ranks of their unions."""
+    slots: list[dict[str, list[int]]] = [{"pairs": [], "ranks": []} for _ in range(SLOTS)]
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                slots[_slot(left, right)].append(left << 40 | right << 20 | rank)
-    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<array<bigint>>")
+                slot = slots[_slot(left, right)]
+                slot["pairs"].append(left << 20 | right)
+                slot["ranks"].append(rank)
+    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<struct<pairs:array<bigint>,ranks:array<int>>>")
 
 
 def _fold(piece: Column, slots: Column, byte_ranks: Column) -> Column:
     """The ranks of a piece's tokens."""
-    start = F.transform(piece, lambda byte: F.get(byte_ranks, byte))
 
-    def pair_rank(tokens: Column, i: Column) -> Column:
-        left, right = F.get(tokens, i).cast("long"), F.get(tokens, i + 1).cast("long")
-        pair = F.shiftleft(left, 20) + right
-        return F.aggregate(
-            F.get(slots, _slot(left, right).cast("int")),
-            F.lit(NO_PAIR),
-            lambda found, entry: F.when(F.shiftright(entry, 20) == pair, entry.bitwiseAND((1 << 20) - 1)).otherwise(found),
-        )
+    def pair_rank(left: Column, right: Column) -> Column:
+        """The rank of two tokens' union; null if there is none, or at either end."""
+        slot = F.get(slots, _slot(left, right))
+        return F.get(slot["ranks"], (F.array_position(slot["pairs"], left.cast("long") * (1 << 20) + right) - 1).cast("int"))
 
     def merge(state: Column, _byte: Column) -> Column:
-        tokens = state["tokens"]
-        # The lowest rank first, then the leftmost place.
-        best = F.aggregate(
-            F.sequence(F.lit(0), F.size(tokens) - 2),
-            F.lit(NO_PAIR * 1024),
-            lambda least, i: F.least(least, pair_rank(tokens, i) * 1024 + i),
-        )
-
-        def apply(best: Column) -> Column:
-            place, rank = (best % 1024).cast("int"), F.shiftright(best, 10).cast("int")
-            merged = F.concat(F.slice(tokens, 1, place), F.array(rank), F.slice(tokens, place + 3, F.size(tokens)))
-            found = best < NO_PAIR * 1024
-            return F.struct(F.when(found, merged).otherwise(tokens).alias("tokens"), found.alias("open"))
-
-        # A transform of one element names the value, so that it is computed once.
-        stepped = F.get(F.transform(F.array(best), apply), 0)
-        return F.when(state["open"] & (F.size(tokens) > 1), stepped).otherwise(state)
-
-    first = F.struct(start.alias("tokens"), F.lit(True).alias("open"))
-    return F.aggregate(piece, first, merge, lambda state: state["tokens"])
-
-
-def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of texts: its distinct pieces, and each text as places in them."""
-
-    def block(ids: list, cut: list[list[str]]) -> pa.RecordBatch:
-        used = list(dict.fromkeys(piece for pieces in cut for piece in pieces))
-        place, texts, short, long = {}, [], [], []
-        for piece in used:
-            data = piece.encode()
-            if len(data) <= FOLD_BYTES:
-                place[piece] = len(short)
-                short.append(list(data))
-            else:  # counted from the end
-                long.append(data)
-                place[piece] = -len(long)
-        for pieces in cut:
-            texts.append(np.fromiter(map(place.__getitem__, pieces), np.int32, len(pieces)).tobytes())
-        types = [pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32())), pa.list_(pa.binary())]
-        columns = [pa.array([x], t) for x, t in zip((ids, texts, short, long), types, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_ids", "texts", "pieces", "long_pieces"])
+        tokens, ranks = state["tokens"], state["ranks"]
+
+        def apply(rank: Column) -> Column:
+            def at(place: Column) -> Column:
+                return F.struct(
+                    F.concat(F.slice(tokens, 1, place - 1), F.array(rank), F.slice(tokens, place + 2, F.size(tokens))).alias("tokens"),
+                    F.concat(
+                        F.slice(ranks, 1, place - 2),
+                        F.array(pair_rank(F.get(tokens, place - 2), rank), pair_rank(rank, F.get(tokens, place + 1))),
+                        F.slice(ranks, place + 2, F.size(ranks)),
+                    ).alias("ranks"),
+                )
+
+            return F.when(rank.isNull(), state).otherwise(_once(F.array_position(ranks, rank).cast("int"), at))
+
+        return _once(F.array_min(ranks), apply)
+
+    # A null token at both ends gives every pair a neighbour.
+    none = F.array(F.lit(None).cast("int"))
+
+    def first(tokens: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(0), F.size(tokens) - 2), lambda i: pair_rank(F.get(tokens, i), F.get(tokens, i + 1)))
+        return F.struct(tokens.alias("tokens"), pairs.alias("ranks"))
+
+    start = F.concat(none, F.transform(piece, lambda byte: F.get(byte_ranks, byte)), none)
+    return F.aggregate(piece, _once(start, first), merge, lambda state: F.array_compact(state["tokens"]))
+
 
-    ids, cut, chars = [], [], 0
+def _folded(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``blocks`` with the tokens of each of their pieces, and the bytes that those stand for."""
+    byte_ranks = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<int>")
+    by_rank = [base64.b64encode(token).decode() for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
+    token_bytes = F.from_json(F.lit(json.dumps(by_rank)), "array<binary>")
+    tokens = _once(_rank_slots(ranks), lambda slots: _once(byte_ranks, lambda own: F.transform("pieces", lambda piece: _fold(piece, slots, own))))
+    decoded = _once(
+        token_bytes,
+        lambda stored: F.transform("tokens", lambda ids: F.aggregate(ids, F.lit(b""), lambda done, rank: F.concat(done, F.get(stored, rank)))),
+    )
+    return blocks.withColumn("tokens", tokens).withColumn("decoded", decoded)
+
+
+def _sampled_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            ids.append(doc_id)
-            cut.append(split_pieces(text or ""))
-            chars += len(text or "")
-            if chars >= BLOCK_CHARS:
-                yield block(ids, cut)
-                ids, cut, chars = [], [], 0
-    if ids:
-        yield block(ids, cut)
+        counts = Counter(piece for text in batch["text"].to_pylist() for piece in split_pieces(text or ""))
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
+
+
+def _known_pieces(texts: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
+    """Common short pieces, their tokens and decoded bytes."""
+    sample = texts.select("text").sample(min(1.0, SAMPLED_DOCS / max(1, texts.count())), seed=1)
+    counts = sample.mapInArrow(_sampled_pieces, "piece string, n long").where(F.length("piece") < 30).groupBy("piece").agg(F.sum("n").alias("n"))
+    common = counts.where("n > 1").orderBy(F.desc("n"), "piece").limit(KNOWN_PIECES).select("piece")
+    lists = common.repartition(64).mapInArrow(_as_bytes, "piece string, pieces array<array<int>>")
+    return _folded(lists, ranks).select("piece", F.get("tokens", 0).alias("tokens"), F.get("decoded", 0).alias("decoded")).toArrow()
+
+
+def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = pa.array([[list(piece.encode())] for piece in batch["piece"].to_pylist()], pa.list_(pa.list_(pa.int32())))
+        yield pa.RecordBatch.from_arrays([batch["piece"], pieces], ["piece", "pieces"])
+
+
+def _cut_blocks(known: list[str]):
+    """A task that makes one row of each block of texts: each text as places in the known
+    pieces, followed by the block's other ones, which are listed."""
+
+    def block(ids: list, cut: list[list[str]], places: dict[str, int]) -> pa.RecordBatch:
+        new: dict[str, int] = {}
+        texts = []
+        for pieces in cut:
+            found = list(map(places.get, pieces))
+            if None in found:
+                found = [new.setdefault(piece, len(places) + len(new)) if at is None else at for piece, at in zip(pieces, found, strict=True)]
+            texts.append(np.array(found, np.int32).tobytes())
+        types = [pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32()))]
+        columns = [pa.array([x], t) for x, t in zip((ids, texts, [list(x.encode()) for x in new]), types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_ids", "texts", "pieces"])
+
+    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {piece: place for place, piece in enumerate(known)}
+        ids, cut, chars = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                ids.append(doc_id)
+                cut.append(split_pieces(text or ""))
+                chars += len(text or "")
+                if chars >= BLOCK_CHARS:
+                    yield block(ids, cut, places)
+                    ids, cut, chars = [], [], 0
+        if ids:
+            yield block(ids, cut, places)
+
+    return cut_blocks
 
 
 def _gather(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The joined slices of ``values`` at ``places``; negative ones count from the end."""
-    places = places % max(1, len(offsets) - 1)
+    """The joined slices of ``values`` at ``places``."""
     lengths = np.diff(offsets)[places]
     ends = np.cumsum(lengths)
     if not len(ends):
@@ -135,40 +181,39 @@ def _gather(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.n
     return values[np.repeat(offsets[places] - ends + lengths, lengths) + np.arange(ends[-1])]
 
 
-def _join_blocks(ranks: dict[bytes, int]):
-    """A task that puts texts together from the tokens and bytes of their pieces."""
+def _flat(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list or binary array in one row, and where each part starts."""
+    if pa.types.is_binary(parts.type):
+        sizes = pc.binary_length(parts)
+        values = np.frombuffer(b"".join(parts.to_pylist()), np.uint8)
+    else:
+        sizes, values = pc.list_value_length(parts), parts.flatten().to_numpy(zero_copy_only=False)
+    return values, np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False))]).astype(np.int64)
 
-    def flat(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if pa.types.is_binary(parts.type):
-            joined = b"".join(parts.to_pylist())
-            sizes = pa.compute.binary_length(parts).to_numpy(zero_copy_only=False)
-            return np.frombuffer(joined, np.uint8), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        sizes = pa.compute.list_value_length(parts).to_numpy(zero_copy_only=False)
-        return parts.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+def _join_blocks(tokens: pa.Array, decoded: pa.Array):
+    """A task that puts texts together from the tokens and bytes of their pieces."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.compute  # noqa: F401
-        import tiktoken
+        known = _flat(tokens), _flat(decoded)
+
+        def with_known(which: int, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            (values, starts), (more, at) = known[which], _flat(parts)
+            return np.concatenate([values, more]), np.concatenate([starts, at[1:] + starts[-1]])
 
-        library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             for row in range(batch.num_rows):
                 block = {name: batch[name][row].values for name in batch.schema.names}
-                long = block["long_pieces"].to_pylist()[::-1]
-                more = pa.array([library._encode_single_piece(x) for x in long], pa.list_(pa.int32()))
-                tokens, token_at = flat(pa.concat_arrays([block["tokens"].cast(more.type), more]))
-                data, data_at = flat(pa.concat_arrays([block["decoded"], pa.array(long, pa.binary())]))
+                ids, data = with_known(0, block["tokens"]), with_known(1, block["decoded"])
                 texts = [np.frombuffer(x, np.int32) for x in block["texts"].to_pylist()]
-                for start in range(0, len(texts), 500):
-                    some = texts[start : start + 500]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            block["doc_ids"].slice(start, 500),
-                            pa.array([_gather(tokens, token_at, x) for x in some], pa.list_(pa.int32())),
-                            pa.array([_gather(data, data_at, x).tobytes() for x in some], pa.binary()),
-                        ],
-                        ["doc_id", "ids", "decoded"],
-                    )
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        block["doc_ids"],
+                        pa.array([_gather(*ids, x) for x in texts], pa.list_(pa.int32())),
+                        pa.array([_gather(*data, x).tobytes() for x in texts], pa.binary()),
+                    ],
+                    ["doc_id", "ids", "decoded"],
+                )
 
     return join
 
@@ -176,21 +221,7 @@ def _join_blocks(ranks: dict[bytes, int]):
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, ids (the text's tokens by rank) and decoded (the bytes that the ids stand for)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = texts.mapInArrow(_cut_blocks, BLOCK)
-    byte_ranks = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<int>")
-    by_rank = [base64.b64encode(token).decode() for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
-    token_bytes = F.from_json(F.lit(json.dumps(by_rank)), "array<binary>")
-
-    def once(value: Column, use) -> Column:
-        """Names a value for a lambda, so that it is computed once for each block."""
-        return F.get(F.transform(F.array(value), use), 0)
-
-    tokens = once(_rank_slots(ranks), lambda slots: once(byte_ranks, lambda own: F.transform("pieces", lambda piece: _fold(piece, slots, own))))
-    folded = blocks.withColumn("tokens", tokens)
-    decoded = once(
-        token_bytes,
-        lambda stored: F.transform("tokens", lambda ids: F.aggregate(ids, F.lit(b""), lambda done, rank: F.concat(done, F.get(stored, rank)))),
-    )
-    return folded.withColumn("decoded", decoded).drop("pieces").mapInArrow(
-        _join_blocks(ranks), "doc_id long, ids array<int>, decoded binary"
-    )
+    known = _known_pieces(texts, ranks).combine_chunks()
+    tokens, decoded = (pa.concat_arrays(known[name].chunks or [pa.array([], kind)]) for name, kind in (("tokens", pa.list_(pa.int32())), ("decoded", pa.binary())))
+    blocks = texts.mapInArrow(_cut_blocks(known["piece"].to_pylist()), BLOCK)
+    return _folded(blocks, ranks).drop("pieces").mapInArrow(_join_blocks(tokens, decoded), "doc_id long, ids array<int>, decoded binary")
