@@ -1,7 +1,7 @@
 """Byte-level BPE written as Spark expressions.
 
 A task cuts texts by the vocabulary's split pattern. Higher-order functions then fold each
-distinct piece, a byte array: in every step the adjacent pair whose union has the lowest rank
+distinct piece, an array of its bytes' tokens: in every step the adjacent pair whose union has the lowest rank
 becomes one token, the leftmost at a tie, until no pair is in the vocabulary. The ranks of
 all pairs stay beside the tokens, so a merge looks up two new ones. Decoding concatenates the
 tokens' bytes. Last, texts are put together from their pieces, a block of texts at a time.
@@ -13,8 +13,10 @@ lack. So the sample decides how often a piece is folded, never the result.
 The rank map is a literal. Spark searches a map from its start, so the map is dealt into
 an array of small slots by a hash of the pair.
 
-Defined cases: null and empty texts have no tokens. Folding takes time with the square of a
-piece's length, which only shows in unbroken strings of many thousand letters. Rows that
+A fold takes time with the square of a piece's length. So unbroken strings of over HEAP_BYTES
+come to it merged already, by the same rule, with a heap of pairs.
+
+Defined cases: null and empty texts have no tokens. Rows that
 repeat a doc_id, and rows without one, are encoded like all others. Other columns are not read.
 """
 
@@ -24,6 +26,7 @@ import base64
 import json
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ SLOTS = 1 << 16
 BLOCK_CHARS = 1_000_000
 KNOWN_PIECES = 250_000
 SAMPLED_DOCS = 20_000
+HEAP_BYTES = 2_000
 BLOCK = "doc_ids array<long>, texts array<binary>, pieces array<array<int>>"
 
 
@@ -46,6 +50,39 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _starting_tokens(piece: str, ranks: dict[bytes, int]) -> list[int]:
+    """The tokens that a fold starts from: single bytes, or those of a very long piece merged."""
+    data = piece.encode()
+    if len(data) <= HEAP_BYTES:
+        return [ranks[data[i : i + 1]] for i in range(len(data))]
+    ends, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
+
+    def pair(start: int) -> tuple[int, int, int] | None:
+        middle = ends[start]
+        end = ends[middle] if middle < len(data) else None
+        rank = end and ranks.get(data[start:end])
+        return None if rank is None else (rank, start, end)
+
+    heap = [found for start in range(len(data)) if (found := pair(start))]
+    heapify(heap)
+    while heap:
+        lowest = heappop(heap)
+        _, start, end = lowest
+        if ends[start] < 0 or pair(start) != lowest:
+            continue  # one of the two was merged meanwhile
+        ends[ends[start]], ends[start] = -1, end
+        if end < len(data):
+            before[end] = start
+        for place in (before[start], start):
+            if place >= 0 and (found := pair(place)):
+                heappush(heap, found)
+    tokens, start = [], 0
+    while start < len(data):
+        tokens.append(ranks[data[start : ends[start]]])
+        start = ends[start]
+    return tokens
+
+
 def _slot(left, right):
     return (left * 7919 + right * 31) % SLOTS
 
@@ -68,15 +105,15 @@ def _rank_slots(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<struct<pairs:array<bigint>,ranks:array<int>>>")
 
 
-def _fold(piece: Column, slots: Column, byte_ranks: Column) -> Column:
-    """The ranks of a piece's tokens."""
+def _fold(piece: Column, slots: Column) -> Column:
+    """The ranks of a piece's tokens, from those it starts with."""
 
     def pair_rank(left: Column, right: Column) -> Column:
         """The rank of two tokens' union; null if there is none, or at either end."""
         slot = F.get(slots, _slot(left, right))
         return F.get(slot["ranks"], (F.array_position(slot["pairs"], left.cast("long") * (1 << 20) + right) - 1).cast("int"))
 
-    def merge(state: Column, _byte: Column) -> Column:
+    def merge(state: Column, _token: Column) -> Column:
         tokens, ranks = state["tokens"], state["ranks"]
 
         def apply(rank: Column) -> Column:
@@ -101,16 +138,15 @@ def _fold(piece: Column, slots: Column, byte_ranks: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(0), F.size(tokens) - 2), lambda i: pair_rank(F.get(tokens, i), F.get(tokens, i + 1)))
         return F.struct(tokens.alias("tokens"), pairs.alias("ranks"))
 
-    start = F.concat(none, F.transform(piece, lambda byte: F.get(byte_ranks, byte)), none)
+    start = F.concat(none, piece, none)
     return F.aggregate(piece, _once(start, first), merge, lambda state: F.array_compact(state["tokens"]))
 
 
 def _folded(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``blocks`` with the tokens of each of their pieces, and the bytes that those stand for."""
-    byte_ranks = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<int>")
     by_rank = [base64.b64encode(token).decode() for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
     token_bytes = F.from_json(F.lit(json.dumps(by_rank)), "array<binary>")
-    tokens = _once(_rank_slots(ranks), lambda slots: _once(byte_ranks, lambda own: F.transform("pieces", lambda piece: _fold(piece, slots, own))))
+    tokens = _once(_rank_slots(ranks), lambda slots: F.transform("pieces", lambda piece: _fold(piece, slots)))
     decoded = _once(
         token_bytes,
         lambda stored: F.transform("tokens", lambda ids: F.aggregate(ids, F.lit(b""), lambda done, rank: F.concat(done, F.get(stored, rank)))),
@@ -129,17 +165,20 @@ def _known_pieces(texts: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
     sample = texts.select("text").sample(min(1.0, SAMPLED_DOCS / max(1, texts.count())), seed=1)
     counts = sample.mapInArrow(_sampled_pieces, "piece string, n long").where(F.length("piece") < 30).groupBy("piece").agg(F.sum("n").alias("n"))
     common = counts.where("n > 1").orderBy(F.desc("n"), "piece").limit(KNOWN_PIECES).select("piece")
-    lists = common.repartition(64).mapInArrow(_as_bytes, "piece string, pieces array<array<int>>")
+    lists = common.repartition(64).mapInArrow(_as_tokens(ranks), "piece string, pieces array<array<int>>")
     return _folded(lists, ranks).select("piece", F.get("tokens", 0).alias("tokens"), F.get("decoded", 0).alias("decoded")).toArrow()
 
 
-def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = pa.array([[list(piece.encode())] for piece in batch["piece"].to_pylist()], pa.list_(pa.list_(pa.int32())))
-        yield pa.RecordBatch.from_arrays([batch["piece"], pieces], ["piece", "pieces"])
+def _as_tokens(ranks: dict[bytes, int]):
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [[_starting_tokens(piece, ranks)] for piece in batch["piece"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array(tokens, pa.list_(pa.list_(pa.int32())))], ["piece", "pieces"])
+
+    return start
 
 
-def _cut_blocks(known: list[str]):
+def _cut_blocks(known: list[str], ranks: dict[bytes, int]):
     """A task that makes one row of each block of texts: each text as places in the known
     pieces, followed by the block's other ones, which are listed."""
 
@@ -152,7 +191,7 @@ def _cut_blocks(known: list[str]):
                 found = [new.setdefault(piece, len(places) + len(new)) if at is None else at for piece, at in zip(pieces, found, strict=True)]
             texts.append(np.array(found, np.int32).tobytes())
         types = [pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32()))]
-        columns = [pa.array([x], t) for x, t in zip((ids, texts, [list(x.encode()) for x in new]), types, strict=True)]
+        columns = [pa.array([x], t) for x, t in zip((ids, texts, [_starting_tokens(x, ranks) for x in new]), types, strict=True)]
         return pa.RecordBatch.from_arrays(columns, ["doc_ids", "texts", "pieces"])
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,5 +262,5 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = _known_pieces(texts, ranks).combine_chunks()
     tokens, decoded = (pa.concat_arrays(known[name].chunks or [pa.array([], kind)]) for name, kind in (("tokens", pa.list_(pa.int32())), ("decoded", pa.binary())))
-    blocks = texts.mapInArrow(_cut_blocks(known["piece"].to_pylist()), BLOCK)
+    blocks = texts.mapInArrow(_cut_blocks(known["piece"].to_pylist(), ranks), BLOCK)
     return _folded(blocks, ranks).drop("pieces").mapInArrow(_join_blocks(tokens, decoded), "doc_id long, ids array<int>, decoded binary")
