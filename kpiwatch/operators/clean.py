@@ -348,11 +348,28 @@ def clean_samples(samples: DataFrame, faults: DataFrame, experiment: str = "exp-
     )
 
 
-def to_kpi_table(cleaned: DataFrame) -> DataFrame:
-    """Project cleaned samples into the KPI table (timestamp floored to epoch seconds)."""
+def clean_experiments(samples: DataFrame, faults: DataFrame) -> DataFrame:
+    """Cleaned samples of every experiment at once, with its ``experiment_id`` and ``fault_start``.
+
+    A sample belongs to each experiment that runs at its time. Values are carried forward
+    inside an experiment only, so overlapping ones don't affect each other."""
+    windows = broadcast_if_small(faults.select(
+        "experiment_id", "experiment_start", "fault_start", "fault_end",
+        (F.col("fault_end") + F.make_dt_interval(mins=F.col("recovery_minutes"))).alias("_stop")))
+    df = repair_samples(samples.join(windows, F.col("timestamp").between(F.col("experiment_start"), F.col("_stop"))))
+    df = df.withColumn("is_fault", F.col("timestamp").between(F.col("fault_start"), F.col("fault_end")).cast("int"))
+    df = df.withColumn("dataset", F.when(F.col("timestamp") < F.col("fault_start"), "train").otherwise("test"))
+    df = forward_fill(df.withColumn("_series", F.concat_ws("\x1f", "experiment_id", "series_id")), key="_series")
+    return df.select("experiment_id", "fault_start", "timestamp", "value", "metric", "unit", "labels", "series_id", "is_fault", "dataset")
+
+
+def to_kpi_table(cleaned: DataFrame, *others: str) -> DataFrame:
+    """Project cleaned samples into the KPI table (timestamp floored to epoch seconds), with the
+    ``others`` of their columns in front."""
     sid = F.coalesce(F.col("series_id"), F.lit("unknown"))
     inst = F.coalesce(F.col("labels")["instance"], F.lit(""))
     return cleaned.select(
+        *others,
         F.floor(F.unix_micros("timestamp") / 1_000_000).cast("long").alias("timestamp"),
         F.col("value").cast("double").alias("value"),
         F.col("is_fault").cast("int").alias("label"),

@@ -268,16 +268,19 @@ def adaptive_threshold(kpi: DataFrame, level: float = LEVEL, q: float = RISK) ->
 
 def detect_one_step(kpi: DataFrame, s: int = feat.S_WINDOW, level: float = LEVEL, q: float = RISK,
                     alpha: float = feat.ALPHA, train_len: int | None = None,
-                    key: str = "kpi_id", materialize_features: bool = False) -> DataFrame:
+                    key: str = "kpi_id", materialize_features: bool = False, noise: float = 0.0) -> DataFrame:
     """Fluctuation scores; calibrate on positions 2s .. train_len-1, walk the rest. The
-    feature table feeds both; ``materialize_features`` computes it once."""
+    feature table feeds both; ``materialize_features`` computes it once. Scores below ``noise``
+    times the series' largest absolute value, such as rounding errors, count as 0."""
     df = feat.fluctuation_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, alpha=alpha)
-    df = with_train_len(df, train_len=train_len)
+    df = with_train_len(df, train_len=train_len).withColumn("score", F.col("fluctuation"))
+    if noise:
+        least = F.max(F.abs("x")).over(Window.partitionBy("kpi_id")) * noise
+        df = df.withColumn("score", F.when(F.col("score") < least, 0.0).otherwise(F.col("score")))
     if materialize_features:
         from kpiwatch.session import materialize
 
         df = materialize(df)
-    df = df.withColumn("score", F.col("fluctuation"))
     cal = df.filter((F.col("pos") >= 2 * s) & (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull())
     model = tail_model(cal.select("kpi_id", "score"), level=level, q=q)
     rows = df.filter(F.col("pos") >= F.col("train_len")).select(
@@ -383,15 +386,21 @@ def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
     return walk
 
 
-def detect_two_step(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIODS, h: int = feat.HALF_DRIFT,
-                    level: float = LEVEL, q: float = RISK, period: int | None = None,
-                    train_len: int | None = None, estimator: str = "mom", key: str = "kpi_id",
-                    materialize_features: bool = False) -> DataFrame:
+def detect_two_step(kpi: DataFrame, q: float = RISK, materialize_features: bool = False, **params) -> DataFrame:
     """F natively; calibration S natively (no alarm precedes calibration, so feedback
     cannot change it); M, S and the threshold with feedback in one sorted walk.
 
     The feature table feeds both the calibration and the walk; ``materialize_features``
-    computes it once into the shared checkpoint folder instead of twice."""
+    computes it once into the shared checkpoint folder instead of twice. ``params`` are those
+    of ``detect_at_risks``."""
+    return detect_at_risks(kpi, [q], materialize_features, **params)[0]
+
+
+def detect_at_risks(kpi: DataFrame, risks: list[float], materialize_features: bool = True, s: int = feat.S_WINDOW,
+                    p: int = feat.PERIODS, h: int = feat.HALF_DRIFT, level: float = LEVEL, period: int | None = None,
+                    train_len: int | None = None, estimator: str = "mom", key: str = "kpi_id") -> list[DataFrame]:
+    """The two-step detector at each of several risks. All walks share features and calibration,
+    as the risk only decides how far above the peaks an alarm begins."""
     if p < 2:
         raise ValueError("p must be at least 2")
     df = feat.periodic_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, h=h, p=p, period=period)
@@ -403,7 +412,7 @@ def detect_two_step(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIOD
     cal = df.filter(
         (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull() & (F.col("period") > h)
     )
-    model = tail_model(cal.select("kpi_id", "score"), level=level, q=q)
+    model = tail_model(cal.select("kpi_id", "score"), level=level)
     rows = df.filter(F.col("pos") >= 2 * s).select(
         "kpi_id", F.lit(1).alias("kind"), F.col("timestamp").cast("long"), F.col("pos").cast("long"),
         F.col("fluctuation").alias("f"), F.col("train_len").cast("long"), F.col("period").cast("long"),
@@ -417,8 +426,8 @@ def detect_two_step(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIOD
         F.lit(None).cast("int").alias("missing"), *MODEL_COLS,
     )
     both = mrows.unionByName(rows).repartition("kpi_id").sortWithinPartitions("kpi_id", "kind", "pos")
-    walked = both.mapInPandas(_two_step_walker(s, h, p, q, estimator), TWO_STEP_SCHEMA)
-    return walked.withColumnRenamed("kpi_id", key)
+    walks = [both.mapInPandas(_two_step_walker(s, h, p, risk, estimator), TWO_STEP_SCHEMA) for risk in risks]
+    return [walked.withColumnRenamed("kpi_id", key) for walked in walks]
 
 
 def calibration_thresholds(kpi: DataFrame, s: int = feat.S_WINDOW, p: int = feat.PERIODS,

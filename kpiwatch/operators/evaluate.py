@@ -152,6 +152,19 @@ def metric_distribution(per_series: DataFrame, bins: int = 20, column: str = "f1
     )
 
 
+def detection_rate_density(per_series: DataFrame, points: int = 200, column: str = "detection_rate") -> DataFrame:
+    """Kernel density of a per-series column at equally spaced points, three bandwidths beyond
+    its range. Each series adds its share to every point, so partitions sum up on their own."""
+    spread = per_series.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"), F.count(column).alias("_n"), F.stddev_samp(column).alias("_sd"))
+    width = F.col("_sd") * F.pow(F.col("_n"), F.lit(-0.2))
+    spread = spread.where("_n >= 2 and _hi > _lo").select("_n", width.alias("_b"), (F.col("_lo") - 3 * width).alias("_from"), (F.col("_hi") + 3 * width).alias("_to"))
+    place = F.col("_from") + (F.col("point") - 1) * (F.col("_to") - F.col("_from")) / (points - 1)
+    at = per_series.where(F.col(column).isNotNull()).select(column).crossJoin(F.broadcast(spread)).withColumn(
+        "point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    share = F.exp(-F.pow((place - F.col(column)) / F.col("_b"), F.lit(2)) / 2) / (F.col("_b") * F.sqrt(2 * F.pi()))
+    return at.groupBy("point").agg(F.first(place).alias("detection_rate"), (F.sum(share) / F.first("_n")).alias("density"))
+
+
 def series_overlay(det: DataFrame, uuids: list[str] | None = None, min_points: int = 10) -> DataFrame:
     """Rows of series with at least ``min_points`` rows, with the series' mean
     threshold and point count (one window per series)."""

@@ -63,6 +63,27 @@ def previous_value(df: DataFrame, key: str, ts: str, x: str, out: str,
     return df.withColumn(out, prev).drop("_rn", "_lag", "_carry", "_chunk")
 
 
+def running_state(df: DataFrame, keys: list[str], order: str, chunk: Column, largest: dict[str, Column] | None = None,
+                  total: dict[str, Column] | None = None, before: bool = False) -> DataFrame:
+    """Adds running maxima (``largest``) and sums (``total``) over the rows of each key up to
+    each row, or ``before`` it. ``chunk`` is a number that grows with ``order``."""
+    columns = {name: (F.max, c) for name, c in (largest or {}).items()} | {name: (F.sum, c) for name, c in (total or {}).items()}
+    df = df.withColumn("_chunk", chunk)
+    local = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    past = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(*keys, "_chunk").agg(*[agg(c).alias(name) for name, (agg, c) in columns.items()])
+    carried = chunks.select(*[F.col(name).alias(f"_of_{name}") for name in (*keys, "_chunk")],
+                            *[agg(name).over(past).alias(f"_past_{name}") for name, (agg, _) in columns.items()])
+    df = df.select("*", *[agg(c).over(local).alias(f"_here_{name}") for name, (agg, c) in columns.items()])
+    same = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*keys, "_chunk")]
+    state = []
+    for name, (agg, _) in columns.items():
+        here, past_value = F.col(f"_here_{name}"), F.col(f"_past_{name}")
+        both = F.greatest(here, past_value) if agg is F.max else F.coalesce(here, F.lit(0)) + F.coalesce(past_value, F.lit(0))
+        state.append(both.alias(name))
+    return df.join(carried, same).select(*[c for c in df.columns if not c.startswith(("_here_", "_chunk"))], *state)
+
+
 def dense_index(df: DataFrame, order: list[Column], name: str = "_idx") -> DataFrame:
     """0-based rank by ``order`` without a single-partition window: a range-partitioned
     sort, row counts per partition (one small row each) turned into offsets, and a

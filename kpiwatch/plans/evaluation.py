@@ -36,6 +36,10 @@ def series_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.series_metrics(_detections(spark, tables_dir))
 
 
+def detection_rate_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluate.detection_rate_density(series_metrics(spark, tables_dir))
+
+
 def macro_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.macro_metrics(series_metrics(spark, tables_dir))
 
@@ -182,3 +186,10 @@ with p as (select uuid, count(*) as points, avg(threshold) as mean_threshold fro
 select d.uuid, d.timestamp, d.value, d.true_label, d.predicted_anomaly, p.mean_threshold, p.points
 from detections d join p on d.uuid = p.uuid where p.points >= 10
 """
+
+DETECTION_RATE_DENSITY_SQL = """
+with m as (select sum(predicted_anomaly) / count(*) as x from detections group by uuid),
+s as (select min(x) as lo, max(x) as hi, count(*) as n, stddev_samp(x) * pow(count(*), -0.2) as b from m having count(*) > 1 and max(x) > min(x)),
+p as (select cast(i as int) as point, lo - 3 * b + (i - 1) * (hi - lo + 6 * b) / 199 as place, b from s, range(1, 201) r(i))
+select point, place as detection_rate, avg(exp(-pow((place - x) / b, 2) / 2) / (b * sqrt(2 * pi()))) as density from p, m group by all
+"""

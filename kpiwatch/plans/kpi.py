@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.operators import detect, evaluate, features, grid, profile
-from kpiwatch.session import read_table
+from kpiwatch.session import materialize, new_run_dir, read_table
 from kpiwatch.sources import files
 
 KPI_RISK = 0.003
@@ -168,6 +168,18 @@ def run_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pooled_scores(kpi_detections(_kpi(spark, tables_dir)))
 
 
+def tune_detector(spark: SparkSession, tables_dir: str, risks: tuple[float, ...] = (0.001, 0.003), out_dir: str | None = None) -> DataFrame:
+    """Whole tuning job: the two-step detector at each risk over long labelled series. Saves
+    each run's detections and scores under its risk, and compares the runs."""
+    out_dir = out_dir or new_run_dir(spark, "tune_detector")
+    for q, walked in zip(risks, detect.detect_at_risks(read_table(spark, tables_dir, "kpi_long"), list(risks))):
+        found = materialize(detections_from_walk(walked, KPI_DELAY))
+        files.write_run_results(found, pooled_scores(found), out_dir, {"q": q})
+    scores = spark.read.parquet(f"{out_dir}/scores")
+    return scores.select(F.col("q").cast("double").alias("q"), "series", F.col("test_points").alias("points"), "true_anomalies",
+                         "detected", "false_alarms", "precision", "recall", "f1")
+
+
 def benchmark_detections(points: DataFrame, q: float = BENCH_RISK, delay: int = BENCH_DELAY,
                          period: int = BENCH_PERIOD) -> DataFrame:
     """Period 24, half of each series calibrates; one-step for folder 2 and two-step

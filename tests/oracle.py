@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["metric_catalog", "fault_windows", "metric_samples", "range_responses", "kpi_points", "detections",
-          "bench_points", "request_log", "ui_timings", "products", "exchange_rates", "shop_events", "embeddings"]
+          "bench_points", "request_log", "ui_timings", "products", "exchange_rates", "shop_events", "embeddings",
+          "node_samples", "catalog_rows", "kpi_long", "trace_spans"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -39,14 +40,14 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and not isinstance(v, tuple):
             pass
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
