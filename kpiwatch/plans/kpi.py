@@ -3,7 +3,7 @@ the one- and two-step detectors, and the whole detection jobs with their scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.operators import detect, evaluate, features, grid, profile
@@ -110,8 +110,7 @@ def detect_one_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_two_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-step detection on the prepared (gridded, filled) KPI table."""
-    prepared = grid.prepare_kpi(_kpi(spark, tables_dir))
-    return detect.detect_two_step(prepared, q=KPI_RISK).select(
+    return detect_prepared(_kpi(spark, tables_dir), q=KPI_RISK).select(
         "kpi_id", "timestamp", "score", "alarm", "alarm_threshold", "status")
 
 
@@ -135,12 +134,26 @@ def detections_from_walk(walked: DataFrame, delay: int, key: str = "kpi_id") ->
     )
 
 
+def detect_prepared(kpi: DataFrame, **params) -> DataFrame:
+    """Two-step detection on the prepared table. One row of each time goes through the detector,
+    so that days keep their length; other rows of that time share its score and alarm."""
+    prepared = materialize(grid.prepare_kpi(kpi))
+    walked = detect.detect_two_step(prepared.where("repeat = 0"), materialize_features=True, **params)
+    own = ["value", "label", "missing"]
+    others = prepared.where("repeat > 0").groupBy("kpi_id", "timestamp").agg(F.collect_list(F.struct(*own)).alias("_others"))
+    # A time can stand in both parts of a series; its other rows follow the first.
+    first = F.row_number().over(Window.partitionBy("kpi_id", "timestamp").orderBy("pos")) == 1
+    joined = walked.withColumn("_first", first).join(others, ["kpi_id", "timestamp"], "left")
+    extra = F.when(F.col("_first") & F.col("_others").isNotNull(), F.col("_others")).otherwise(F.array().cast(joined.schema["_others"].dataType))
+    rows = joined.withColumn("_rows", F.concat(F.array(F.struct(*own)), extra)).drop(*own)
+    spread = rows.select("*", F.posexplode("_rows").alias("_at", "_row"))
+    place = F.col("pos") + F.col("_at") / F.size("_rows")
+    return spread.select("kpi_id", "timestamp", place.alias("pos"), "_row.*", "score", "alarm", "alarm_threshold", "t", "status")
+
+
 def kpi_detections(kpi: DataFrame, q: float = KPI_RISK, delay: int = KPI_DELAY, estimator: str = "mom") -> DataFrame:
-    """The feature table is computed once (checkpointed), since the calibration and the
-    walk both read it; the prepared table under it is read only by the features."""
-    prepared = grid.prepare_kpi(kpi)
-    walked = detect.detect_two_step(prepared, q=q, estimator=estimator, materialize_features=True)
-    return detections_from_walk(walked, delay)
+    """Delay-adjusted detections of each test row of a KPI table."""
+    return detections_from_walk(detect_prepared(kpi, q=q, estimator=estimator), delay)
 
 
 def detection_table(spark: SparkSession, tables_dir: str) -> DataFrame:

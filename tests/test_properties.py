@@ -78,10 +78,12 @@ def test_prepared_table_keeps_observed_values_and_fills_every_gap(spark, request
     tables = request.getfixturevalue(scale)
     raw = files.read_kpi(spark, os.path.join(tables, "kpi_points.parquet"))
     prepared = kpi.prepare_kpi(spark, tables)
-    reg = grid.regularize(raw).filter(F.col("value").isNotNull())
-    kept = reg.alias("a").join(prepared.alias("b"), ["kpi_id", "is_test", "timestamp"])
-    assert kept.filter(F.abs(F.col("a.value") - F.col("b.value")) > 1e-9 * (F.abs("a.value") + 1)).count() == 0
-    assert prepared.groupBy("kpi_id", "is_test", "timestamp").count().filter("count > 1").count() == 0
+    columns = ["kpi_id", "is_test", "timestamp", "label"]
+    assert raw.select(columns).exceptAll(prepared.select(columns)).count() == 0
+    known = raw.filter(F.col("value").isNotNull()).select(*columns, "value")
+    assert known.exceptAll(prepared.select(*columns, "value")).count() == 0
+    times = prepared.filter("repeat = 0").groupBy("kpi_id", "is_test", "timestamp").count()
+    assert times.filter("count > 1").count() == 0
     # every series part with a known value has none left missing after the fill
     parts_known = prepared.groupBy("kpi_id", "is_test").agg(F.count("value").alias("known"),
                                                             F.count(F.lit(1)).alias("rows"))

@@ -59,3 +59,16 @@ def test_times_off_the_grid_stay_in_the_detections(spark):
     assert prepare_kpi(kpi, standard=True, filled_type="linear").count() == len(prepared)
     tested = {(r.uuid, r.timestamp) for r in kpi_detections(kpi).collect()}
     assert tested == {(name, t) for name, is_test, t, _ in points if is_test}
+
+
+def test_rows_that_repeat_a_time_stay_in_the_detections(spark):
+    times = [600 * i for i in range(400)] + [600 * i for i in range(250, 400, 7)] + [600 * 390] * 2
+    points = [("s", int(t >= 600 * 300), t, float(i % 11)) for i, t in enumerate(times)]
+    kpi = spark.createDataFrame(points, "kpi_id string, is_test int, timestamp long, value double").selectExpr(
+        "timestamp", "value", "0 label", "kpi_id", "0 missing", "is_test"
+    )
+    prepared = prepare_kpi(kpi).collect()
+    assert sorted((r.kpi_id, r.is_test, r.timestamp, r.value) for r in prepared) == sorted(points)
+    assert prepare_kpi(kpi, standard=True).count() == len(points)
+    tested = sorted((r.uuid, r.timestamp, r.value) for r in kpi_detections(kpi).collect())
+    assert tested == sorted((name, t, x) for name, is_test, t, x in points if is_test)

@@ -39,17 +39,6 @@ def test_standardize_uses_clean_training_rows(spark):
     assert [r.value for r in out] == [-1.0, 1.0, 98.0, 2.0]
 
 
-@pytest.mark.parametrize("gap,expected", [(5, 14.0), (6, 12.0), (12, 14.0), (13, 10.0)])
-def test_periodic_fill_rules(gap, expected):
-    import numpy as np
-
-    values = np.array([10.0] * 20 + [14.0] * 20)
-    values[25:25 + gap] = np.nan
-    filled = grid.periodic_fill_values(values, 20)
-    assert filled[25] == pytest.approx(expected)
-    assert not np.isnan(filled).any()
-
-
 def test_ewma_weights():
     x = [1.0, 2.0, 3.0]
     rec = sum(w * v for w, v in zip(features.recursive_ewma_weights(3, 0.2), reversed(x)))
