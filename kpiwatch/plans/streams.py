@@ -67,6 +67,12 @@ def split_writer(run: runner.StreamRun, result_kinds: tuple[str, ...]):
     return write
 
 
+def count_dropped(spark: SparkSession, run: runner.StreamRun, progress: list[dict]) -> None:
+    """Adds the rows that Spark itself dropped behind the watermark to the late ones."""
+    dropped = spark.createDataFrame([(runner.dropped_by_watermark(progress),)], "late long")
+    dropped.coalesce(1).write.mode("append").parquet(f"{run.counts}/batch=-1")
+
+
 def late_rows(spark: SparkSession, run: runner.StreamRun) -> int:
     """Rows dropped as late or out of order over the whole run."""
     try:
@@ -113,20 +119,19 @@ def threshold_stream(spark: SparkSession, kpi_path: str, run: runner.StreamRun,
     model = detect.tail_model(detect.training_scores(files.read_kpi(spark, kpi_path)), q=q)
     src = runner.table_stream(spark, kpi_path, run, lambda d: F.timestamp_seconds(d["timestamp"]),
                               max_files_per_trigger)
-    rows = runner.without_marker(
+    rows = runner.behind_watermark(runner.without_marker(
         src.withWatermark("_event_time", "1 day"),
         (F.col("is_test").cast("double") == 1) & is_usable("value"),
-    ).select("kpi_id", F.col("timestamp").cast("long"), F.col("value").cast("double").alias("score"))
+    )).select("kpi_id", "_event_time", F.col("timestamp").cast("long"), F.col("value").cast("double").alias("score"))
     out = stateful.threshold_updates(rows, model, q)
-    # rows are released as they arrive, so nothing waits for the watermark: no flush
-    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400, flush=False)
+    count_dropped(spark, run, runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400, margin_s=60))
     res = runner.read_batches(spark, run.output, out.schema)
     return res.select("kpi_id", "timestamp", "score", "alarm", "alarm_threshold", "n", "peaks", "status")
 
 
 def stream_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The adaptive threshold over the KPI table read as a stream: the model is fitted on
-    the training rows, test rows are walked per series as they arrive."""
+    the training rows, test rows are walked per series once the watermark passes them."""
     run = runner.new_stream_run(spark, "stream_threshold")
     return threshold_stream(spark, _path(tables_dir, "kpi_points"), run)
 
@@ -166,9 +171,9 @@ def detect_stream(spark: SparkSession, kpi_path: str, run: runner.StreamRun,
 
     src = runner.table_stream(spark, kpi_path, run, lambda d: F.timestamp_seconds(d["timestamp"]),
                               max_files_per_trigger)
-    rows = runner.without_marker(src.withWatermark("_event_time", "1 day"))
+    rows = runner.behind_watermark(runner.without_marker(src.withWatermark("_event_time", "1 day")))
     out = detect.detect_updates(rows.withColumn("value", F.col("value").cast("double")), **params)
-    runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400, flush=False)
+    count_dropped(spark, run, runner.drain(spark, out, run, split_writer(run, ("row",)), delay_s=86400, margin_s=60))
     res = runner.read_batches(spark, run.output, out.schema)
     return res.select("kpi_id", "detector", "timestamp", "value", "label", "score", "alarm", "alarm_threshold",
                       "status")
@@ -190,28 +195,34 @@ def collect_stream(spark: SparkSession, responses_path: str, catalog: DataFrame,
                    run: runner.StreamRun, delay: str = "6 hours", max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored range-query responses read as a stream (watermark on fetched_at) into keyed,
     converted, fault-labelled samples, appended per micro-batch under
-    ``output/batch=<id>/metric=<name>``. A point repeated by responses fetched within the
-    watermark delay of each other is kept once. Returns the written samples."""
+    ``output/batch=<id>/metric=<name>``. A point repeated by several responses comes from the
+    latest fetch, and is written once no fetch within the delay can follow. Returns the written
+    samples."""
     from kpiwatch.functions.columns import labels_key
     from kpiwatch.operators import clean
     from kpiwatch.sources import responses
 
     src = runner.table_stream(spark, responses_path, run, lambda d: d["fetched_at"], max_files_per_trigger)
-    src = src.filter(~F.col(runner.MARKER)).drop("_event_time", runner.MARKER)
-    flat = responses.flatten_samples(src.withWatermark("fetched_at", delay))
+    src = runner.behind_watermark(runner.without_marker(src.withWatermark("_event_time", delay)))
+    flat = responses.flatten_samples(src.withColumn("fetched_at", F.col("_event_time")))
     pts = clean.normalize_labels(flat).withColumn("_lk", labels_key("labels"))
-    pts = pts.dropDuplicatesWithinWatermark(["metric", "_lk", "timestamp"]).drop("_lk")
+    # A point stays open while fetches of it follow each other; the latest one counts.
+    latest = F.max_by(F.struct("value", "labels", "fetched_at", "response_id"), F.struct("fetched_at", "response_id"))
+    pts = pts.groupBy("metric", "_lk", "timestamp", F.session_window("fetched_at", delay)).agg(latest.alias("_p"))
+    pts = pts.select("metric", "timestamp", "_p.value", "_p.labels", F.struct("_p.fetched_at", "_p.response_id").alias("_fetch"))
     pts = clean.apply_catalog(pts, catalog)
     pts = clean.series_keys(pts)
-    pts = clean.label_faults(pts, faults).select(*SAMPLE_COLUMNS)
+    pts = clean.label_faults(pts, faults).select(*SAMPLE_COLUMNS, "_fetch")
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").partitionBy("metric").parquet(f"{run.output}/batch={batch_id}")
 
-    progress = runner.drain(spark, pts, run, write, delay_s=0, flush=False)
-    spark.createDataFrame([(runner.dropped_by_watermark(progress),)], "late long").coalesce(1).write.mode(
-        "overwrite").parquet(f"{run.counts}/batch=0")
-    return runner.read_batches(spark, run.output, pts.schema).select(*SAMPLE_COLUMNS)
+    hours = int(delay.split()[0])
+    progress = runner.drain(spark, pts, run, write, delay_s=2 * 3600 * hours, margin_s=60)
+    count_dropped(spark, run, progress)
+    # A point fetched again after it was written stands in two batches.
+    written = runner.read_batches(spark, run.output, pts.schema).withColumn("_lk", labels_key("labels"))
+    return runner.latest_per_key(written, ["metric", "_lk", "timestamp"], ["_fetch"]).select(*SAMPLE_COLUMNS)
 
 
 def stream_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kpiwatch.functions.spot import LEVEL, RISK, SpotState, first_element_max
 from kpiwatch.operators import features as feat
+from kpiwatch.streaming.stateful import await_watermark, release
 
 OUT = T.StructType([
     T.StructField("kpi_id", T.StringType()),
@@ -52,6 +53,9 @@ STATE = T.StructType([
     T.StructField("cal_one", T.ArrayType(_D)), T.StructField("cal_two", T.ArrayType(_D)),
     # threshold models: t, n, peaks, mean, m2, z for the one- and two-step scores
     T.StructField("one", T.ArrayType(_D)), T.StructField("two", T.ArrayType(_D)),
+    # rows that wait for the watermark
+    T.StructField("times", T.ArrayType(_L)), T.StructField("values", T.ArrayType(_D)),
+    T.StructField("labels", T.ArrayType(_L)), T.StructField("tests", T.ArrayType(_L)),
 ])
 
 NAN = math.nan
@@ -93,16 +97,23 @@ def _unpack(v, q):
     return SpotState(float(t), int(n), int(nt), _none(mean), _none(m2), _none(z), q)
 
 
+ROW = ["timestamp", "value", "label", "is_test"]
+
+
+def _row_order(row: tuple) -> tuple:
+    """By time, then by value with missing ones last."""
+    value = _none(row[1])
+    return row[0], value is None, value or 0.0
+
+
 def _detector(s: int, h: int, p: int, alpha: float, level: float, q: float):
     weights = feat.recursive_ewma_weights(s, alpha)
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         kpi_id = key[0]
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.assign(_nullx=pdf["value"].isna()).sort_values(["timestamp", "_nullx", "value"], kind="stable")
         if state.exists:
             (pos, first_ts, period, last_ts, calibrated, xs, es, f_pos, f_val, m_pos, m_val,
-             cal_one, cal_two, one, two) = state.get
+             cal_one, cal_two, one, two, *waited) = state.get
             xs, es = [_none(v) for v in xs], [_none(v) for v in es]
             fbuf = {int(a): (NAN if b is None else b) for a, b in zip(f_pos, f_val)}
             mbuf = {int(a): (NAN if b is None else b) for a, b in zip(m_pos, m_val)}
@@ -111,12 +122,10 @@ def _detector(s: int, h: int, p: int, alpha: float, level: float, q: float):
         else:
             pos, first_ts, period, last_ts, calibrated = 0, None, None, None, False
             xs, es, fbuf, mbuf, cal_one, cal_two, one, two = [], [], {}, {}, [], [], None, None
-        out, late, prev_batch_ts = [], 0, last_ts
-        for ts, x, lab, is_test in zip(pdf["timestamp"].tolist(), pdf["value"].tolist(),
-                                       pdf["label"].tolist(), pdf["is_test"].tolist()):
-            if prev_batch_ts is not None and ts <= prev_batch_ts:
-                late += 1
-                continue
+            waited = [[]] * len(ROW)
+        out = []
+        ready, waiting, late = release(state, pdfs, list(zip(*waited)), last_ts, ROW, _row_order)
+        for ts, x, lab, is_test in ready:
             x = _none(x)
             i = pos
             if i == 0:
@@ -186,7 +195,9 @@ def _detector(s: int, h: int, p: int, alpha: float, level: float, q: float):
         state.update((pos, first_ts, period, last_ts, calibrated, xs, es,
                       fp, [None if fbuf[k] != fbuf[k] else fbuf[k] for k in fp],
                       mp, [None if mbuf[k] != mbuf[k] else mbuf[k] for k in mp],
-                      cal_one, cal_two, _pack(one), _pack(two)))
+                      cal_one, cal_two, _pack(one), _pack(two),
+                      *([_none(row[i]) for row in waiting] for i in range(len(ROW)))))
+        await_watermark(state, waiting)
         if late:
             out.append((kpi_id, None, None, None, None, None, None, None, None, "late", late))
         if out:  # training rows alone give no output
@@ -199,7 +210,7 @@ def detect_updates(rows: DataFrame, s: int = feat.S_WINDOW, h: int = feat.HALF_D
                    alpha: float = feat.ALPHA, level: float = LEVEL, q: float = RISK) -> DataFrame:
     """Streamed KPI rows (kpi_id, timestamp, value, label, is_test) to per-test-row one-
     and two-step detections, keyed by series."""
-    r = rows.select("kpi_id", F.col("timestamp").cast("long"), F.col("value").cast("double"),
+    r = rows.select("kpi_id", "_event_time", F.col("timestamp").cast("long"), F.col("value").cast("double"),
                     F.col("label").cast("int"), F.col("is_test").cast("int"))
     return r.groupBy("kpi_id").applyInPandasWithState(
-        _detector(s, h, p, alpha, level, q), OUT, STATE, "append", GroupStateTimeout.NoTimeout)
+        _detector(s, h, p, alpha, level, q), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)

@@ -80,6 +80,13 @@ def without_marker(df: DataFrame, keep=None) -> DataFrame:
     return df.filter(F.when(F.col(MARKER), F.col("_event_time").isNull()).otherwise(data))
 
 
+def behind_watermark(df: DataFrame) -> DataFrame:
+    """``df`` with columns that depend on the event time, so that conditions which later joins and
+    filters put on them are not pushed below the watermark, where they would hide the marker."""
+    timed = F.col("_event_time").isNotNull()
+    return df.select(*[F.col(c) if c == "_event_time" else F.when(timed, F.col(c)).alias(c) for c in df.columns])
+
+
 def _as_glob(path: str) -> str:
     """The stream source wants a folder or a glob; a one-match glob of the path serves a
     single-file table as well as a folder of files."""

@@ -87,6 +87,30 @@ def cart_updates(events: DataFrame) -> DataFrame:
         _cart_step, CART_OUT, CART_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+# ---- event-time order -------------------------------------------------------------------------
+
+
+def release(state, frames: Iterator[pd.DataFrame], pending: list[tuple], last_ts: int | None,
+            columns: list[str], order) -> tuple[list[tuple], list[tuple], int]:
+    """Rows of a key that the watermark has passed, in ``order``; those that still wait; and how
+    many came too late. A row is late if it isn't after the last time released before.
+
+    ``columns`` start with the time in seconds. As rows wait for the watermark, the result does
+    not depend on how a stream is cut into micro-batches."""
+    new = [row for frame in frames for row in zip(*(frame[c].tolist() for c in columns))]
+    fresh = [row for row in new if last_ts is None or row[0] > last_ts]
+    rows = sorted(pending + fresh, key=order)
+    passed = state.getCurrentWatermarkMs()
+    ready = sum(row[0] * 1000 <= passed for row in rows)
+    return rows[:ready], rows[ready:], len(new) - len(fresh)
+
+
+def await_watermark(state, waiting: list[tuple]) -> None:
+    """Wakes a key that gets no more rows once the watermark passes the first that waits."""
+    if waiting:
+        state.setTimeoutTimestamp(waiting[0][0] * 1000)
+
+
 # ---- adaptive threshold ---------------------------------------------------------------------
 
 THRESHOLD_OUT = T.StructType([
@@ -109,6 +133,8 @@ THRESHOLD_STATE = T.StructType([
     T.StructField("m2", T.DoubleType()),
     T.StructField("z", T.DoubleType()),
     T.StructField("last_ts", T.LongType()),
+    T.StructField("times", T.ArrayType(T.LongType())),
+    T.StructField("scores", T.ArrayType(T.DoubleType())),
 ])
 
 
@@ -119,26 +145,25 @@ def _opt(v):
 def _threshold_step(q: float):
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         kpi_id = key[0]
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["timestamp", "score"], kind="stable")
+        frames = list(pdfs)
         if state.exists:
             # z is kept as it was: it only moves when a peak is added, not with n
-            t, n, nt, mean, m2, z, last_ts = state.get
+            t, n, nt, mean, m2, z, last_ts, times, scores = state.get
             spot = SpotState(float(t), int(n), int(nt), _opt(mean), _opt(m2), _opt(z), q)
         else:
-            first = pdf.iloc[0]
-            last_ts = None
+            first = frames[0].iloc[0]
+            last_ts, times, scores = None, [], []
             spot = SpotState.from_model(float(first["t"]), int(first["n0"]), int(first["nt0"]),
                                         _opt(first["mean0"]), _opt(first["m20"]), q)
-        rows, late = [], 0
-        for ts, x in zip(pdf["timestamp"].tolist(), pdf["score"].tolist()):
-            if last_ts is not None and ts <= last_ts:
-                late += 1
-                continue
+        ready, waiting, late = release(state, iter(frames), list(zip(times, scores)), last_ts, ["timestamp", "score"], lambda row: row)
+        rows = []
+        for ts, x in ready:
             alarm = spot.step(x)
             rows.append((kpi_id, ts, x, alarm, spot.z, spot.n, spot.nt, spot.status, "row", None))
         if rows:
             last_ts = rows[-1][1]
-        state.update((spot.t, spot.n, spot.nt, spot.mean, spot.m2, spot.z, last_ts))
+        state.update((spot.t, spot.n, spot.nt, spot.mean, spot.m2, spot.z, last_ts, [x[0] for x in waiting], [x[1] for x in waiting]))
+        await_watermark(state, waiting)
         if late:
             rows.append((kpi_id, None, None, None, None, None, None, None, "late", late))
         if rows:
@@ -149,13 +174,13 @@ def _threshold_step(q: float):
 def threshold_updates(test_rows: DataFrame, model: DataFrame, q: float = RISK) -> DataFrame:
     """Walk streamed test scores (kpi_id, timestamp, score) through each series' adaptive
     threshold, seeded from ``model`` (kpi_id, t, n, peaks, mean, m2), a static table
-    joined to the stream. Rows at or before the series' last released time are late."""
+    joined to the stream. Rows wait for the watermark and are walked in time order."""
     m = model.select("kpi_id", F.col("t").cast("double"), F.col("n").cast("long").alias("n0"),
                      F.col("peaks").cast("long").alias("nt0"), F.col("mean").cast("double").alias("mean0"),
                      F.col("m2").cast("double").alias("m20"))
     rows = test_rows.join(m, "kpi_id")
     return rows.groupBy("kpi_id").applyInPandasWithState(
-        _threshold_step(q), THRESHOLD_OUT, THRESHOLD_STATE, "append", GroupStateTimeout.NoTimeout)
+        _threshold_step(q), THRESHOLD_OUT, THRESHOLD_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # ---- sustained error alerts -------------------------------------------------------------------

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kpiwatch.operators import detect, loadtest, monitoring, shop
@@ -68,21 +70,33 @@ def test_cart_stream_counts_out_of_order_events(spark, scratch_dir):
     assert streams.late_rows(spark, run) == 1
 
 
-def test_threshold_stream_equals_batch_in_time_ordered_batches(spark, small, scratch_dir):
+def test_threshold_stream_equals_batch(spark, small):
     path = os.path.join(small, "kpi_points.parquet")
     kpi = files.read_kpi(spark, path)
     expected = detect.adaptive_threshold(kpi)
     run = runner.new_stream_run(spark, "t_thr")
     _same(streams.threshold_stream(spark, path, run), expected)
-    raw = spark.read.parquet(path)
-    folder = _chunks(spark, raw, ["timestamp", "kpi_id", "value"], 3, f"{scratch_dir}/kpi")
-    run2 = runner.new_stream_run(spark, "t_thr_cut")
-    got = streams.threshold_stream(spark, folder, run2, max_files_per_trigger=1)
-    # rows sharing a timestamp across a cut are the only ones a stream may drop
-    late = streams.late_rows(spark, run2)
-    assert got.count() + late == expected.count()
-    if late == 0:
-        _same(got, expected)
+
+
+@pytest.mark.parametrize("cuts", [2, 5])
+def test_detections_do_not_depend_on_the_cut(spark, scratch_dir, cuts):
+    """A made-up series whose rows arrive shuffled within half a day, cut in several ways."""
+    rng = random.Random(cuts)
+    rows = [(10**9 + 600 * i, rng.gauss(10, 1) + 40 * (i % 97 == 5), 0, "s", 0, int(i >= 500)) for i in range(900) for _ in range(1 + (i % 60 == 0))]
+    kpi = spark.createDataFrame(rows, "timestamp long, value double, label int, kpi_id string, missing int, is_test int")
+    arrival = kpi.withColumn("_at", F.col("timestamp") + F.pmod(F.xxhash64("timestamp", "value"), F.lit(43200)))
+    folder = f"{scratch_dir}/kpi"
+    ranked = arrival.withColumn("_file", F.ntile(cuts).over(Window.orderBy("_at"))).drop("_at").cache()
+    run, whole = runner.new_stream_run(spark, "t_cut"), runner.new_stream_run(spark, "t_detect_cut")
+    for i in range(1, cuts + 1):
+        ranked.filter(F.col("_file") == i).drop("_file").coalesce(1).write.mode("append").parquet(folder)
+    _same(streams.threshold_stream(spark, folder, run, max_files_per_trigger=1), detect.adaptive_threshold(kpi))
+    # a restart from the checkpoint changes nothing
+    _same(streams.threshold_stream(spark, folder, run, max_files_per_trigger=1), detect.adaptive_threshold(kpi))
+    got = streams.detect_stream(spark, folder, whole, max_files_per_trigger=1).filter("detector = 'one_step'")
+    columns = ["timestamp", "value", "alarm", "status"]
+    _same(got.select(columns), detect.detect_one_step(kpi).select(columns))
+    assert streams.late_rows(spark, run) == streams.late_rows(spark, whole) == 0
 
 
 def _counter_samples(spark, start_s: int = 0):
@@ -167,6 +181,24 @@ def test_samples_stream_equals_collection_job(spark, small):
     _same(fix(got), fix(want))
 
 
+def test_samples_stream_takes_the_latest_fetch_in_any_cut(spark, small, scratch_dir):
+    """Made-up responses repeat two points with other values; an older fetch arrives last."""
+    from kpiwatch.session import read_table
+
+    start = dt.datetime(2025, 6, 7, 12)
+    body = '{"status":"success","data":{"resultType":"matrix","result":[{"metric":{"instance":"a"},"values":[[%d,"%d"]]}]}}'
+    fetches = [(0, 100, 1), (40, 100, 2), (20, 100, 3), (60, 200, 4), (50, 200, 5)]
+    schema = spark.read.parquet(os.path.join(small, "range_responses.parquet")).schema
+    rows = [(i, "up", "up", start, start, 15, start + dt.timedelta(minutes=m), 200, 1, body % (t, v)) for i, (m, t, v) in enumerate(fetches)]
+    tables = [read_table(spark, small, name) for name in ("metric_catalog", "fault_windows")]
+    for cut in (1, 5):
+        folder = f"{scratch_dir}/fetches{cut}"
+        for i in range(0, len(rows), len(rows) // cut):
+            spark.createDataFrame(rows[i : i + len(rows) // cut], schema).coalesce(1).write.mode("append").parquet(folder)
+        got = streams.collect_stream(spark, folder, *tables, runner.new_stream_run(spark, "t_fetch"), max_files_per_trigger=1)
+        assert sorted(r.value for r in got.collect()) == [2.0, 4.0]
+
+
 def test_alert_stream_on_a_grid_not_aligned_to_the_epoch(spark, scratch_dir):
     samples = _counter_samples(spark, start_s=7)
     expected = monitoring.sustained_alerts(samples)
