@@ -36,9 +36,9 @@ FLANK = (LENGTH - GRAM + 1) // 2
 ROWS = 500  # documents taken from a batch at a time
 
 # Bytes of text for each bucket, for each search for pieces, and before pieces are sent.
-BUCKET_BYTES, BLOCK_BYTES, SENT_BYTES = 16 << 20, 1 << 20, 24 << 20
+BUCKET_BYTES, BLOCK_BYTES, SENT_BYTES = 16 << 20, 1 << 20, 16 << 20
 # Bytes of pieces in one suffix array.
-SORTED_BYTES = 6 << 20
+SORTED_BYTES = 3 << 20
 PLACE_BITS = 22
 NO_ID = (1 << 63) - 1
 
@@ -62,8 +62,8 @@ def _deal(table: pa.Table, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rows of ``table``, packed for each of the ``numbers``."""
     order = np.argsort(numbers, kind="stable")
     found, starts = np.unique(numbers[order], return_index=True)
-    dealt = table.combine_chunks().take(pa.array(order))
-    blobs = [_pack(dealt.slice(start, end - start)) for start, end in zip(starts, [*starts[1:], len(order)], strict=True)]
+    table = table.combine_chunks()
+    blobs = [_pack(table.take(pa.array(order[start:end]))) for start, end in zip(starts, [*starts[1:], len(order)], strict=True)]
     yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(blobs, pa.binary())], ["number", "blob"])
 
 
