@@ -64,9 +64,17 @@ def _deal(table: pa.Table, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
     found, starts = np.unique(numbers[order], return_index=True)
     table = table.combine_chunks()
     blobs = [_pack(table.take(pa.array(order[start:end]))) for start, end in zip(starts, [*starts[1:], len(order)], strict=True)]
+    del table, order
+    _return_memory()
     yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(blobs, pa.binary())], ["number", "blob"])
 
 
+def _return_memory() -> None:
+    """Gives freed memory back to the system: workers outlive their tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))
@@ -222,6 +230,7 @@ def _repeats(blobs: list[bytes]) -> Iterator[pa.Table]:
         last = np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SORTED_BYTES)
         end = np.searchsorted(hashes, hashes[min(last, len(hashes) - 1)], side="right")
         yield _equal_strings(pieces.slice(start, end - start))
+        _return_memory()
         start = end
 
 
