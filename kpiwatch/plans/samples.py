@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.columns import labels_key
-from kpiwatch.operators import clean, monitoring, profile
+from kpiwatch.operators import clean, coverage, monitoring, profile
 from kpiwatch.session import new_run_dir, read_table
 from kpiwatch.sources import files, responses
 
@@ -32,6 +32,11 @@ def flatten_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.flatten_samples(read_table(spark, tables_dir, "range_responses")).drop("fetched_at")
 
 
+def plan_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check of a collection run: the time ranges of each query that must be fetched again."""
+    return coverage.missing_ranges(read_table(spark, tables_dir, "range_responses"))
+
+
 def keyed_samples(flat: DataFrame, catalog: DataFrame, faults: DataFrame) -> DataFrame:
     """Normalised, de-duplicated (latest fetch wins), converted, keyed and fault-labelled
     points from flattened responses."""
@@ -741,3 +746,19 @@ select timestamp, value, metric, alias, unit, labels, series_id, kpi_id, is_faul
        case when epoch_us(timestamp) <= lo + 0.75 * (hi - lo) then 1 else 0 end as is_train
 from keyed, span
 """
+
+PLAN_BACKFILL_SQL = """
+with r as (select metric, query, range_start as a, range_end as b,
+                  coalesce(http_status = 200 and json_valid(body) and case when json_valid(body) then body ->> '$.status' end = 'success', false) as ok
+           from range_responses),
+p as (select min(a) as first, max(b) as last from r),
+c as (select metric, query, a, b from r where ok and a < b
+      union all select distinct metric, query, last, last from r, p),
+g as (select metric, query, a as gap_end,
+             coalesce(max(b) over (partition by metric, query order by a, b rows between unbounded preceding and 1 preceding), first) as gap_start
+      from c, p)
+select metric, query, gap_start, gap_end,
+       cast(exists (from r where r.metric is not distinct from g.metric and r.query is not distinct from g.query and not ok
+                    and greatest(a, gap_start) < least(b, gap_end)) as int) as failed
+from g where gap_start < gap_end
+"""

@@ -7,7 +7,7 @@ A response body is ``{"status", "data": {"resultType", "result": [{"metric": {..
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_BODY_SCHEMA = (
@@ -27,6 +27,20 @@ def _epoch_to_timestamp(text):
     return F.timestamp_micros(F.round(e * F.lit(1_000_000)).cast("long"))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def succeeded() -> Column:
+    """Whether a response has status 200 and its whole body is JSON that reports success.
+
+    Parsing stops behind the first value, so text after it would go unnoticed. It can't if the
+    body is read as the only entry of a list and also as a field of an object."""
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<status: string>>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "body struct<status: string>", STRICT_JSON)
+    whole = (F.size(listed) == 1) & (F.get(listed, F.lit(0))["status"] == "success") & (field["body"]["status"] == "success")
+    return F.coalesce((F.col("http_status") == 200) & whole, F.lit(False))
+
+
 def flatten_samples(responses: DataFrame) -> DataFrame:
     """One row per (response, result entry, value pair) of successful responses whose
     value text is a number ('NaN' and infinities parse; NaN becomes NULL)."""
