@@ -37,7 +37,7 @@ LONG_RUN = re.compile(r"(.)\1{2,}")
 
 def word_shape(word: str) -> str:
     """Letters as a or A, digits as 9, each run of them once; marks stay, at most three alike."""
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word[:64])
+    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word)
     kinds = re.sub(r"([aA9])\1+", r"\1", kinds)
     return LONG_RUN.sub(r"\1\1\1", kinds)
 

@@ -28,7 +28,8 @@ STEMS = (4, 5)
 WORDS = re.compile(r"\w+").findall
 REMEMBERED_WORDS = 600_000
 
-# A high rate and a high penalty: few features matter, and those matter much.
+# A high rate and a high penalty: few features matter, and those matter much. Of 27 settings
+# these had the least log loss in threefold cross-validation inside the learning rows.
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.0
 EPOCHS = 3
 

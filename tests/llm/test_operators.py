@@ -245,3 +245,9 @@ def test_plain_messages_are_passed_on_beside_tool_calls(spark):
     found = [(r.conv_id, r.turn, *map(json.loads(r.json)["message"].get, ("role", "content"))) for r in linked if not r.call_id]
     assert found == [chat[-1], *chat[:-1]]
     assert linked[2].json == '{"message":{"content":"say \\"é\\"\\n","role":"user"}}'
+
+
+def test_every_character_of_a_long_word_shapes_it():
+    start = "ab" * 500
+    shapes = {quality.word_shape(start + end) for end in ("", "7", "!", "X", "!7")}
+    assert shapes == {"a", "a9", "a!", "aA", "a!9"}
