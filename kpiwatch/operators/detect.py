@@ -39,13 +39,12 @@ def with_train_len(df: DataFrame, key: str = "kpi_id", train_len=None) -> DataFr
 
 
 def split_by_position(kpi: DataFrame) -> DataFrame:
-    df = with_train_len(feat.with_positions(kpi))
-    return df.groupBy("kpi_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.first("train_len").alias("train_len"),
-        F.max(F.when((F.col("is_test") == 0) & (F.col("pos") >= F.col("train_len")), 1).otherwise(0))
-        .cast("int").alias("mismatch"),
-    )
+    """Rows and training rows of each series, and whether a training row lies behind the split."""
+    train = F.col("is_test") == 0
+    counted = feat.spread_positions(kpi).groupBy("kpi_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(train).alias("train_len"), F.max(F.when(train, F.col("pos"))).alias("_last"))
+    behind = F.coalesce(F.col("_last") >= F.col("train_len"), F.lit(False))
+    return counted.select("kpi_id", "rows", "train_len", behind.cast("int").alias("mismatch"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -167,13 +167,13 @@ def detection_rate_density(per_series: DataFrame, points: int = 200, column: str
 
 def series_overlay(det: DataFrame, uuids: list[str] | None = None, min_points: int = 10) -> DataFrame:
     """Rows of series with at least ``min_points`` rows, with the series' mean
-    threshold and point count (one window per series)."""
+    threshold and point count, which are aggregated first and joined back."""
     if uuids is not None:
         det = det.filter(F.col("uuid").isin(list(uuids)))
-    w = Window.partitionBy("uuid")
     thr = F.col("threshold") if "threshold" in det.columns else F.lit(None).cast("double")
-    out = det.withColumn("points", F.count(F.lit(1)).over(w)).withColumn("mean_threshold", F.avg(thr).over(w))
-    return out.filter(F.col("points") >= min_points).select(
+    series = det.groupBy(F.col("uuid").alias("_series")).agg(F.count(F.lit(1)).alias("points"), F.avg(thr).alias("mean_threshold"))
+    out = det.join(series.filter(F.col("points") >= min_points), F.col("uuid").eqNullSafe(F.col("_series")))
+    return out.select(
         "uuid", "timestamp", "value", "true_label", "predicted_anomaly", "mean_threshold", "points"
     )
 

@@ -63,7 +63,7 @@ def previous_value(df: DataFrame, key: str, ts: str, x: str, out: str,
     return df.withColumn(out, prev).drop("_rn", "_lag", "_carry", "_chunk")
 
 
-def running_state(df: DataFrame, keys: list[str], order: str, chunk: Column, largest: dict[str, Column] | None = None,
+def running_state(df: DataFrame, keys: list[str], order: str | Column, chunk: Column, largest: dict[str, Column] | None = None,
                   total: dict[str, Column] | None = None, before: bool = False) -> DataFrame:
     """Adds running maxima (``largest``) and sums (``total``) over the rows of each key up to
     each row, or ``before`` it. ``chunk`` is a number that grows with ``order``."""
