@@ -1,8 +1,7 @@
 """Calibration, tail fits, adaptive thresholds and the one- and two-step detectors.
 
-Calibration is native Spark: the exact order statistic ``t`` comes from ``row_number``
-over the scores of a series, the peaks are a filter, and the moment fit is an
-aggregate. Only the walk through a series' test rows is sequential; it runs in
+Calibration is native Spark: the exact order statistic ``t`` is narrowed down by a sketch
+and then counted, the peaks are a filter, and the moment fit is an aggregate. Only the walk through a series' test rows is sequential; it runs in
 ``mapInPandas`` over partitions hash-partitioned by the series key and sorted by
 position, with a model row in front of each series, so one shuffle feeds it and a
 task never holds more than one Arrow batch plus O(1) state per series.
@@ -50,19 +49,36 @@ def split_by_position(kpi: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # calibration
 
+# The sketch's rank error is one in SKETCH_ACCURACY; the margin is fifty times as wide.
+SKETCH_ACCURACY = 10_000
+SKETCH_MARGIN = 0.005
 
-def calibration_threshold(scores: DataFrame, key: str = "kpi_id", score: str = "score",
-                          level: float = LEVEL) -> DataFrame:
-    """Adds ``t`` (sorted scores at 0-based index floor(level n)) and ``n`` to every score row.
 
-    ``level`` keeps only its fractional part. The two windows share one sort.
-    """
+def order_statistic(scores: DataFrame, key: str = "kpi_id", score: str = "score", level: float = LEVEL) -> DataFrame:
+    """One row per series: ``n`` scores and ``t``, the one at 0-based index floor(level n) of the
+    sorted scores, ties included. ``level`` keeps only its fractional part.
+
+    No series is sorted. A mergeable quantile sketch gives two scores that surely enclose
+    ``t``, as they lie many times the sketch's error apart. Scores below them are only counted,
+    and the distinct ones between them, about a hundredth of all, are counted by value."""
     level = level - math.floor(level)
-    w = Window.partitionBy(key).orderBy(F.col(score).asc())
-    whole = Window.partitionBy(key)
-    df = scores.withColumn("_rn", F.row_number().over(w) - 1).withColumn("n", F.count(F.lit(1)).over(whole))
-    idx = F.floor(F.col("n") * F.lit(level))
-    return df.withColumn("t", F.max(F.when(F.col("_rn") == idx, F.col(score))).over(whole)).drop("_rn")
+    around = [max(level - SKETCH_MARGIN, 0.0), min(level + SKETCH_MARGIN, 1.0)]
+    ends = scores.groupBy(F.col(key).alias("_series")).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(score, around, SKETCH_ACCURACY).alias("_around"))
+    low, high = F.col("_around")[0], F.col("_around")[1]
+    near = scores.join(ends, F.col(key).eqNullSafe(F.col("_series"))).where(F.col(score) <= high)
+    # All scores below the enclosing ones count as one NULL, which comes first.
+    counts = near.groupBy("_series", "n", F.when(F.col(score) >= low, F.col(score)).alias("_score")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy("_series").orderBy(F.col("_score").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.col("_upto") > F.floor(F.col("n") * F.lit(level))
+    return counts.withColumn("_upto", F.sum("_c").over(upto)).groupBy("_series", "n").agg(F.min(F.when(reached, F.col("_score"))).alias("t"))
+
+
+def calibration_threshold(scores: DataFrame, key: str = "kpi_id", score: str = "score",
+                          level: float = LEVEL) -> DataFrame:
+    """Adds ``t`` and ``n`` of ``order_statistic`` to every score row."""
+    found = order_statistic(scores, key, score, level)
+    return scores.join(found, F.col(key).eqNullSafe(F.col("_series"))).drop("_series")
 
 
 def tail_model(scores: DataFrame, key: str = "kpi_id", score: str = "score",

@@ -104,7 +104,7 @@ def adaptive_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_one_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.detect_one_step(_kpi(spark, tables_dir), q=KPI_RISK).select(
+    return detect.detect_one_step(_kpi(spark, tables_dir), q=KPI_RISK, materialize_features=True).select(
         "kpi_id", "timestamp", "score", "alarm", "alarm_threshold", "status")
 
 
@@ -198,8 +198,8 @@ def benchmark_detections(points: DataFrame, q: float = BENCH_RISK, delay: int =
     """Period 24, half of each series calibrates; one-step for folder 2 and two-step
     for the others; delay-adjusted detections per test point."""
     b = files.benchmark_points(points).withColumn("missing", F.lit(0)).withColumnRenamed("series", "kpi_id")
-    two = detect.detect_two_step(b.filter(F.col("dir_id") != 2), q=q, period=period, train_len="half")
-    one = detect.detect_one_step(b.filter(F.col("dir_id") == 2), q=q, train_len="half")
+    two = detect.detect_two_step(b.filter(F.col("dir_id") != 2), q=q, period=period, train_len="half", materialize_features=True)
+    one = detect.detect_one_step(b.filter(F.col("dir_id") == 2), q=q, train_len="half", materialize_features=True)
     cols = ["kpi_id", "timestamp", "pos", "value", "label", "missing", "score", "alarm", "alarm_threshold", "t", "status"]
     walked = two.select(*cols).unionByName(one.select(*cols))
     return detections_from_walk(walked, delay)
