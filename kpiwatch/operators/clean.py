@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.functions.columns import (
     finite_or_null, is_usable, labels_digest, labels_key, nan_to_null, normalize_label_map,
-    uniform01, utc_hour, utc_minute, utc_weekday, uuid5_dns,
+    rename_keys, uniform01, utc_hour, utc_minute, utc_weekday, uuid5_dns,
 )
 from kpiwatch.operators.scan import carry_forward, previous_value
 from kpiwatch.session import broadcast_if_small
@@ -305,14 +305,14 @@ def prune_columns(df: DataFrame, labels: str = "labels") -> DataFrame:
     """Drop deny-listed labels, then tidy names: lower case, ':' and '.' to '_', runs of
     '_' collapsed. Works on the label map, so it needs no driver-side key listing, and
     on the frame's own column names."""
-    deny = F.array(*[F.lit(k) for k in DENY_LABELS_FIRST + DENY_LABELS_SECOND])
-    kept = F.map_filter(F.col(labels), lambda k, v: ~F.array_contains(deny, k))
-    renamed = F.transform(F.map_entries(kept), lambda e: F.struct(
-        F.regexp_replace(F.regexp_replace(F.lower(e["key"]), "[:.]", "_"), "_{2,}", "_").alias("key"),
-        e["value"].alias("value")))
-    deduped = F.filter(renamed, lambda e, i: ~F.exists(F.slice(renamed, 1, i), lambda p: p["key"] == e["key"]))
-    df = df.withColumn(labels, F.map_from_entries(deduped))
-    drop = [c for c in df.columns if c in DENY_LABELS_FIRST + DENY_LABELS_SECOND]
+    deny = DENY_LABELS_FIRST + DENY_LABELS_SECOND
+
+    def tidy(name: Column, between: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(F.lower(name), "[:.]", "_"), "_{2,}", "_")
+
+    kept = F.filter(F.map_entries(labels), lambda e: ~e["key"].isin(deny))
+    df = df.withColumn(labels, rename_keys(kept, tidy))
+    drop = [c for c in df.columns if c in deny]
     df = df.drop(*drop)
     return df.toDF(*[tidy_column_name(c) for c in df.columns])
 
