@@ -41,7 +41,7 @@ def counter_rate_stream(spark: SparkSession, samples_path: str, run: runner.Stre
                         max_files_per_trigger: int | None = None) -> DataFrame:
     src = runner.table_stream(spark, samples_path, run, lambda d: d["timestamp"], max_files_per_trigger)
     out = windows.counter_rate_windows(src)
-    runner.drain(spark, out, run, runner.batch_writer(run.output), delay_s=300, margin_s=60)
+    runner.drain(spark, out, run, runner.batch_writer(run.output), delay_s=300, margin_s=windows.RATE_BLOCK_S + 60)
     return runner.read_batches(spark, run.output, out.schema).drop("batch")
 
 

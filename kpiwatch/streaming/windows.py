@@ -8,14 +8,17 @@ aggregates are combined per micro-batch before the shuffle, as in batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.functions.columns import is_finite, labels_key
+from kpiwatch.functions.columns import is_finite, labels_key, with_value
 from kpiwatch.streaming.runner import without_marker
 
 US = 1_000_000
 
+# Counter samples stay in the state for blocks of this many seconds.
+RATE_BLOCK_S = 900
+
 
 def request_timeline(stream: DataFrame, delay: str = "10 minutes", bucket: str = "1 minute") -> DataFrame:
     """Per request label and minute: samples, mean elapsed time and failed samples.
@@ -29,30 +32,47 @@ def request_timeline(stream: DataFrame, delay: str = "10 minutes", bucket: str =
     return g.select("label", F.col("w.start").alias("bucket"), "samples", "mean_ms", "errors")
 
 
-def counter_rate_windows(stream: DataFrame, delay: str = "5 minutes", size_s: int = 60, slide_s: int = 15) -> DataFrame:
+def counter_rate_windows(stream: DataFrame, delay: str = "5 minutes", size_s: int = 60, slide_s: int = 15,
+                         block_s: int = RATE_BLOCK_S) -> DataFrame:
     """Per series (metric, label set) and window [w, w + size) sliding by ``slide``: the
     increase between consecutive samples (a drop counts as a reset to 0) over the time
     between the first and last sample. Repeated timestamps keep the largest value;
     windows with fewer than two samples give no row.
 
-    A window holds the few samples of one series within a minute, so the sorted list
-    kept per window and series is small and bounded by the scrape rate.
+    The state holds the samples of a series once per block of ``block_s`` seconds (a multiple
+    of ten slides), not once per window and sample. A block also takes the samples that its
+    last windows reach behind it. Its rows are written when the watermark passes them.
     """
     s = without_marker(stream.withWatermark("_event_time", delay), is_finite("value"))
     s = s.withColumn("_lk", labels_key("labels"))
-    g = s.groupBy(F.window("_event_time", f"{size_s} seconds", f"{slide_s} seconds").alias("w"), "metric", "_lk").agg(
+    block = F.window("_event_time", f"{block_s + size_s - slide_s} seconds", f"{block_s} seconds")
+    g = s.groupBy(block.alias("b"), "metric", "_lk").agg(
         F.first("labels").alias("labels"),
         F.collect_list(F.struct(F.unix_micros("_event_time").alias("u"), F.col("value").alias("v"))).alias("_pts"),
     )
-    # sort by time, then value, and keep the last point of each repeated time (the largest value)
-    pts = F.array_sort(F.col("_pts"))
-    g = g.withColumn("_pts", F.filter(pts, lambda p, i: (i == F.size(pts) - 1) | (F.get(pts, i + 1)["u"] != p["u"])))
-    at = lambda i: F.get(F.col("_pts"), i)["v"]
-    inc = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size("_pts") - 1, F.lit(1))), F.lit(0.0),
-        lambda acc, i: acc + F.coalesce(F.when(at(i) >= at(i - 1), at(i) - at(i - 1)).otherwise(at(i)), F.lit(0.0)),
-    )
-    span = (F.element_at("_pts", -1)["u"] - F.element_at("_pts", 1)["u"]) / F.lit(float(US))
-    g = g.filter(F.size("_pts") >= 2)
-    return g.select("metric", "labels", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    (inc / span).alias("rate"))
+    # of a repeated time, the last point has the largest value
+    last = lambda pts: F.filter(pts, lambda p, i: F.coalesce(F.get(pts, i + 1)["u"] != p["u"], F.lit(True)))
+
+    def ten_windows(points: Column, start: Column) -> Column:
+        near = F.filter(points, lambda p: (p["u"] >= start) & (p["u"] < start + (9 * slide_s + size_s) * US))
+        return with_value(near, lambda near: F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: _window_rate(
+            near, start + k * (slide_s * US), size_s * US)))
+
+    tens = F.sequence(F.lit(0), F.lit(block_s // (10 * slide_s) - 1))
+    rates = with_value(F.sort_array("_pts"), lambda pts: with_value(last(pts), lambda points: F.flatten(F.transform(
+        tens, lambda j: ten_windows(points, F.unix_micros("b.start") + j * (10 * slide_s * US))))))
+    g = g.select("metric", "labels", F.explode(rates).alias("r")).where("r.rate is not null")
+    return g.select("metric", "labels", F.timestamp_micros("r.start").alias("window_start"),
+                    F.timestamp_micros(F.col("r.start") + size_s * US).alias("window_end"), "r.rate")
+
+
+def _window_rate(points: Column, start: Column, size: int) -> Column:
+    """``start`` and the rate of the points in [start, start + size), NULL for fewer than two."""
+    def rate(inside: Column) -> Column:
+        steps = F.zip_with(F.slice(inside, 1, F.size(inside) - 1), F.slice(inside, 2, F.size(inside)), lambda a, b: F.when(
+            b["v"] >= a["v"], b["v"] - a["v"]).otherwise(b["v"]))
+        span = (F.element_at(inside, -1)["u"] - F.element_at(inside, 1)["u"]) / F.lit(float(US))
+        return F.when(F.size(inside) >= 2, F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / span)
+
+    inside = F.filter(points, lambda p: (p["u"] >= start) & (p["u"] < start + size))
+    return F.struct(start.alias("start"), with_value(inside, rate).alias("rate"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kpiwatch.operators import detect, loadtest, monitoring, shop
 from kpiwatch.plans import streams
 from kpiwatch.sources import files
-from kpiwatch.streaming import runner
+from kpiwatch.streaming import runner, windows
 
 
 def _same(a, b):
@@ -208,3 +208,19 @@ def test_alert_stream_on_a_grid_not_aligned_to_the_epoch(spark, scratch_dir):
     run = runner.new_stream_run(spark, "t_alert7")
     origin = int(dt.datetime(2024, 5, 6, 8, 0, 7, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     _same(streams.sustained_alerts_stream(spark, folder, run, origin_us=origin), expected)
+
+
+def test_counter_rate_keeps_each_sample_about_once(spark, scratch_dir):
+    samples = spark.range(480).select(
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 15).alias("timestamp"), F.col("id").cast("double").alias("value"),
+        F.lit("requests_total").alias("metric"), F.create_map(F.lit("pod"), F.lit("a")).alias("labels"))
+    samples.coalesce(1).write.parquet(f"{scratch_dir}/counter")
+    # the last sample lies within a block
+    rates = streams.counter_rate_stream(spark, f"{scratch_dir}/counter", runner.new_stream_run(spark, "t_counter_rate"))
+    assert rates.count() == 481 and rates.where("abs(rate - 1 / 15d) > 1e-12").count() == 0
+    run = runner.new_stream_run(spark, "t_counter_state")
+    source = runner.table_stream(spark, f"{scratch_dir}/counter", run, lambda d: d["timestamp"])
+    out = windows.counter_rate_windows(source)
+    progress = runner.drain(spark, out, run, runner.batch_writer(run.output), delay_s=300, margin_s=1800)
+    # two hours of one series take a state row per block, not one per window
+    assert max(s["numRowsTotal"] for p in progress for s in p["stateOperators"]) <= 10
