@@ -204,15 +204,10 @@ def collect_stream(spark: SparkSession, responses_path: str, catalog: DataFrame,
 
     src = runner.table_stream(spark, responses_path, run, lambda d: d["fetched_at"], max_files_per_trigger)
     src = runner.behind_watermark(runner.without_marker(src.withWatermark("_event_time", delay)))
-    flat = responses.flatten_samples(src.withColumn("fetched_at", F.col("_event_time")))
-    pts = clean.normalize_labels(flat).withColumn("_lk", labels_key("labels"))
-    # A point stays open while fetches of it follow each other; the latest one counts.
-    latest = F.max_by(F.struct("value", "labels", "fetched_at", "response_id"), F.struct("fetched_at", "response_id"))
-    pts = pts.groupBy("metric", "_lk", "timestamp", F.session_window("fetched_at", delay)).agg(latest.alias("_p"))
-    pts = pts.select("metric", "timestamp", "_p.value", "_p.labels", F.struct("_p.fetched_at", "_p.response_id").alias("_fetch"))
-    pts = clean.apply_catalog(pts, catalog)
-    pts = clean.series_keys(pts)
-    pts = clean.label_faults(pts, faults).select(*SAMPLE_COLUMNS, "_fetch")
+    hours = clean.normalize_labels(responses.series_hours(src.withColumn("fetched_at", F.col("_event_time"))))
+    # A series' hour stays open while fetches of it follow each other; of each point the latest one counts.
+    merged = responses.latest_points(hours, F.session_window("fetched_at", delay))
+    pts = sample_jobs.keyed_samples(merged, catalog, faults).select(*SAMPLE_COLUMNS, "_fetch")
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").partitionBy("metric").parquet(f"{run.output}/batch={batch_id}")
