@@ -50,6 +50,17 @@ def split_pieces(text: str) -> list[str]:
     return (EXACT_PATTERN if any(char in text for char in DIFFERENT) else FAST_PATTERN).findall(text)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: its Latin-1 character if
+    that can be seen, else the next one from U+0100 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in seen]
+    return {byte: chr(byte) for byte in seen} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class PieceIds(dict):
     """Ids of pieces as little-endian unsigned 32-bit integers, encoded when first asked for."""
 
@@ -58,9 +69,15 @@ class PieceIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # A piece needs no further splitting, so the library's BPE model takes it as it is.
+        self.tokenize = self.tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if piece.isascii() and piece.isprintable():
+            spelled = piece.replace(" ", BYTE_LETTERS[32])
+        else:
+            spelled = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = array("I", [token.id for token in self.tokenize(spelled)]).tobytes()
         self[piece] = ids
         return ids
 
