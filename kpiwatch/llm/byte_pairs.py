@@ -1,20 +1,16 @@
-"""Byte-level BPE written as Spark expressions.
+"""Byte-level BPE by a table of ranks, and back.
 
-A task cuts texts by the vocabulary's split pattern. Higher-order functions then fold each
-distinct piece, an array of its bytes' tokens: in every step the adjacent pair whose union has the lowest rank
-becomes one token, the leftmost at a tie, until no pair is in the vocabulary. The ranks of
-all pairs stay beside the tokens, so a merge looks up two new ones. Decoding concatenates the
-tokens' bytes. Last, texts are put together from their pieces, a block of texts at a time.
+A task cuts texts by the vocabulary's split pattern. In each distinct piece, the adjacent pair of
+tokens whose union has the lowest rank becomes one token, the leftmost at a tie, until no pair is
+in the vocabulary. Decoding concatenates the tokens' bytes. Last, texts are put together from
+their pieces, a block of texts at a time.
 
-Most pieces are common ones. The pieces of a sample of the documents are folded first and
-given to all tasks, at most KNOWN_PIECES of them; a block folds only the pieces that these
-lack. So the sample decides how often a piece is folded, never the result.
+Most pieces are common ones. The pieces of a sample of the documents are merged first and
+given to all tasks, at most KNOWN_PIECES of them; a block merges only the pieces that these
+lack. So the sample decides how often a piece is merged, never the result.
 
-The rank map is a literal. Spark searches a map from its start, so the map is dealt into
-an array of small slots by a hash of the pair.
-
-A fold takes time with the square of a piece's length. So unbroken strings of over HEAP_BYTES
-come to it merged already, by the same rule, with a heap of pairs.
+Searching all pairs for the lowest rank takes time with the square of a piece's length. So in
+strings of over HEAP_BYTES a heap of pairs finds it.
 
 Defined cases: null and empty texts have no tokens. Rows that
 repeat a doc_id, and rows without one, are encoded like all others. Other columns are not read.
@@ -36,12 +32,11 @@ from pyspark.sql import functions as F
 
 from kpiwatch.llm.encoder import split_pieces
 
-SLOTS = 1 << 16
 BLOCK_CHARS = 1_000_000
 KNOWN_PIECES = 250_000
 SAMPLED_DOCS = 20_000
-HEAP_BYTES = 2_000
-BLOCK = "doc_ids array<long>, texts array<binary>, pieces array<array<int>>"
+HEAP_BYTES = 200
+BLOCK = "doc_ids array<long>, texts array<binary>, tokens array<array<int>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,11 +45,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _starting_tokens(piece: str, ranks: dict[bytes, int]) -> list[int]:
-    """The tokens that a fold starts from: single bytes, or those of a very long piece merged."""
+def _tokens(piece: str, ranks: dict[bytes, int]) -> list[int]:
+    """The ranks of a piece's tokens."""
     data = piece.encode()
-    if len(data) <= HEAP_BYTES:
-        return [ranks[data[i : i + 1]] for i in range(len(data))]
+    if data in ranks:
+        return [ranks[data]]
+    if len(data) > HEAP_BYTES:
+        return _tokens_by_heap(data, ranks)
+    none = len(ranks) + 1_000_000_000
+    parts = [data[i : i + 1] for i in range(len(data))]
+    pairs = [ranks.get(data[i : i + 2], none) for i in range(len(data) - 1)]
+    while pairs and (lowest := min(pairs)) != none:
+        at = pairs.index(lowest)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return [ranks[part] for part in parts]
+
+
+def _tokens_by_heap(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     ends, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
 
     def pair(start: int) -> tuple[int, int, int] | None:
@@ -83,75 +95,19 @@ def _starting_tokens(piece: str, ranks: dict[bytes, int]) -> list[int]:
     return tokens
 
 
-def _slot(left, right):
-    return (left * 7919 + right * 31) % SLOTS
-
-
 def _once(value: Column, use) -> Column:
     """Names a value for a lambda, so that it is computed once."""
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _rank_slots(ranks: dict[bytes, int]) -> Column:
-    """Literal array of slots; each has packed pairs of ranks, and the ranks of their unions."""
-    slots: list[dict[str, list[int]]] = [{"pairs": [], "ranks": []} for _ in range(SLOTS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                slot = slots[_slot(left, right)]
-                slot["pairs"].append(left << 20 | right)
-                slot["ranks"].append(rank)
-    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<struct<pairs:array<bigint>,ranks:array<int>>>")
-
-
-def _fold(piece: Column, slots: Column) -> Column:
-    """The ranks of a piece's tokens, from those it starts with."""
-
-    def pair_rank(left: Column, right: Column) -> Column:
-        """The rank of two tokens' union; null if there is none, or at either end."""
-        slot = F.get(slots, _slot(left, right))
-        return F.get(slot["ranks"], (F.array_position(slot["pairs"], left.cast("long") * (1 << 20) + right) - 1).cast("int"))
-
-    def merge(state: Column, _token: Column) -> Column:
-        tokens, ranks = state["tokens"], state["ranks"]
-
-        def apply(rank: Column) -> Column:
-            def at(place: Column) -> Column:
-                return F.struct(
-                    F.concat(F.slice(tokens, 1, place - 1), F.array(rank), F.slice(tokens, place + 2, F.size(tokens))).alias("tokens"),
-                    F.concat(
-                        F.slice(ranks, 1, place - 2),
-                        F.array(pair_rank(F.get(tokens, place - 2), rank), pair_rank(rank, F.get(tokens, place + 1))),
-                        F.slice(ranks, place + 2, F.size(ranks)),
-                    ).alias("ranks"),
-                )
-
-            return F.when(rank.isNull(), state).otherwise(_once(F.array_position(ranks, rank).cast("int"), at))
-
-        return _once(F.array_min(ranks), apply)
-
-    # A null token at both ends gives every pair a neighbour.
-    none = F.array(F.lit(None).cast("int"))
-
-    def first(tokens: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), F.size(tokens) - 2), lambda i: pair_rank(F.get(tokens, i), F.get(tokens, i + 1)))
-        return F.struct(tokens.alias("tokens"), pairs.alias("ranks"))
-
-    start = F.concat(none, piece, none)
-    return F.aggregate(piece, _once(start, first), merge, lambda state: F.array_compact(state["tokens"]))
-
-
-def _folded(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``blocks`` with the tokens of each of their pieces, and the bytes that those stand for."""
+def _decoded(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``blocks`` with the bytes that the tokens of each of their pieces stand for."""
     by_rank = [base64.b64encode(token).decode() for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
     token_bytes = F.from_json(F.lit(json.dumps(by_rank)), "array<binary>")
-    tokens = _once(_rank_slots(ranks), lambda slots: F.transform("pieces", lambda piece: _fold(piece, slots)))
-    decoded = _once(
+    return blocks.withColumn("decoded", _once(
         token_bytes,
         lambda stored: F.transform("tokens", lambda ids: F.aggregate(ids, F.lit(b""), lambda done, rank: F.concat(done, F.get(stored, rank)))),
-    )
-    return blocks.withColumn("tokens", tokens).withColumn("decoded", decoded)
+    ))
 
 
 def _sampled_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,15 +121,15 @@ def _known_pieces(texts: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
     sample = texts.select("text").sample(min(1.0, SAMPLED_DOCS / max(1, texts.count())), seed=1)
     counts = sample.mapInArrow(_sampled_pieces, "piece string, n long").where(F.length("piece") < 30).groupBy("piece").agg(F.sum("n").alias("n"))
     common = counts.where("n > 1").orderBy(F.desc("n"), "piece").limit(KNOWN_PIECES).select("piece")
-    lists = common.repartition(64).mapInArrow(_as_tokens(ranks), "piece string, pieces array<array<int>>")
-    return _folded(lists, ranks).select("piece", F.get("tokens", 0).alias("tokens"), F.get("decoded", 0).alias("decoded")).toArrow()
+    lists = common.repartition(64).mapInArrow(_as_tokens(ranks), "piece string, tokens array<array<int>>")
+    return _decoded(lists, ranks).select("piece", F.get("tokens", 0).alias("tokens"), F.get("decoded", 0).alias("decoded")).toArrow()
 
 
 def _as_tokens(ranks: dict[bytes, int]):
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [[_starting_tokens(piece, ranks)] for piece in batch["piece"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array(tokens, pa.list_(pa.list_(pa.int32())))], ["piece", "pieces"])
+            tokens = [[_tokens(piece, ranks)] for piece in batch["piece"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array(tokens, pa.list_(pa.list_(pa.int32())))], ["piece", "tokens"])
 
     return start
 
@@ -191,8 +147,8 @@ def _cut_blocks(known: list[str], ranks: dict[bytes, int]):
                 found = [new.setdefault(piece, len(places) + len(new)) if at is None else at for piece, at in zip(pieces, found, strict=True)]
             texts.append(np.array(found, np.int32).tobytes())
         types = [pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int32()))]
-        columns = [pa.array([x], t) for x, t in zip((ids, texts, [_starting_tokens(x, ranks) for x in new]), types, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_ids", "texts", "pieces"])
+        columns = [pa.array([x], t) for x, t in zip((ids, texts, [_tokens(x, ranks) for x in new]), types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_ids", "texts", "tokens"])
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {piece: place for place, piece in enumerate(known)}
@@ -263,4 +219,4 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     known = _known_pieces(texts, ranks).combine_chunks()
     tokens, decoded = (pa.concat_arrays(known[name].chunks or [pa.array([], kind)]) for name, kind in (("tokens", pa.list_(pa.int32())), ("decoded", pa.binary())))
     blocks = texts.mapInArrow(_cut_blocks(known["piece"].to_pylist(), ranks), BLOCK)
-    return _folded(blocks, ranks).drop("pieces").mapInArrow(_join_blocks(tokens, decoded), "doc_id long, ids array<int>, decoded binary")
+    return _decoded(blocks, ranks).mapInArrow(_join_blocks(tokens, decoded), "doc_id long, ids array<int>, decoded binary")
