@@ -184,6 +184,23 @@ class SpotState:
             self.n += 1
         return 0
 
+    def walk(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Alarms and thresholds (NaN for none) after each of many scores, as ``step`` gives them.
+        Scores above neither t nor z only count, so all up to the next higher one are taken at once."""
+        alarms, thresholds, at = np.zeros(len(scores), dtype=np.int32), np.full(len(scores), np.nan), 0
+        while at < len(scores):
+            low = self.t if self.z is None else min(self.t, self.z)
+            above = np.flatnonzero(scores[at:] > low)
+            end = at + int(above[0]) if above.size else len(scores)
+            if self.z is not None:
+                thresholds[at:end] = self.z
+            self.n += end - at
+            if end < len(scores):
+                alarms[end] = self.step(float(scores[end]))
+                thresholds[end] = math.nan if self.z is None else self.z
+            at = end + 1
+        return alarms, thresholds
+
     @property
     def status(self) -> str:
         return "ok" if self.z is not None else "too_few_peaks"

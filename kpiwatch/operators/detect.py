@@ -1,10 +1,11 @@
 """Calibration, tail fits, adaptive thresholds and the one- and two-step detectors.
 
 Calibration is native Spark: the exact order statistic ``t`` is narrowed down by a sketch
-and then counted, the peaks are a filter, and the moment fit is an aggregate. Only the walk through a series' test rows is sequential; it runs in
-``mapInPandas`` over partitions hash-partitioned by the series key and sorted by
-position, with a model row in front of each series, so one shuffle feeds it and a
-task never holds more than one Arrow batch plus O(1) state per series.
+and then counted, the peaks are a filter, and the moment fit is an aggregate. Only the walk
+through a series' test rows is sequential; it runs over partitions hash-partitioned by the
+series key and sorted by position, with a model row in front of each series, so one shuffle
+feeds it. A task holds one Arrow batch, the state of a threshold and, for the two-step
+detector, the last few periods of one series.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiwatch.functions.baseline import DailyBaseline, floats, stretches
 from kpiwatch.functions.columns import is_usable
-from kpiwatch.functions.spot import LEVEL, RISK, SpotState, first_element_max, mle_fit
+from kpiwatch.functions.spot import LEVEL, RISK, SpotState, mle_fit
 from kpiwatch.operators import features as feat
 
 # ---------------------------------------------------------------------------------------
@@ -85,16 +88,15 @@ def tail_model(scores: DataFrame, key: str = "kpi_id", score: str = "score",
                level: float = LEVEL, q: float = RISK) -> DataFrame:
     """One row per series with scores: t, n, peaks, mean and m2 of the excesses,
     the moment fit (gamma, sigma), the alarm threshold z and a status."""
-    cal = calibration_threshold(scores, key, score, level)
-    y = F.when(F.col(score) > F.col("t"), F.col(score) - F.col("t"))
-    m = cal.groupBy(key).agg(
-        F.first("t").alias("t"),
-        F.first("n").cast("long").alias("n"),
-        F.count(y).alias("peaks"),
-        F.avg(y).alias("mean"),
-        (F.var_pop(y) * F.count(y)).alias("m2"),
-        F.var_samp(y).alias("v"),
-    )
+    found = order_statistic(scores, key, score, level)
+    above = scores.join(found, F.col(key).eqNullSafe(F.col("_series")) & (F.col(score) > F.col("t")))
+    # Added up in order, so that the last digits do not depend on how the rows were spread.
+    ordered = above.select("_series", (F.col(score) - F.col("t")).alias("_y")).repartition("_series").sortWithinPartitions("_series", "_y")
+    y = F.col("_y")
+    moments = ordered.groupBy(F.col("_series").alias("_of")).agg(
+        F.count(y).alias("peaks"), F.avg(y).alias("mean"), (F.var_pop(y) * F.count(y)).alias("m2"), F.var_samp(y).alias("v"))
+    m = found.join(moments, F.col("_series").eqNullSafe(F.col("_of")), "left").select(
+        F.col("_series").alias(key), "t", F.col("n").cast("long").alias("n"), F.coalesce("peaks", F.lit(0)).alias("peaks"), "mean", "m2", "v")
     ratio = F.col("mean") * F.col("mean") / F.col("v")
     ok = (F.col("peaks") >= 2) & (F.col("v") > 0)
     m = m.withColumn("gamma", F.when(ok, (F.lit(1.0) - ratio) / 2)).withColumn(
@@ -324,80 +326,51 @@ TWO_STEP_SCHEMA = T.StructType([
 PASS = ["value", "label", "missing"]
 
 
-def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
-    """Recomputes M and S along the series so that an alarm at row a erases F[a] from
-    every later baseline: M[a-h] is recomputed at once and later maxima skip it."""
-    nan = math.nan
+STATUSES = pa.array(["ok", "too_few_peaks", "too_short", "bad_period"])
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        state = None
-        fbuf = mbuf = None
-        L = train_len = ss_idx = None
-        bad = None
-        for pdf in batches:
-            out = {k: [] for k in TWO_STEP_SCHEMA.fieldNames()}
-            keys = pdf["kpi_id"].tolist()
-            kinds = pdf["kind"].tolist()
-            cols = {c: pdf[c].tolist() for c in ["timestamp", "pos", "f", "train_len", "period", *PASS, *MODEL_COLS]}
-            for i, key in enumerate(keys):
+
+def _two_step_walker(s: int, h: int, p: int, q: float, estimator: str):
+    """Scores the test rows of each series and walks them through its threshold. An alarm erases
+    its row's F before that enters the baseline, so no later score is measured against it."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state, baseline, begun = None, None, None, False
+        for batch in batches:
+            kind, pos, f, train_len, period = (floats(batch[c]) for c in ("kind", "pos", "f", "train_len", "period"))
+            score, threshold, t = (np.full(len(f), np.nan) for _ in range(3))
+            alarm, status = np.zeros(len(f), dtype=np.int32), np.full(len(f), STATUSES.index("too_short").as_py())
+            for start, end in stretches(batch["kpi_id"]):
+                key = batch["kpi_id"][start].as_py()
                 if key != current:
-                    current, state, bad = key, None, None
-                    fbuf = {}
-                    mbuf = {}
-                if kinds[i] == 0:
-                    state = SpotState.from_model(cols["t"][i], cols["n0"][i], cols["nt0"][i],
-                                                 _none(cols["mean0"][i]), _none(cols["m20"][i]), q, estimator)
-                    continue
-                pos = int(cols["pos"][i])
-                if bad is None:
-                    per = _none(cols["period"][i])
-                    L = None if per is None else int(per)
-                    train_len = int(cols["train_len"][i])
-                    bad = L is None or L <= h
-                    ss_idx = None if bad else 2 * s + h + L * (p - 1)
-                fv = _none(cols["f"][i])
-                fbuf[pos] = nan if fv is None else fv
-                fbuf.pop(pos - 2 * h - 1, None)
-                if pos >= 2 * s + 2 * h:
-                    mbuf[pos - h] = first_element_max(fbuf.get(j, nan) for j in range(pos - 2 * h, pos + 1))
-                score = None
-                if not bad:
-                    mbuf.pop(pos - h - (p - 1) * L - 1, None)
-                    if pos >= ss_idx:
-                        lags = [mbuf.get(pos - k * L, nan) for k in range(1, p)]
-                        lags = [v for v in lags if v == v]
-                        cur = fbuf[pos]
-                        if lags and cur == cur:
-                            score = max(cur - max(lags), 0.0)
-                if pos < train_len:
+                    current, state, baseline, begun = key, None, None, False
+                if kind[start] == 0:
+                    state = SpotState.from_model(*(_none(batch[c][start].as_py()) for c in MODEL_COLS), q, estimator)
+                    start += 1
+                    if start == end:
+                        continue
+                if not begun:
+                    begun = True
+                    baseline = DailyBaseline(s, h, p, int(period[start]), int(pos[start])) if period[start] > h else None
+                if baseline is None:
+                    status[start:end] = STATUSES.index("bad_period").as_py()
                     continue
-                if bad:
-                    alarm, z, status = 0, None, "bad_period"
-                elif state is None:
-                    alarm, z, status = 0, None, "too_short"
-                else:
-                    alarm = state.step(nan if score is None else score)
-                    z, status = state.z, state.status
-                    if alarm:
-                        fbuf[pos] = nan
-                        if pos >= 2 * s + 2 * h:
-                            mbuf[pos - h] = first_element_max(fbuf.get(j, nan) for j in range(pos - 2 * h, pos + 1))
-                out["kpi_id"].append(key)
-                out["timestamp"].append(cols["timestamp"][i])
-                out["pos"].append(pos)
-                v = _none(cols["value"][i])
-                out["value"].append(None if v is None else float(v))
-                for c in ("label", "missing"):
-                    v = _none(cols[c][i])
-                    out[c].append(None if v is None else int(v))
-                out["score"].append(score)
-                out["alarm"].append(alarm)
-                out["alarm_threshold"].append(z)
-                out["t"].append(None if state is None else state.t)
-                out["status"].append(status)
-            if out["kpi_id"]:  # batches of calibration rows alone give no output
-                yield pd.DataFrame(out, columns=TWO_STEP_SCHEMA.fieldNames())
+                if state is not None:
+                    t[start:end] = state.t
+                test = min(end, start + max(int(train_len[start] - pos[start]), 0))
+                for first, last in ((start, test), (test, end)):
+                    for at in range(first, last, baseline.size):
+                        block = slice(at, min(at + baseline.size, last))
+                        if first == test:
+                            score[block] = baseline.scores(f[block])
+                            if state is not None:
+                                alarm[block], threshold[block] = state.walk(score[block])
+                                status[block] = np.isnan(threshold[block])
+                                f[block][alarm[block] == 1] = np.nan
+                        baseline.add(f[block])
+            columns = {c: batch[c] for c in ("kpi_id", "timestamp", "pos", *PASS)} | {
+                "score": pa.array(score, from_pandas=True), "alarm": pa.array(alarm),
+                "alarm_threshold": pa.array(threshold, from_pandas=True), "t": pa.array(t, from_pandas=True),
+                "status": STATUSES.take(pa.array(status))}
+            yield pa.RecordBatch.from_pydict({c: columns[c] for c in TWO_STEP_SCHEMA.fieldNames()}).filter(pa.array(pos >= train_len))
     return walk
 
 
@@ -418,20 +391,19 @@ def detect_at_risks(kpi: DataFrame, risks: list[float], materialize_features: bo
     as the risk only decides how far above the peaks an alarm begins."""
     if p < 2:
         raise ValueError("p must be at least 2")
-    df = feat.periodic_features(kpi.withColumnRenamed(key, "kpi_id"), s=s, h=h, p=p, period=period)
-    df = with_train_len(df, train_len=train_len)
+    df = feat.with_positions(kpi.withColumnRenamed(key, "kpi_id"))
+    df = feat.period_column(df) if period is None else df.withColumn("period", F.lit(period))
+    df = feat.detector_features(with_train_len(df, train_len=train_len), s, h, p)
     if materialize_features:
         from kpiwatch.session import materialize
 
         df = materialize(df)
-    cal = df.filter(
-        (F.col("pos") < F.col("train_len")) & F.col("score").isNotNull() & (F.col("period") > h)
-    )
-    model = tail_model(cal.select("kpi_id", "score"), level=level)
-    rows = df.filter(F.col("pos") >= 2 * s).select(
-        "kpi_id", F.lit(1).alias("kind"), F.col("timestamp").cast("long"), F.col("pos").cast("long"),
-        F.col("fluctuation").alias("f"), F.col("train_len").cast("long"), F.col("period").cast("long"),
-        F.col("x").alias("value"), F.col("label").cast("int"), F.col("missing").cast("int"),
+    model = tail_model(df.filter(F.col("score").isNotNull()).select("kpi_id", "score"), level=level)
+    # Of the training rows, the walk needs those that the first test row is measured against.
+    looked_back = F.when(F.col("period") > h, F.col("period") * (p - 1) + h).otherwise(0)
+    rows = df.filter((F.col("pos") >= 2 * s) & (F.col("pos") >= F.col("train_len") - F.coalesce(looked_back, F.lit(0)))).select(
+        "kpi_id", F.lit(1).alias("kind"), "timestamp", "pos", F.col("fluctuation").alias("f"), "train_len", "period",
+        F.col("x").alias("value"), "label", "missing",
         *[F.lit(None).cast(t).alias(c) for c, t in zip(MODEL_COLS, ["double", "long", "long", "double", "double"])],
     )
     mrows = _model_rows(model.select("kpi_id", "t", "n", "peaks", "mean", "m2")).drop("score").select(
@@ -441,7 +413,7 @@ def detect_at_risks(kpi: DataFrame, risks: list[float], materialize_features: bo
         F.lit(None).cast("int").alias("missing"), *MODEL_COLS,
     )
     both = mrows.unionByName(rows).repartition("kpi_id").sortWithinPartitions("kpi_id", "kind", "pos")
-    walks = [both.mapInPandas(_two_step_walker(s, h, p, risk, estimator), TWO_STEP_SCHEMA) for risk in risks]
+    walks = [both.mapInArrow(_two_step_walker(s, h, p, risk, estimator), TWO_STEP_SCHEMA) for risk in risks]
     return [walked.withColumnRenamed("kpi_id", key) for walked in walks]
 
 
