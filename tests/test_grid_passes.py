@@ -1,8 +1,9 @@
-"""The KPI preparation sorts and moves the rows no more often than needed."""
+"""The KPI preparation and its detections sort and move the rows no more often than needed."""
 
 from __future__ import annotations
 
 from kpiwatch.operators import grid
+from kpiwatch.plans import kpi as plans
 
 SCHEMA = "timestamp long, value double, label int, kpi_id string, missing int, is_test int"
 
@@ -22,3 +23,10 @@ def test_regular_rows_are_gridded_without_another_sort(spark):
     full = grid.complete_grid(base)
     assert "Window" not in _plan(full) and "Exchange hashpartitioning" not in _plan(full)
     assert sorted(r.timestamp // 3600 for r in full.collect()) == list(range(400))
+
+
+def test_detections_are_dealt_by_series_only(spark):
+    found = plans.kpi_detections(_rows(spark))
+    after_walk = _plan(found).split("MapInArrow")[0]
+    assert after_walk.count("Exchange hashpartitioning") == 1
+    assert found.count() == 200
