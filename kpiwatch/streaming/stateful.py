Carts from a stream: one plain frame per user (stream_cart_state)

Symptom: Keeping carts took 4101 CPU seconds per GB of shop events, nearly all of it in Python.
Evidence: Of 4204 task seconds per GB, Python took 3803: each user's few events were joined, sorted and returned through several pandas frames.
Fix: Spark's built-ins decide what each event does to a cart; the per-user step sorts only positions, skips what a reset wipes out and makes one frame of one block.
Effect: at 1 GB of input CPU 1067 -> 847 s, shuffle 0.21 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5013 -> 3710 s, shuffle 1.44 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 1014 -> 924 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from kpiwatch.functions.columns import is_finite, labels_key
 from kpiwatch.functions.spot import RISK, SpotState
 from kpiwatch.operators import monitoring
+from kpiwatch.operators.shop import CART_RESETS
 from kpiwatch.streaming.runner import without_marker
 
 US = 1_000_000
@@ -43,46 +44,46 @@ CART_STATE = T.StructType([
 ])
 
 
+CART_COLUMNS = pd.Index(CART_OUT.fieldNames())
+
+
 def _cart_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Most users have few events, so the time goes into pandas objects, not into rows: it makes one
+    frame per user, of a single block of objects."""
     user = key[0]
-    if state.exists:
-        last_seq, products, quantities = state.get
-        cart = dict(zip(products, quantities))
-    else:
-        last_seq, cart = None, {}
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-    late = 0
-    for seq, action, product, qty in zip(pdf["seq"], pdf["action"], pdf["product_id"], pdf["quantity"]):
-        seq = int(seq)
-        if last_seq is not None and seq < last_seq:
-            late += 1
-            continue
-        last_seq = seq
-        if action == "add_item":
-            if product is None or qty is None or pd.isna(qty) or not 1 <= int(qty) <= 10:
-                continue
-            cart[product] = cart.get(product, 0) + int(qty)
-        elif action in ("empty_cart", "place_order"):
+    last_seq, products, quantities = state.get if state.exists else (None, [], [])
+    cart = dict(zip(products, quantities))
+    frames = list(pdfs)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seq = events["seq"].to_numpy()
+    late = 0 if last_seq is None else int((seq < last_seq).sum())
+    order = seq.argsort(kind="stable")[late:]
+    if order.size:
+        last_seq = int(seq[order[-1]])
+        added = events["added"].to_numpy()[order]
+        resets = np.flatnonzero(added == 0)
+        if resets.size:
             cart = {}
-    state.update((last_seq, list(cart.keys()), [int(v) for v in cart.values()]))
-    if cart:
-        out = pd.DataFrame({"user_id": user, "product_id": list(cart.keys()),
-                            "quantity": [int(v) for v in cart.values()], "items": len(cart),
-                            "kind": "item", "late": None})
-    else:
-        out = pd.DataFrame({"user_id": [user], "product_id": [None], "quantity": [None], "items": [0],
-                            "kind": ["empty"], "late": [None]})
+            order, added = order[resets[-1] + 1:], added[resets[-1] + 1:]
+        for product, quantity in zip(events["product_id"].to_numpy()[order], added.tolist()):
+            if quantity > 0:
+                cart[product] = cart.get(product, 0) + quantity
+    state.update((last_seq, list(cart.keys()), list(cart.values())))
+    rows = [(user, product, quantity, len(cart), "item", None) for product, quantity in cart.items()]
+    rows = rows or [(user, None, None, 0, "empty", None)]
     if late:
-        out = pd.concat([out, pd.DataFrame({"user_id": [user], "product_id": [None], "quantity": [None],
-                                            "items": [None], "kind": ["late"], "late": [late]})])
-    yield out
+        rows.append((user, None, None, None, "late", late))
+    yield pd.DataFrame(np.array(rows, dtype=object), columns=CART_COLUMNS)
 
 
 def cart_updates(events: DataFrame) -> DataFrame:
     """Per user touched in a micro-batch, a snapshot of the whole current cart (one
     ``item`` row per product, or one ``empty`` row), plus a ``late`` row counting events
     dropped because their seq is below the largest seq already applied."""
-    ev = without_marker(events).select("user_id", "seq", "action", "product_id", "quantity")
+    valid = (F.col("action") == "add_item") & F.col("product_id").isNotNull() & F.col("quantity").between(1, 10)
+    # pieces added to the cart; 0 empties it, and -1 leaves it as it is
+    added = F.when(valid, F.col("quantity")).when(F.col("action").isin(CART_RESETS), 0).otherwise(-1)
+    ev = without_marker(events).select("user_id", "seq", "product_id", added.cast("int").alias("added"))
     return ev.groupBy("user_id").applyInPandasWithState(
         _cart_step, CART_OUT, CART_STATE, "append", GroupStateTimeout.NoTimeout)
 

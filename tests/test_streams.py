@@ -8,6 +8,8 @@ import os
 import random
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from kpiwatch.operators import detect, loadtest, monitoring, shop
 from kpiwatch.plans import streams
 from kpiwatch.sources import files
-from kpiwatch.streaming import runner, windows
+from kpiwatch.streaming import runner, stateful, windows
 
 
 def _same(a, b):
@@ -70,6 +72,37 @@ def test_cart_stream_counts_out_of_order_events(spark, scratch_dir):
     assert streams.late_rows(spark, run) == 1
 
 
+def test_cart_step_makes_one_plain_frame_per_user():
+    """Made-up events of one user, in two frames and out of order; a product is added before and after a reset."""
+    class State:
+        exists, get = True, (5, ["old"], [9])
+
+        def update(self, value):
+            self.new = value
+
+    frames = [pd.DataFrame({"user_id": "u", "seq": seq, "product_id": products, "added": added}) for seq, products, added in [
+        ([9, 4, 7], ["a", "late", "a"], [2, 1, 3]), ([6, 8, 9, 10, 5], [None, "b", "a", None, "gone"], [0, 4, 2, -1, 1])]]
+    state = State()
+    (out,) = stateful._cart_step(("u",), iter(frames), state)
+    assert state.new == (10, ["a", "b"], [7, 4])
+    assert out.values.tolist() == [["u", "a", 7, 2, "item", None], ["u", "b", 4, 2, "item", None], ["u", None, None, None, "late", 1]]
+    # pandas keeps one type of column in one block, which is cheap to make and to join
+    assert set(out.dtypes) == {np.dtype(object)}
+
+
+def test_cart_stream_of_odd_events_equals_batch(spark, scratch_dir):
+    """Made-up events with missing and invalid parts."""
+    rows = [(1, "u", "add_item", "p", 2), (2, "u", "add_item", None, 2), (3, "u", "add_item", "p", None), (4, "u", "add_item", "p", 11),
+            (5, "u", None, "p", 1), (6, "u", "add_item", "q", 0), (6, "u", "add_item", "p", 3), (7, "v", "add_item", "p", 1),
+            (8, "v", "place_order", None, None), (9, "w", "view", "p", 1), (10, "x", "empty_cart", "p", 5), (11, "x", "add_item", "", 10)]
+    events = spark.createDataFrame(rows, "seq long, user_id string, action string, product_id string, quantity int")
+    folder = _chunks(spark, events, ["seq"], 2, f"{scratch_dir}/odd")
+    run = runner.new_stream_run(spark, "t_cart_odd")
+    got = streams.cart_state_stream(spark, folder, run, max_files_per_trigger=1)
+    _same(got, shop.cart_state(events))
+    assert got.count() == 2
+
+
 def test_threshold_stream_equals_batch(spark, small):
     path = os.path.join(small, "kpi_points.parquet")
     kpi = files.read_kpi(spark, path)
