Counter rates: sort samples without their label sets (counter_rate)

Symptom: On large tables counter rates spill, as each task sorts samples that carry their label set twice.
Evidence: Samples were sorted three times and shuffled twice; one task held up to 294 MB and 184 MB were shuffled over 0.03 GB of input. That input is too small to spill.
Fix: Samples carry a 16-byte series key and are shuffled and sorted once; labels are joined back once per series, for which the table's labels are read a second time.
Effect: at 1 GB of input CPU 909 -> 796 s, shuffle 3.80 -> 0.40 GB, spill 0.89 -> 0.00 GB, read 0.30 -> 0.44 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 1074 -> 235 MB; at 6 GB of input CPU 4335 -> 3777 s, shuffle 25.65 -> 2.38 GB, spill 2.97 -> 0.00 GB, read 1.82 -> 2.66 GB, longest task 67 -> 49 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 866 -> 778 s, shuffle 3.78 -> 0.39 GB, spill 1.06 -> 0.00 GB, read 0.30 -> 0.44 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 1074 -> 235 MB.

@@ -78,6 +78,16 @@ def labels_key(labels: str | Column) -> Column:
     return F.sort_array(F.map_entries(col_or(labels)))
 
 
+def series_key(metric: str | Column = "metric", labels: str | Column = "labels") -> Column:
+    """A series as the 16 bytes of the MD5 of its metric and label set, the same whatever the order
+    of the labels. Rows that are sorted or grouped by series need not carry whole label sets.
+
+    A missing metric, label set or label value counts as a value of its own.
+    """
+    series = F.struct(col_or(metric).alias("metric"), labels_key(labels).alias("labels"))
+    return F.unhex(F.md5(F.to_json(series)))
+
+
 def labels_digest(labels: str | Column) -> Column:
     """Lower-case hex MD5 of the entries sorted by key, each ``key=value``, joined by ','."""
     entries = F.transform(

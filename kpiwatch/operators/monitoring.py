@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.functions.columns import is_finite, is_usable, labels_key, seconds_between
+from kpiwatch.functions.columns import is_finite, is_usable, labels_key, seconds_between, series_key
 from kpiwatch.session import broadcast_if_small
 
 STEP_S = 15
@@ -123,21 +123,35 @@ def align_to_step(samples: DataFrame, span: DataFrame | None = None, step_s: int
 def counter_rate(samples: DataFrame, window_s: int = RATE_WINDOW_S, ts: str = "timestamp") -> DataFrame:
     """Per-second increase over the trailing window (T - window, T] at each sample time;
     a drop counts as a reset to 0; needs two samples. Repeated times keep the largest
-    value."""
-    ok = samples.filter(is_finite("value")).withColumn("_lk", labels_key("labels"))
-    ok = ok.groupBy("metric", "_lk", ts).agg(F.max("value").alias("value"), F.first("labels").alias("labels"))
-    ok = ok.withColumn("_us", F.unix_micros(ts))
-    w = Window.partitionBy("metric", "_lk").orderBy("_us").rangeBetween(-(window_s * US - 1), 0)
-    arr = F.collect_list(F.struct(F.col("_us").alias("u"), F.col("value").alias("v"))).over(w)
-    ok = ok.withColumn("_w", arr)
-    at = lambda i: F.get(F.col("_w"), i)["v"]
-    inc = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size("_w") - 1, F.lit(1))), F.lit(0.0),
-        lambda acc, i: acc + F.coalesce(F.when(at(i) >= at(i - 1), at(i) - at(i - 1)).otherwise(at(i)), F.lit(0.0)),
-    )
-    span = (F.col("_us") - F.col("_w")[0]["u"]) / F.lit(float(US))
-    ok = ok.select("metric", "labels", F.col(ts).alias("timestamp"), F.when(F.size("_w") >= 2, inc / span).alias("rate"))
-    return ok.filter(F.col("rate").isNotNull())
+    value.
+
+    Samples are moved and sorted with a short series key; label sets are joined back once per series."""
+    ok = samples.filter(is_finite("value")).select(
+        series_key().alias("_series"), F.col(ts).alias("timestamp"), F.unix_micros(ts).alias("_us"), "value")
+    series = Window.partitionBy("_series")
+    # All windows read the rows in one sort: of a repeated time, the largest value comes first.
+    before = F.lag("_us").over(series.orderBy("_us", F.col("value").desc()))
+    ok = ok.withColumn("_before", before).filter(~F.col("_before").eqNullSafe(F.col("_us")))
+    in_time = series.orderBy("_us")
+    last = F.lag("value").over(in_time)
+    ok = ok.withColumn("_rise", F.when(F.col("value") >= last, F.col("value") - last).otherwise(F.col("value")))
+    w = in_time.rangeBetween(-(window_s * US - 1), 0)
+    ok = ok.select("_series", "timestamp", "_us", F.first("_us").over(w).alias("_start"), F.collect_list("_rise").over(w).alias("_rises"))
+    # the first sample's rise lies before the window
+    inc = F.aggregate(F.slice("_rises", 2, F.size("_rises") - 1), F.lit(0.0), lambda total, rise: total + rise)
+    span = (F.col("_us") - F.col("_start")) / F.lit(float(US))
+    # A caller's filter on the rate can be evaluated before the one on the size, so both guard the division.
+    two = F.size("_rises") >= 2
+    rates = ok.filter(two).select("_series", "timestamp", F.when(two, inc / span).alias("rate"))
+    return rates.join(_series_names(samples), "_series").select("metric", "labels", "timestamp", "rate")
+
+
+def _series_names(samples: DataFrame) -> DataFrame:
+    """Metric and labels of each series, one row for each ``series_key``."""
+    # Entries can be grouped by hash; a map or its first value would need a sort of all samples.
+    sets = samples.select("metric", F.map_entries("labels").alias("_entries")).distinct()
+    names = sets.select("metric", F.map_from_entries("_entries").alias("labels"))
+    return names.withColumn("_series", series_key()).dropDuplicates(["_series"])
 
 
 def aligned_rates(samples: DataFrame, metric: str, span: DataFrame | None = None,
