Counter rates from a stream: group samples by a short key (stream_counter_rate)

Symptom: On large tables the streamed counter rates spill while samples are put together by series.
Evidence: Spark sorts whole samples there, and each carried its label set three times. Over 0.03 GB of input an executor peaked at 1955 MB; that input is too small to spill.
Fix: Series are grouped by a 16-byte key of metric and labels, so a sorted sample carries its label set once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 1281 s, shuffle 0.50 -> 0.41 GB, spill 0.75 -> 0.46 GB, read 0.50 -> 0.50 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5011 -> 4762 s, shuffle 2.91 -> 2.45 GB, spill 5.76 -> 2.69 GB, read 2.98 -> 3.00 GB, longest task 65 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1326 -> 1554 s, shuffle 0.50 -> 0.41 GB, spill 0.75 -> 0.46 GB, read 0.50 -> 0.50 GB, longest task 36 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.functions.columns import is_finite, labels_key, with_value
+from kpiwatch.functions.columns import is_finite, series_key, with_value
 from kpiwatch.streaming.runner import without_marker
 
 US = 1_000_000
@@ -44,9 +44,11 @@ def counter_rate_windows(stream: DataFrame, delay: str = "5 minutes", size_s: in
     last windows reach behind it. Its rows are written when the watermark passes them.
     """
     s = without_marker(stream.withWatermark("_event_time", delay), is_finite("value"))
-    s = s.withColumn("_lk", labels_key("labels"))
+    # Samples are sorted by series before they are put together: a short key keeps the sorted rows small.
+    s = s.withColumn("_series", series_key())
     block = F.window("_event_time", f"{block_s + size_s - slide_s} seconds", f"{block_s} seconds")
-    g = s.groupBy(block.alias("b"), "metric", "_lk").agg(
+    g = s.groupBy(block.alias("b"), "_series").agg(
+        F.first("metric").alias("metric"),
         F.first("labels").alias("labels"),
         F.collect_list(F.struct(F.unix_micros("_event_time").alias("u"), F.col("value").alias("v"))).alias("_pts"),
     )

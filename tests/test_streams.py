@@ -257,3 +257,15 @@ def test_counter_rate_keeps_each_sample_about_once(spark, scratch_dir):
     progress = runner.drain(spark, out, run, runner.batch_writer(run.output), delay_s=300, margin_s=1800)
     # two hours of one series take a state row per block, not one per window
     assert max(s["numRowsTotal"] for p in progress for s in p["stateOperators"]) <= 10
+
+
+def test_counter_rate_groups_samples_by_a_short_key(spark, scratch_dir):
+    """Samples are sorted by their grouping columns, so these hold no label sets."""
+    samples = _counter_samples(spark)
+    samples.coalesce(1).write.parquet(f"{scratch_dir}/short")
+    source = runner.table_stream(spark, f"{scratch_dir}/short", runner.new_stream_run(spark, "t_short"), lambda d: d["timestamp"])
+    node = windows.counter_rate_windows(source)._jdf.queryExecution().analyzed()
+    while node.nodeName() != "Aggregate":
+        node = node.children().apply(0)
+    keys = [node.groupingExpressions().apply(i) for i in range(node.groupingExpressions().size())]
+    assert sorted(k.dataType().typeName() for k in keys) == ["binary", "struct"]
